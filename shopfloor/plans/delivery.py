@@ -404,3 +404,187 @@ def duration_quantiles_approx(runner_orders: DataFrame, accuracy: int = 10_000)
         F.count(F.lit(1)).alias("n"), approx_quantiles("duration_min", [0.5, 0.9], accuracy).alias("_q"))
     return per_runner.select("runner_id", "n", F.col("_q")[0].cast("int").alias("p50"),
                              F.col("_q")[1].cast("int").alias("p90"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_LIST = """CASE WHEN {c} IS NULL OR {c} IN ('', 'null') THEN []::INTEGER[]
+         ELSE list_filter(list_transform(string_split({c}, ','), lambda x: TRY_CAST(trim(x) AS INTEGER)),
+                          lambda x: x IS NOT NULL) END"""
+
+_LINES = f"""lines AS (
+  SELECT order_id, customer_id, pizza_id, {_LIST.format(c='exclusions')} AS exclusions,
+         {_LIST.format(c='extras')} AS extras, order_time
+  FROM customer_orders)"""
+
+_DISP = """disp AS (
+  SELECT DISTINCT order_id, runner_id,
+    TRY_STRPTIME(nullif(nullif(pickup_time, ''), 'null'), '%Y-%m-%d %H:%M:%S') AS pickup_time,
+    TRY_CAST(trim(split_part(nullif(nullif(distance, ''), 'null'), 'km', 1)) AS DOUBLE) AS distance_km,
+    TRY_CAST(trim(split_part(nullif(nullif(distance, ''), 'null'), 'km', 1)) AS DECIMAL(18,6)) AS distance_dec,
+    TRY_CAST(trim(split_part(nullif(nullif(duration, ''), 'null'), 'min', 1)) AS INTEGER) AS duration_min,
+    nullif(nullif(cancellation, ''), 'null') AS cancellation,
+    nullif(nullif(cancellation, ''), 'null') IS NULL AS delivered
+  FROM runner_orders)"""
+
+_DELIVERED_LINES = f"""{_LINES}, {_DISP},
+dl AS (SELECT * FROM lines WHERE order_id IN (SELECT order_id FROM disp WHERE delivered))"""
+
+_ORDERS = """o AS (SELECT order_id, min(customer_id) AS customer_id, min(order_time) AS order_time,
+                  count(*) AS units FROM customer_orders GROUP BY order_id)"""
+
+_KEPT_RATINGS = """kept AS (
+  SELECT order_id, runner_id, customer_id, rating FROM (
+    SELECT *, row_number() OVER (PARTITION BY order_id
+                                 ORDER BY rated_at DESC, rating DESC, runner_id DESC, customer_id DESC) AS rn
+    FROM runner_ratings
+    WHERE rating BETWEEN 1 AND 5 AND order_id IN (SELECT order_id FROM disp WHERE delivered))
+  WHERE rn = 1)"""
+
+CLEAN_ORDER_LINES_SQL = f"""WITH {_LINES} SELECT * FROM lines"""
+
+CLEAN_DISPATCHES_SQL = f"""WITH {_DISP}
+SELECT order_id, runner_id, pickup_time, distance_km, duration_min, cancellation, delivered FROM disp"""
+
+STORE_RATINGS_SQL = f"""WITH {_DISP}, {_KEPT_RATINGS} SELECT * FROM kept"""
+
+DELIVERY_REPORT_SQL = f"""WITH {_DISP}, {_KEPT_RATINGS}, {_ORDERS}
+SELECT o.customer_id, d.order_id, d.runner_id, k.rating, o.order_time, d.pickup_time,
+       CAST(epoch(d.pickup_time) - epoch(o.order_time) AS BIGINT) AS wait_seconds,
+       d.duration_min AS duration,
+       CASE WHEN d.duration_min > 0 THEN d.distance_km / (d.duration_min / 60.0::DOUBLE) END AS speed_kmh,
+       o.units
+FROM disp d JOIN o ON d.order_id = o.order_id LEFT JOIN kept k ON d.order_id = k.order_id
+WHERE d.delivered
+"""
+
+UNITS_ORDERED_SQL = """SELECT count(*) AS units FROM customer_orders"""
+
+DISTINCT_ORDERS_SQL = """SELECT count(DISTINCT order_id) AS orders FROM customer_orders"""
+
+DELIVERIES_BY_COURIER_SQL = f"""WITH {_DISP}
+SELECT runner_id, count(DISTINCT order_id) AS successful_orders FROM disp WHERE delivered GROUP BY runner_id
+"""
+
+DELIVERED_BY_PRODUCT_SQL = f"""WITH {_DELIVERED_LINES}
+SELECT n.pizza_name, count(*) AS units FROM dl JOIN pizza_names n ON dl.pizza_id = n.pizza_id
+GROUP BY n.pizza_name
+"""
+
+CUSTOMER_PRODUCT_MIX_SQL = """
+SELECT c.customer_id, n.pizza_name, count(*) AS units
+FROM customer_orders c JOIN pizza_names n ON c.pizza_id = n.pizza_id
+WHERE c.order_id IN (SELECT order_id FROM runner_orders)
+GROUP BY c.customer_id, n.pizza_name
+"""
+
+LARGEST_DELIVERY_SQL = f"""WITH {_DELIVERED_LINES},
+s AS (SELECT order_id, count(*) AS units FROM dl GROUP BY order_id)
+SELECT CAST(row_number() OVER (ORDER BY units DESC, order_id) AS INTEGER) AS rank_no, order_id, units
+FROM s ORDER BY units DESC, order_id LIMIT 1
+"""
+
+MODIFICATION_COUNTS_SQL = f"""WITH {_DELIVERED_LINES}
+SELECT customer_id,
+       count(*) FILTER (WHERE len(exclusions) > 0 OR len(extras) > 0) AS changed,
+       count(*) FILTER (WHERE len(exclusions) = 0 AND len(extras) = 0) AS unchanged
+FROM dl GROUP BY customer_id
+"""
+
+FULLY_MODIFIED_UNITS_SQL = f"""WITH {_DELIVERED_LINES}
+SELECT count(*) AS units FROM dl WHERE len(exclusions) > 0 AND len(extras) > 0
+"""
+
+HOURLY_VOLUME_SQL = """
+SELECT CAST(order_time AS DATE) AS order_date, CAST(hour(order_time) AS INTEGER) AS hour, count(*) AS units
+FROM customer_orders GROUP BY 1, 2
+"""
+
+WEEKDAY_VOLUME_SQL = """
+SELECT CAST(isodow(order_time) AS INTEGER) AS dow, dayname(order_time) AS dow_name, count(*) AS units
+FROM customer_orders GROUP BY 1, 2
+"""
+
+WEEKLY_SIGNUPS_SQL = """
+WITH w AS (SELECT CAST(date_trunc('week', registration_date) AS DATE) AS week_start, count(*) AS registered
+           FROM runners WHERE registration_date IS NOT NULL GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY week_start) AS INTEGER) AS week_number, week_start, registered FROM w
+"""
+
+_WAITS = f"""{_DISP}, {_ORDERS},
+waits AS (SELECT d.order_id, d.runner_id, o.customer_id, o.units,
+                 CAST(trunc((epoch(d.pickup_time) - epoch(o.order_time)) / 60.0) AS BIGINT) AS minutes
+          FROM disp d JOIN o ON d.order_id = o.order_id
+          WHERE d.delivered AND d.pickup_time IS NOT NULL)"""
+
+PICKUP_DELAY_SQL = f"""WITH {_WAITS}
+SELECT runner_id, CAST(round_even(sum(minutes * units) / sum(units), 0) AS INTEGER) AS pickup_delay
+FROM waits GROUP BY runner_id
+"""
+
+PREP_TIME_BY_ORDER_SQL = f"""WITH {_WAITS}
+SELECT order_id, units, minutes, CAST(round_even(minutes / units, 0) AS BIGINT) AS minutes_per_unit FROM waits
+"""
+
+DISTANCE_BY_CUSTOMER_SQL = f"""WITH {_DISP}, {_ORDERS},
+m AS (SELECT o.customer_id, sum(CAST(d.distance_dec * 1000000 AS BIGINT) * o.units) AS num, sum(o.units) AS den
+      FROM disp d JOIN o ON d.order_id = o.order_id
+      WHERE d.delivered AND d.distance_dec IS NOT NULL GROUP BY o.customer_id)
+SELECT customer_id,
+       CAST(CAST((2 * num + den * 10000) // (2 * den * 10000) AS DECIMAL(20,0)) / 100 AS DECIMAL(18,2))
+         AS avg_distance_km
+FROM m
+"""
+
+DURATION_RANGE_SQL = """
+SELECT CAST(max(d) - min(d) AS INTEGER) AS minutes FROM (
+  SELECT TRY_CAST(trim(split_part(nullif(nullif(duration, ''), 'null'), 'min', 1)) AS INTEGER) AS d
+  FROM runner_orders)
+"""
+
+DELIVERY_SPEED_SQL = f"""WITH {_DISP}
+SELECT d.runner_id, d.order_id, d.distance_km,
+       CAST(round_even(CAST(d.distance_dec * 60 AS DOUBLE) / d.duration_min, 0) AS INTEGER) AS speed,
+       c.customer_id
+FROM disp d JOIN customer_orders c ON d.order_id = c.order_id
+WHERE d.delivered AND d.distance_dec IS NOT NULL AND d.duration_min > 0
+"""
+
+COURIER_SUCCESS_RATE_SQL = f"""WITH {_DISP}
+SELECT runner_id, count(*) FILTER (WHERE NOT delivered) AS cancellations, count(*) AS orders,
+       CAST(100 - (100 * count(*) FILTER (WHERE NOT delivered)) // count(*) AS VARCHAR) || '%' AS rate
+FROM disp GROUP BY runner_id
+"""
+
+DAILY_DELIVERY_KPIS_SQL = f"""WITH {_DISP},
+po AS (SELECT c.order_id, CAST(min(c.order_time) AS DATE) AS order_date, count(*) AS units,
+              sum(coalesce(n.price, 0)) AS revenue
+       FROM customer_orders c LEFT JOIN pizza_names n ON c.pizza_id = n.pizza_id GROUP BY c.order_id)
+SELECT po.order_date, count(*) AS orders, CAST(sum(po.units) AS BIGINT) AS units,
+       count(d.order_id) AS dispatched,
+       count(*) FILTER (WHERE d.order_id IS NOT NULL AND NOT d.delivered) AS cancelled,
+       CAST(coalesce(sum(po.revenue) FILTER (WHERE d.delivered), 0) AS DECIMAL(18,2)) AS revenue,
+       avg(d.duration_min) FILTER (WHERE d.delivered) AS avg_duration_min
+FROM po LEFT JOIN disp d ON po.order_id = d.order_id
+GROUP BY po.order_date
+"""
+
+REVENUE_SQL = f"""WITH {_DELIVERED_LINES}
+SELECT CAST(coalesce(sum(coalesce(n.price, 0)), 0) AS DECIMAL(18,2)) AS total_revenue
+FROM dl LEFT JOIN pizza_names n ON dl.pizza_id = n.pizza_id
+"""
+
+REVENUE_WITH_EXTRAS_SQL = f"""WITH {_DELIVERED_LINES}
+SELECT CAST(coalesce(sum(coalesce(n.price, 0) + 1.00 * len(dl.extras)), 0) AS DECIMAL(18,2)) AS revenue
+FROM dl LEFT JOIN pizza_names n ON dl.pizza_id = n.pizza_id
+"""
+
+DELIVERY_PROFIT_SQL = f"""WITH {_DELIVERED_LINES},
+rev AS (SELECT coalesce(sum(coalesce(n.price, 0)), 0) AS r
+        FROM dl LEFT JOIN pizza_names n ON dl.pizza_id = n.pizza_id),
+km AS (SELECT coalesce(sum(distance_dec), 0) AS k FROM disp WHERE delivered)
+SELECT CAST(r AS DECIMAL(18,2)) AS revenue,
+       CAST(round(k * 0.30, 2) AS DECIMAL(18,2)) AS delivery_expenses,
+       CAST(r - round(k * 0.30, 2) AS DECIMAL(18,2)) AS profit
+FROM rev, km
+"""

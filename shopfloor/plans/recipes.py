@@ -169,3 +169,103 @@ def product_catalogue(products: DataFrame, recipes: DataFrame) -> DataFrame:
     """Products with their recipe text (NULL when a product has no recipe)."""
     rendered = recipes.select("pizza_id", render_ids(F.array_sort(id_list("toppings"))).alias("toppings"))
     return products.join(rendered, "pizza_id", "left").select("pizza_id", "pizza_name", "price", "toppings")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_PARSE = """CASE WHEN {c} IS NULL OR {c} IN ('', 'null') THEN []::INTEGER[]
+         ELSE list_filter(list_transform(string_split({c}, ','), lambda x: TRY_CAST(trim(x) AS INTEGER)),
+                          lambda x: x IS NOT NULL) END"""
+
+_NAMES = """tm AS (SELECT map(list(topping_id), list(topping_name)) AS m FROM pizza_toppings)"""
+
+_NUMBERED = f"""nl AS (
+  SELECT c.order_id, c.pizza_id, n.pizza_name,
+         {_PARSE.format(c='c.exclusions')} AS exclusions, {_PARSE.format(c='c.extras')} AS extras
+  FROM customer_orders c JOIN pizza_names n ON c.pizza_id = n.pizza_id),
+numbered AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY order_id ORDER BY pizza_id, exclusions, extras) AS INTEGER)
+            AS line_no
+  FROM nl)"""
+
+STANDARD_RECIPES_SQL = f"""WITH {_NAMES},
+r AS (SELECT pizza_id, list_sort({_PARSE.format(c='toppings')}) AS ids FROM pizza_recipes)
+SELECT r.pizza_id, n.pizza_name, array_to_string(r.ids, ', ') AS ids,
+       array_to_string(list_filter(list_transform(r.ids, lambda x: tm.m[x]), lambda x: x IS NOT NULL), ', ') AS names
+FROM r CROSS JOIN tm LEFT JOIN pizza_names n ON r.pizza_id = n.pizza_id
+"""
+
+EXTRAS_FREQUENCY_SQL = f"""
+SELECT t.topping_id, t.topping_name, count(*) AS total_requested
+FROM (SELECT unnest({_PARSE.format(c='extras')}) AS id FROM customer_orders) e
+JOIN pizza_toppings t ON e.id = t.topping_id
+GROUP BY t.topping_id, t.topping_name
+"""
+
+EXCLUSIONS_FREQUENCY_SQL = f"""
+SELECT t.topping_id, t.topping_name, count(*) AS total_excluded
+FROM (SELECT unnest({_PARSE.format(c='exclusions')}) AS id FROM customer_orders) e
+JOIN pizza_toppings t ON e.id = t.topping_id
+GROUP BY t.topping_id, t.topping_name
+"""
+
+LINE_DESCRIPTIONS_SQL = f"""WITH {_NAMES}, {_NUMBERED},
+named AS (
+  SELECT order_id, line_no, pizza_name,
+         list_filter(list_transform(exclusions, lambda x: tm.m[x]), lambda x: x IS NOT NULL) AS ex,
+         list_filter(list_transform(extras, lambda x: tm.m[x]), lambda x: x IS NOT NULL) AS ad
+  FROM numbered CROSS JOIN tm)
+SELECT order_id, line_no,
+       pizza_name
+       || CASE WHEN len(ex) > 0 THEN ' - Exclude ' || array_to_string(ex, ', ') ELSE '' END
+       || CASE WHEN len(ad) > 0 THEN ' - Extra ' || array_to_string(ad, ', ') ELSE '' END AS description
+FROM named
+"""
+
+LINE_INGREDIENTS_SQL = f"""WITH {_NUMBERED},
+rec AS (SELECT pizza_id, {_PARSE.format(c='toppings')} AS recipe FROM pizza_recipes),
+comp AS (
+  SELECT n.order_id, n.line_no, n.pizza_name,
+         list_concat(list_filter(coalesce(r.recipe, []::INTEGER[]), lambda x: NOT list_contains(n.exclusions, x)),
+                     n.extras) AS ids
+  FROM numbered n LEFT JOIN rec r ON n.pizza_id = r.pizza_id),
+each AS (SELECT order_id, line_no, pizza_name, unnest(ids) AS id FROM comp),
+counted AS (
+  SELECT e.order_id, e.line_no, t.topping_name AS name, count(*) AS k
+  FROM each e JOIN pizza_toppings t ON e.id = t.topping_id GROUP BY 1, 2, 3),
+rendered AS (
+  SELECT order_id, line_no,
+         string_agg(CASE WHEN k >= 2 THEN CAST(k AS VARCHAR) || 'x' || name ELSE name END, ', '
+                    ORDER BY regexp_replace(lower(name), '[[:space:][:punct:]]', '', 'g'), name) AS ingredients
+  FROM counted GROUP BY order_id, line_no)
+SELECT c.order_id, c.line_no, c.pizza_name, coalesce(r.ingredients, '') AS ingredients
+FROM comp c LEFT JOIN rendered r ON c.order_id = r.order_id AND c.line_no = r.line_no
+"""
+
+INGREDIENT_USAGE_SQL = f"""
+WITH dl AS (
+  SELECT c.pizza_id, {_PARSE.format(c='c.exclusions')} AS exclusions, {_PARSE.format(c='c.extras')} AS extras
+  FROM customer_orders c
+  WHERE c.order_id IN (SELECT order_id FROM runner_orders
+                       WHERE cancellation IS NULL OR cancellation IN ('', 'null'))),
+rec AS (SELECT pizza_id, {_PARSE.format(c='toppings')} AS recipe FROM pizza_recipes),
+terms AS (
+  SELECT unnest(r.recipe) AS id, 1 AS w FROM dl JOIN rec r ON dl.pizza_id = r.pizza_id
+  UNION ALL SELECT unnest(extras), 1 FROM dl
+  UNION ALL SELECT unnest(exclusions), -1 FROM dl)
+SELECT t.topping_id, t.topping_name, CAST(sum(w) AS BIGINT) AS total
+FROM terms JOIN pizza_toppings t ON terms.id = t.topping_id
+GROUP BY t.topping_id, t.topping_name
+"""
+
+ADD_PRODUCT_SQL = f"""
+WITH products AS (
+  SELECT pizza_id, pizza_name, price FROM pizza_names WHERE pizza_id <> 15
+  UNION ALL SELECT 15, 'Supreme', CAST(NULL AS DECIMAL(18,2))),
+recipes AS (
+  SELECT pizza_id, array_to_string(list_sort({_PARSE.format(c='toppings')}), ', ') AS toppings
+  FROM pizza_recipes WHERE pizza_id <> 15
+  UNION ALL SELECT 15, array_to_string(list_sort(list(topping_id)), ', ') FROM pizza_toppings)
+SELECT p.pizza_id, p.pizza_name, p.price, r.toppings
+FROM products p LEFT JOIN recipes r ON p.pizza_id = r.pizza_id
+"""
