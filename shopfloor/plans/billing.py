@@ -93,3 +93,49 @@ def monthly_payment_totals(payments: DataFrame) -> DataFrame:
     return payments.groupBy(month_start("payment_date").alias("month")).agg(
         F.count(F.lit(1)).alias("payments"), F.count_distinct("customer_id").alias("payers"),
         F.sum("amount").cast("decimal(18,2)").alias("amount"))
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PAYMENT_LEDGER_SQL = """
+WITH h AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions),
+o AS (SELECT *, lag(plan_id) OVER w AS prev_plan, lag(start_date) OVER w AS prev_start
+      FROM h WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, plan_id)),
+e AS (SELECT *, CASE WHEN prev_plan = 2 AND plan_id = 3 THEN
+                  (SELECT min(CAST(o.prev_start + to_months(CAST(k AS INTEGER)) AS DATE)) FROM range(0, 600) t(k)
+                   WHERE CAST(o.prev_start + to_months(CAST(k AS INTEGER)) AS DATE) >= o.start_date)
+                ELSE start_date END AS eff
+      FROM o),
+r AS (SELECT *, lead(eff) OVER w AS next_eff, lag(eff) OVER w AS prev_eff
+      FROM e WINDOW w AS (PARTITION BY customer_id ORDER BY start_date, plan_id)),
+pays AS (
+  SELECT r.customer_id, r.plan_id, t.k, r.prev_plan, r.prev_eff, r.eff,
+         CAST(r.eff + to_months(CAST(t.k * CASE WHEN r.plan_id = 3 THEN 12 ELSE 1 END AS INTEGER)) AS DATE)
+           AS payment_date,
+         r.next_eff
+  FROM r, range(0, 60) t(k)
+  WHERE r.plan_id IN (1, 2, 3)),
+kept AS (
+  SELECT * FROM pays
+  WHERE payment_date >= DATE '2020-01-01' AND payment_date <= DATE '2020-12-31'
+    AND (next_eff IS NULL OR payment_date < next_eff)),
+priced AS (
+  SELECT k.customer_id, k.plan_id, p.plan_name, k.payment_date,
+         CAST(CASE WHEN k.k = 0 AND k.prev_plan = 1 AND k.plan_id IN (2, 3)
+                        AND NOT EXISTS (SELECT 1 FROM range(0, 600) u(j)
+                                        WHERE CAST(k.prev_eff + to_months(CAST(j AS INTEGER)) AS DATE) = k.eff)
+                   THEN p.price - (SELECT price FROM plans WHERE plan_id = 1)
+                   ELSE p.price END AS DECIMAL(18,2)) AS amount
+  FROM kept k LEFT JOIN plans p ON k.plan_id = p.plan_id)
+SELECT customer_id, plan_id, plan_name, payment_date, amount,
+       CAST(row_number() OVER (PARTITION BY customer_id ORDER BY payment_date, plan_id) AS INTEGER)
+         AS payment_order
+FROM priced
+"""
+
+MONTHLY_PAYMENT_TOTALS_SQL = f"""
+WITH ledger AS ({PAYMENT_LEDGER_SQL})
+SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month, count(*) AS payments,
+       count(DISTINCT customer_id) AS payers, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
+FROM ledger GROUP BY 1
+"""

@@ -306,3 +306,160 @@ def plan_steady_state(subscriptions: DataFrame) -> DataFrame:
                                  F.lit(0).cast("long").alias("n")))
     return chain.groupBy(F.lit(0).alias("_chain")).applyInPandas(
         lambda key, pdf: _steady_state(pdf), "plan_id int, share double")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+_HISTORY = """h AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions),
+hs AS (SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS seq,
+              lag(plan_id) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS prev_plan,
+              lead(plan_id) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS next_plan,
+              lead(start_date) OVER (PARTITION BY customer_id ORDER BY start_date, plan_id) AS next_start
+       FROM h)"""
+
+_TOTAL = "(SELECT count(DISTINCT customer_id) FROM subscriptions)"
+
+CUSTOMER_JOURNEYS_SQL = """
+SELECT DISTINCT s.customer_id, s.plan_id, p.plan_name, s.start_date
+FROM subscriptions s LEFT JOIN plans p ON s.plan_id = p.plan_id
+WHERE s.customer_id IN (1, 2, 11, 13, 15, 16, 18, 19)
+"""
+
+TOTAL_CUSTOMERS_SQL = """SELECT count(DISTINCT customer_id) AS customers FROM subscriptions"""
+
+MONTHLY_STARTS_SQL = """
+SELECT CAST(date_trunc('month', start_date) AS DATE) AS month, count(*) AS customers
+FROM subscriptions WHERE plan_id = 0 GROUP BY 1
+"""
+
+PLAN_EVENTS_AFTER_SQL = """
+SELECT s.plan_id, p.plan_name, count(*) AS events
+FROM subscriptions s LEFT JOIN plans p ON s.plan_id = p.plan_id
+WHERE s.start_date >= DATE '2021-01-01' GROUP BY s.plan_id, p.plan_name
+"""
+
+CHURN_RATE_SQL = """
+WITH t AS (SELECT count(*) FILTER (WHERE plan_id = 4) AS churned, count(DISTINCT customer_id) AS customers
+           FROM subscriptions),
+r AS (SELECT churned, (2000 * churned + customers) // (2 * customers) AS tenths FROM t)
+SELECT churned, printf('%02d.%d%%', tenths // 10, tenths % 10) AS percentage FROM r
+"""
+
+CHURN_AFTER_TRIAL_SQL = f"""
+WITH p AS (SELECT count(*) AS churned
+           FROM subscriptions t JOIN subscriptions c
+             ON t.customer_id = c.customer_id AND c.start_date = t.start_date + 7
+           WHERE t.plan_id = 0 AND c.plan_id = 4)
+SELECT churned, CAST(CAST(round_even(100.0 * churned / {_TOTAL}, 0) AS BIGINT) AS VARCHAR) || '%' AS percentage
+FROM p
+"""
+
+PLAN_AFTER_TRIAL_SQL = f"""
+WITH {_HISTORY},
+c AS (SELECT hs.plan_id, count(*) AS customers FROM hs
+      WHERE hs.seq = 2 AND hs.customer_id IN (SELECT customer_id FROM subscriptions WHERE plan_id = 0)
+      GROUP BY hs.plan_id)
+SELECT c.plan_id, p.plan_name, c.customers,
+       CAST((2000 * c.customers + {_TOTAL}) // (2 * {_TOTAL}) AS DOUBLE) / 10 AS percentage
+FROM c LEFT JOIN plans p ON c.plan_id = p.plan_id
+"""
+
+PLAN_SNAPSHOT_SQL = f"""
+WITH cur AS (
+  SELECT customer_id, plan_id FROM (
+    SELECT *, row_number() OVER (PARTITION BY customer_id ORDER BY start_date DESC, plan_id DESC) AS rn
+    FROM subscriptions WHERE start_date <= DATE '2020-12-31') WHERE rn = 1),
+c AS (SELECT plan_id, count(*) AS customers FROM cur GROUP BY plan_id)
+SELECT c.plan_id, p.plan_name, c.customers,
+       CAST((2000 * c.customers + {_TOTAL}) // (2 * {_TOTAL}) AS DOUBLE) / 10 AS percentage
+FROM c LEFT JOIN plans p ON c.plan_id = p.plan_id
+"""
+
+CONVERSIONS_IN_YEAR_SQL = """
+SELECT count(*) AS conversions FROM subscriptions
+WHERE plan_id = 3 AND start_date >= DATE '2020-01-01' AND start_date < DATE '2021-01-01'
+"""
+
+_DAYS = """f AS (SELECT customer_id, min(start_date) AS first FROM subscriptions GROUP BY customer_id),
+d AS (SELECT CAST(s.start_date - f.first AS BIGINT) AS days
+      FROM subscriptions s JOIN f ON s.customer_id = f.customer_id WHERE s.plan_id = 3)"""
+
+DAYS_TO_CONVERT_SQL = f"""
+WITH {_DAYS}
+SELECT CAST((2 * sum(days) + count(*)) // (2 * count(*)) AS BIGINT) AS avg_days FROM d
+"""
+
+DAYS_TO_CONVERT_BANDS_SQL = f"""
+WITH {_DAYS},
+b AS (SELECT CAST(least(greatest(days - 1, 0) // 30, 12) AS INTEGER) AS band_no, days FROM d)
+SELECT band_no,
+       CASE WHEN band_no = 12 THEN '+361 days'
+            ELSE CAST(CASE WHEN band_no = 0 THEN 0 ELSE band_no * 30 + 1 END AS VARCHAR) || '-'
+                 || CAST((band_no + 1) * 30 AS VARCHAR) || ' days' END AS days_label,
+       CAST((2 * sum(days) + count(*)) // (2 * count(*)) AS BIGINT) AS avg_days,
+       count(*) AS customers
+FROM b GROUP BY band_no
+"""
+
+DOWNGRADES_SQL = """
+SELECT count(*) AS downgrades
+FROM subscriptions d JOIN subscriptions s ON d.customer_id = s.customer_id AND s.start_date < d.start_date
+WHERE d.plan_id = 1 AND s.plan_id = 2 AND d.start_date >= DATE '2020-01-01' AND d.start_date < DATE '2021-01-01'
+"""
+
+PLAN_VALIDITY_INTERVALS_SQL = f"""
+WITH {_HISTORY}
+SELECT hs.customer_id, CAST(hs.seq AS INTEGER) AS seq, hs.plan_id, p.plan_name,
+       hs.start_date AS valid_from, hs.next_start AS valid_to
+FROM hs LEFT JOIN plans p ON hs.plan_id = p.plan_id
+"""
+
+PLAN_TRANSITION_MATRIX_SQL = f"""
+WITH {_HISTORY}
+SELECT plan_id AS from_plan, next_plan AS to_plan, count(*) AS moves, count(DISTINCT customer_id) AS customers
+FROM hs WHERE next_plan IS NOT NULL GROUP BY 1, 2
+"""
+
+_MONTH_ENDS = """months AS (
+  SELECT CAST(m AS DATE) AS month, CAST(m + INTERVAL 1 MONTH - INTERVAL 1 DAY AS DATE) AS month_end
+  FROM range((SELECT date_trunc('month', min(start_date)) FROM subscriptions),
+             (SELECT date_trunc('month', max(start_date)) FROM subscriptions) + INTERVAL 1 MONTH,
+             INTERVAL 1 MONTH) t(m)),
+state AS (
+  SELECT m.month, m.month_end, h.customer_id,
+         arg_max(h.plan_id, (h.start_date, h.plan_id)) AS plan_id
+  FROM months m JOIN (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions) h
+    ON h.start_date <= m.month_end
+  GROUP BY m.month, m.month_end, h.customer_id)"""
+
+MONTHLY_GROWTH_SQL = f"""
+WITH {_HISTORY}, {_MONTH_ENDS},
+act AS (SELECT month, count(*) FILTER (WHERE plan_id <> 4) AS active FROM state GROUP BY month),
+ch AS (SELECT CAST(date_trunc('month', start_date) AS DATE) AS month,
+              CAST(plan_id <> 4 AS INTEGER) - coalesce(CAST(prev_plan <> 4 AS INTEGER), 0) AS change FROM hs),
+mc AS (SELECT month, count(*) FILTER (WHERE change = 1) AS new, count(*) FILTER (WHERE change = -1) AS churned
+       FROM ch GROUP BY month),
+j AS (SELECT m.month, coalesce(mc.new, 0) AS new, coalesce(mc.churned, 0) AS churned,
+             coalesce(a.active, 0) AS active
+      FROM months m LEFT JOIN mc ON m.month = mc.month LEFT JOIN act a ON m.month = a.month)
+SELECT month, CAST(new AS BIGINT) AS new, CAST(churned AS BIGINT) AS churned, CAST(active AS BIGINT) AS active,
+       CASE WHEN lag(active) OVER (ORDER BY month) <> 0
+            THEN (active - lag(active) OVER (ORDER BY month)) / lag(active) OVER (ORDER BY month) END
+         AS growth_rate
+FROM j
+"""
+
+MONTHLY_COHORT_RETENTION_SQL = f"""
+WITH {_MONTH_ENDS},
+cohort AS (SELECT customer_id, CAST(date_trunc('month', min(start_date)) AS DATE) AS cohort_month
+           FROM subscriptions GROUP BY customer_id),
+sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cohort GROUP BY cohort_month),
+act AS (SELECT c.cohort_month, s.month, count(*) FILTER (WHERE s.plan_id <> 4) AS active
+        FROM state s JOIN cohort c ON s.customer_id = c.customer_id GROUP BY 1, 2)
+SELECT z.cohort_month,
+       CAST(date_diff('month', z.cohort_month, m.month) AS INTEGER) AS month_offset,
+       z.cohort_size, CAST(coalesce(a.active, 0) AS BIGINT) AS active,
+       coalesce(a.active, 0) / z.cohort_size AS retention
+FROM sizes z JOIN months m ON m.month >= z.cohort_month
+LEFT JOIN act a ON a.cohort_month = z.cohort_month AND a.month = m.month
+"""
