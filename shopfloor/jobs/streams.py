@@ -23,8 +23,11 @@ from shopfloor.streaming import jobs as J
 
 
 def _locations(spark: SparkSession, job: str, feed_path: str, output_dir: str | None) -> tuple[str, str]:
-    tag = hashlib.sha1(feed_path.encode()).hexdigest()[:12]
-    table = table_location(spark, output_dir, "streams", f"{job}-{tag}")
+    """Table and checkpoint of a job: the checkpoint belongs to exactly one (feed, table) pair,
+    since offsets recorded for one table say nothing about what another table holds."""
+    table = table_location(spark, output_dir, "streams",
+                           f"{job}-{hashlib.sha1(feed_path.encode()).hexdigest()[:12]}")
+    tag = hashlib.sha1(f"{feed_path}|{table}".encode()).hexdigest()[:16]
     checkpoint = path_join(checkpoint_root(spark), "shopfloor", f"{job}-{tag}")
     return table, checkpoint
 
