@@ -91,3 +91,10 @@ def monthly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_steady_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.plan_steady_state(*tables(spark, data_dir, "subscriptions"))
+
+
+def churn_propensity(spark: SparkSession, data_dir: str, horizon_days: int = 90) -> DataFrame:
+    """Score each active subscriber's chance of churning within ``horizon_days``."""
+    from shopfloor.plans.propensity import churn_propensity as score
+
+    return score(*tables(spark, data_dir, "subscriptions", "plans"), horizon_days=horizon_days)

@@ -3,12 +3,15 @@
 A purchase row is one unit sold; identical rows are separate units and are never
 merged. A *unit* below is a purchase row whose product is on the menu.
 
-Scale: one customer may hold a large share of all purchases, so per-customer
-windows and joins never run on raw rows. Purchases are first reduced to daily
-counts per (customer, date, product) with map-side partial aggregation; a
-customer's daily counts are bounded by days x products however much they buy.
-Row-level outputs (the ledger) join members on the customer key and rely on
-adaptive execution to split the hot customer's partition.
+Scale: one customer may hold a large share of all purchases. Additive
+per-customer totals (spend, points, units) are plain ``groupBy`` aggregates:
+map-side partial aggregation leaves one row per customer per partition, so the
+hot customer never concentrates raw rows. Per-customer windows and joins to
+members never run on raw rows: purchases are first reduced to the coarsest
+grain the question needs, (customer, date) or (customer, date, product), which
+bounds every customer by days (x products) however much they buy. Row-level
+outputs (the ledger) join members on the customer key and rely on adaptive
+execution to split the hot customer's partition.
 """
 
 from __future__ import annotations
@@ -57,6 +60,19 @@ def daily_units(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return daily_counts(purchases.filter(F.col("product_id").isNotNull())).join(lookup, "product_id")
 
 
+def units(purchases: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Purchase rows of products on the menu, with the lookup's columns (broadcast join)."""
+    return purchases.join(lookup, "product_id")
+
+
+def customer_days(purchases: DataFrame, lookup: DataFrame) -> DataFrame:
+    """Per (customer_id, order_date): units ``n``, ``spend`` and ``points`` of products on the menu."""
+    return units(purchases, lookup).groupBy("customer_id", "order_date").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("price").alias("spend"),
+        F.sum("points_per_unit").alias("points"))
+
+
 def member_since(members: DataFrame) -> DataFrame:
     """One row per member with the earliest of their join dates."""
     return members.groupBy("customer_id").agg(F.min("join_date").alias("join_date"))
@@ -66,8 +82,8 @@ def member_since(members: DataFrame) -> DataFrame:
 
 def customer_spend(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Total price of every priced unit each customer bought."""
-    daily = daily_units(purchases, menu).filter(F.col("price").isNotNull())
-    return daily.groupBy("customer_id").agg(F.sum(F.col("price") * F.col("n")).cast("long").alias("total_spent"))
+    priced = units(purchases, menu_lookup(menu)).filter(F.col("price").isNotNull())
+    return priced.groupBy("customer_id").agg(F.sum("price").cast("long").alias("total_spent"))
 
 
 def visit_days(purchases: DataFrame) -> DataFrame:
@@ -86,8 +102,8 @@ def first_basket(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 
 def top_products(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame:
     """Best-selling product names by units; ties go to the smaller name."""
-    per_product = daily_counts(purchases.filter(F.col("product_id").isNotNull())) \
-        .groupBy("product_id").agg(F.sum("n").alias("n"))
+    per_product = purchases.filter(F.col("product_id").isNotNull()) \
+        .groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
     per_name = per_product.join(menu_lookup(menu), "product_id") \
         .groupBy("product_name").agg(F.sum("n").cast("long").alias("times_bought"))
     ranked = top_k(per_name, [F.desc("times_bought"), F.asc("product_name")], k)
@@ -96,8 +112,8 @@ def top_products(purchases: DataFrame, menu: DataFrame, k: int = 1) -> DataFrame
 
 def favourite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Each customer's most-bought product names (all ties) and that count."""
-    per_name = daily_units(purchases, menu).groupBy("customer_id", "product_name") \
-        .agg(F.sum("n").alias("n"))
+    per_name = units(purchases, menu_lookup(menu)).groupBy("customer_id", "product_name") \
+        .agg(F.count(F.lit(1)).alias("n"))
     per_customer = per_name.groupBy("customer_id").agg(
         F.max("n").alias("times_bought"),
         F.collect_list(F.struct("n", "product_name")).alias("_items"))
@@ -136,19 +152,18 @@ def last_before_joining(purchases: DataFrame, menu: DataFrame, members: DataFram
 
 def pre_membership_totals(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Units and spend of each member before their join date."""
-    days = _member_days(purchases, menu, members).filter(F.col("order_date") < F.col("join_date"))
+    days = customer_days(purchases, menu_lookup(menu)).join(member_since(members), "customer_id") \
+        .filter(F.col("order_date") < F.col("join_date"))
     return days.groupBy("customer_id").agg(
         F.sum("n").cast("long").alias("total_items"),
-        F.coalesce(F.sum(F.col("price") * F.col("n")), F.lit(0)).cast("long").alias("total"))
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("long").alias("total"))
 
 
 def loyalty_points(purchases: DataFrame, menu: DataFrame, rate: int = POINTS_RATE,
                    multipliers: dict[str, int] | None = None) -> DataFrame:
     """Points per customer: price x rate x product multiplier over priced units."""
-    daily = daily_units(purchases, menu_lookup(menu, rate, multipliers)) \
-        .filter(F.col("points_per_unit").isNotNull())
-    return daily.groupBy("customer_id").agg(
-        F.sum(F.col("points_per_unit") * F.col("n")).cast("long").alias("total_points"))
+    earning = units(purchases, menu_lookup(menu, rate, multipliers)).filter(F.col("points_per_unit").isNotNull())
+    return earning.groupBy("customer_id").agg(F.sum("points_per_unit").cast("long").alias("total_points"))
 
 
 def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame, days: int = 7,
@@ -163,12 +178,11 @@ def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame, days
     cutoff = F.lit(str(before)).cast("date")
     lookup = menu_lookup(menu, rate, multipliers).filter(F.col("price").isNotNull())
     recent = purchases.filter(F.col("order_date") < cutoff)
-    daily = daily_units(recent, lookup).join(member_since(members), "customer_id")
+    daily = customer_days(recent, lookup).join(member_since(members), "customer_id")
     in_boost = (F.col("order_date") >= F.col("join_date")) & \
                (F.col("order_date") <= F.date_add("join_date", days - 1))
-    factor = F.when(in_boost, F.lit(boost)).otherwise(F.col("multiplier"))
-    return daily.groupBy("customer_id").agg(
-        F.sum(F.col("price").cast("long") * rate * factor * F.col("n")).cast("long").alias("total_points"))
+    earned = F.when(in_boost, F.col("spend") * rate * boost).otherwise(F.col("points"))
+    return daily.groupBy("customer_id").agg(F.sum(earned).cast("long").alias("total_points"))
 
 
 def membership_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
@@ -186,9 +200,9 @@ def member_purchase_rank(purchases: DataFrame, menu: DataFrame, members: DataFra
     computed on those (bounded per customer) and joined back on
     (customer_id, order_date), a key that spreads even the hottest customer.
     """
-    member_days = _member_days(purchases, menu, members) \
-        .filter(F.col("order_date") >= F.col("join_date")) \
-        .select("customer_id", "order_date").distinct()
+    days = units(purchases, menu_lookup(menu)).select("customer_id", "order_date").distinct()
+    member_days = days.join(member_since(members), "customer_id") \
+        .filter(F.col("order_date") >= F.col("join_date")).select("customer_id", "order_date")
     ranks = member_days.withColumn("ranking", F.dense_rank().over(
         Window.partitionBy("customer_id").orderBy("order_date")).cast("long"))
     ledger = membership_ledger(purchases, menu, members)
@@ -200,14 +214,13 @@ def customer_loyalty_profile(purchases: DataFrame, menu: DataFrame, members: Dat
                              rate: int = POINTS_RATE, multipliers: dict[str, int] | None = None) -> DataFrame:
     """One row per customer seen in purchases or members: spend, visits, units, favourite, points, join date."""
     lookup = menu_lookup(menu, rate, multipliers)
-    daily = daily_counts(purchases).join(lookup, "product_id", "left")
-    totals = daily.groupBy("customer_id").agg(
-        F.sum(F.col("price") * F.col("n")).cast("long").alias("total_spent"),
+    rows = purchases.join(lookup, "product_id", "left")
+    totals = rows.groupBy("customer_id").agg(
+        F.sum("price").cast("long").alias("total_spent"),
         F.count_distinct("order_date").alias("visits"),
-        F.sum(F.when(F.col("product_name").isNotNull(), F.col("n"))).cast("long").alias("units"),
-        F.sum(F.col("points_per_unit") * F.col("n")).cast("long").alias("points"))
-    per_name = daily.filter(F.col("product_name").isNotNull()) \
-        .groupBy("customer_id", "product_name").agg(F.sum("n").alias("n"))
+        F.count("product_name").alias("units"),
+        F.sum("points_per_unit").cast("long").alias("points"))
+    per_name = units(purchases, lookup).groupBy("customer_id", "product_name").agg(F.count(F.lit(1)).alias("n"))
     favourite = per_name.groupBy("customer_id").agg(
         F.min_by("product_name", F.struct(-F.col("n"), F.col("product_name"))).alias("favourite"))
     profile = totals.join(member_since(members), "customer_id", "full") \

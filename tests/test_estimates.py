@@ -127,3 +127,19 @@ def test_steady_state_is_a_fixed_point(spark, data_dir):
     for _ in range(20000):
         x0 = x0 @ step
     assert np.allclose(x0, x, atol=1e-6)
+
+
+def test_churn_model_beats_chance_on_held_out_customers(spark, data_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from shopfloor.plans import propensity as P
+
+    subs = spark.read.parquet(f"{data_dir}/subscriptions.parquet")
+    data = P.training_set(subs)
+    train, held_out = data.randomSplit([0.7, 0.3], seed=11)
+    model = P.churn_model().fit(train)
+    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
+    assert auc > 0.65
+    scores = subscription_jobs.churn_propensity(spark, data_dir).collect()
+    assert scores and all(0.0 <= r.churn_probability <= 1.0 for r in scores)
+    assert all(r.plan_id != 4 for r in scores)
