@@ -10,7 +10,9 @@ over the same feed resumes from its checkpoint and adds nothing twice.
 from __future__ import annotations
 
 import hashlib
+import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,12 +24,28 @@ from shopfloor.sources.tables import stream_table, table_path
 from shopfloor.streaming import jobs as J
 
 
+def _table_identity(spark: SparkSession, table: str) -> str:
+    """Identity of a maintained table, kept in its hidden ``_identity`` folder.
+
+    Created with the table's first run. A table that was removed and is built
+    again gets a new identity, hence a new checkpoint, so the stream replays the
+    whole feed instead of resuming offsets that describe rows no longer stored.
+    """
+    marker = path_join(table, "_identity")
+    try:
+        return spark.read.text(marker).first()[0]
+    except AnalysisException:
+        identity = uuid.uuid4().hex
+        spark.createDataFrame([(identity,)], "value string").coalesce(1).write.mode("errorifexists").text(marker)
+        return identity
+
+
 def _locations(spark: SparkSession, job: str, feed_path: str, output_dir: str | None) -> tuple[str, str]:
-    """Table and checkpoint of a job: the checkpoint belongs to exactly one (feed, table) pair,
-    since offsets recorded for one table say nothing about what another table holds."""
+    """Table and checkpoint of a job: one checkpoint per (feed, table instance) pair."""
     table = table_location(spark, output_dir, "streams",
                            f"{job}-{hashlib.sha1(feed_path.encode()).hexdigest()[:12]}")
-    tag = hashlib.sha1(f"{feed_path}|{table}".encode()).hexdigest()[:16]
+    identity = _table_identity(spark, table)
+    tag = hashlib.sha1(f"{feed_path}|{table}|{identity}".encode()).hexdigest()[:16]
     checkpoint = path_join(checkpoint_root(spark), "shopfloor", f"{job}-{tag}")
     return table, checkpoint
 

@@ -101,3 +101,12 @@ def test_registered_stream_over_table_file(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     streamed = streams.loyalty_points_stream(spark, data_dir, output_dir=out)
     assert rows_of_spark(streamed) == rows_of_spark(loyalty_jobs.loyalty_points(spark, data_dir))
+
+
+def test_new_output_folder_replays_the_feed(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    first_out = tempfile.mkdtemp(prefix="stream-out-")
+    expected = rows_of_spark(streams.order_lines_stream_ingest(spark, data_dir, output_dir=first_out))
+    # a different (new, empty) output folder must not reuse the first table's offsets
+    second_out = tempfile.mkdtemp(prefix="stream-out-")
+    assert rows_of_spark(streams.order_lines_stream_ingest(spark, data_dir, output_dir=second_out)) == expected
