@@ -101,9 +101,15 @@ def _speed_exact():
 
 
 def _speed():
+    """km/h of a measurable delivery (positive duration)."""
     return F.when(F.col("duration_min") > 0, F.col("distance_km") / (F.col("duration_min") / 60.0))
 
 
+def _reported_speed():
+    """km/h as reported per order: NULL only when a measure is missing or the duration is 0."""
+    return F.when(F.col("duration_min") != 0, F.col("distance_km") / (F.col("duration_min") / 60.0))
+
+
 # ---------------------------------------------------------------- volume
 
 def units_ordered(customer_orders: DataFrame) -> DataFrame:
@@ -273,7 +279,7 @@ def delivery_report(customer_orders: DataFrame, runner_orders: DataFrame,
         "customer_id", "order_id", "runner_id", "rating", "order_time", "pickup_time",
         _wait_seconds().cast("long").alias("wait_seconds"),
         F.col("duration_min").alias("duration"),
-        _speed().alias("speed_kmh"),
+        _reported_speed().alias("speed_kmh"),
         "units")
 
 
@@ -452,7 +458,7 @@ DELIVERY_REPORT_SQL = f"""WITH {_DISP}, {_KEPT_RATINGS}, {_ORDERS}
 SELECT o.customer_id, d.order_id, d.runner_id, k.rating, o.order_time, d.pickup_time,
        CAST(epoch(d.pickup_time) - epoch(o.order_time) AS BIGINT) AS wait_seconds,
        d.duration_min AS duration,
-       CASE WHEN d.duration_min > 0 THEN d.distance_km / (d.duration_min / 60.0::DOUBLE) END AS speed_kmh,
+       CASE WHEN d.duration_min <> 0 THEN d.distance_km / (d.duration_min / 60.0::DOUBLE) END AS speed_kmh,
        o.units
 FROM disp d JOIN o ON d.order_id = o.order_id LEFT JOIN kept k ON d.order_id = k.order_id
 WHERE d.delivered
