@@ -10,8 +10,8 @@ hot customer never concentrates raw rows. Per-customer windows and joins to
 members never run on raw rows: purchases are first reduced to the coarsest
 grain the question needs, (customer, date) or (customer, date, product), which
 bounds every customer by days (x products) however much they buy. Row-level
-outputs (the ledger) join members on the customer key and rely on adaptive
-execution to split the hot customer's partition.
+outputs (the ledger) join members with ``operators.skew.salted_join``, which
+spreads each hot customer's rows over many tasks.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.lookup import checked_broadcast
 from shopfloor.operators.ranking import repeat_rows, sorted_multiset_text, top_k
+from shopfloor.operators.skew import salted_join
 
 # Default points rules: 10 points per currency unit, doubled for this product name.
 POINTS_RATE = 10
@@ -188,7 +189,7 @@ def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame, days
 def membership_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every unit with its product, price and 'Y' from the member's join date on, else 'N'."""
     units = purchases.join(menu_lookup(menu).select("product_id", "product_name", "price"), "product_id")
-    joined = units.join(member_since(members), "customer_id", "left")
+    joined = salted_join(units, member_since(members), "customer_id", "left")
     member = F.when(F.col("order_date") >= F.col("join_date"), F.lit("Y")).otherwise(F.lit("N"))
     return joined.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
 
@@ -206,7 +207,7 @@ def member_purchase_rank(purchases: DataFrame, menu: DataFrame, members: DataFra
     ranks = member_days.withColumn("ranking", F.dense_rank().over(
         Window.partitionBy("customer_id").orderBy("order_date")).cast("long"))
     ledger = membership_ledger(purchases, menu, members)
-    return ledger.join(ranks, ["customer_id", "order_date"], "left") \
+    return salted_join(ledger, ranks, ["customer_id", "order_date"], "left") \
         .select("customer_id", "order_date", "product_name", "price", "member", "ranking")
 
 
