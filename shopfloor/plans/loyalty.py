@@ -10,8 +10,8 @@ hot customer never concentrates raw rows. Per-customer windows and joins to
 members never run on raw rows: purchases are first reduced to the coarsest
 grain the question needs, (customer, date) or (customer, date, product), which
 bounds every customer by days (x products) however much they buy. Row-level
-outputs (the ledger) join members with ``operators.skew.salted_join``, which
-spreads each hot customer's rows over many tasks.
+outputs (the ledger) join members with ``operators.skew.skew_safe_join``: a
+checked broadcast while members fit, else a join that salts the hot customers.
 """
 
 from __future__ import annotations
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.lookup import checked_broadcast
 from shopfloor.operators.ranking import repeat_rows, sorted_multiset_text, top_k
-from shopfloor.operators.skew import salted_join
+from shopfloor.operators.skew import MAX_BROADCAST_ROWS, heavy, hot_keys, salted_join, skew_safe_join
 
 # Default points rules: 10 points per currency unit, doubled for this product name.
 POINTS_RATE = 10
@@ -186,28 +186,43 @@ def promo_points(purchases: DataFrame, menu: DataFrame, members: DataFrame, days
     return daily.groupBy("customer_id").agg(F.sum(earned).cast("long").alias("total_points"))
 
 
-def membership_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
-    """Every unit with its product, price and 'Y' from the member's join date on, else 'N'."""
+def membership_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame,
+                      max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Every unit with its product, price and 'Y' from the member's join date on, else 'N'.
+
+    The row-level join to members is skew-safe: members are broadcast when their
+    count is below ``max_broadcast_rows``, otherwise customers holding a large
+    share of the purchases are salted (see ``operators.skew``). Hot customers
+    are counted from the ``customer_id`` column alone.
+    """
     units = purchases.join(menu_lookup(menu).select("product_id", "product_name", "price"), "product_id")
-    joined = salted_join(units, member_since(members), "customer_id", "left")
+    hot = hot_keys(purchases.select("customer_id"), "customer_id")
+    joined = skew_safe_join(units, member_since(members), "customer_id", "left", hot=hot,
+                            max_broadcast_rows=max_broadcast_rows)
     member = F.when(F.col("order_date") >= F.col("join_date"), F.lit("Y")).otherwise(F.lit("N"))
     return joined.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
 
 
-def member_purchase_rank(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+def member_purchase_rank(purchases: DataFrame, menu: DataFrame, members: DataFrame,
+                         max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Ledger rows plus the dense rank of the member's purchase day (NULL for 'N' rows).
 
     The rank depends only on the distinct member days of a customer, so it is
-    computed on those (bounded per customer) and joined back on
-    (customer_id, order_date), a key that spreads even the hottest customer.
+    computed on per-(customer, date) unit counts (bounded per customer) and joined
+    back on (customer_id, order_date). The ranks are derived data whose size is
+    only known after computing them, so that join is always shuffled, with the
+    hot customer-days (named by the same counts) salted.
     """
-    days = units(purchases, menu_lookup(menu)).select("customer_id", "order_date").distinct()
-    member_days = days.join(member_since(members), "customer_id") \
+    day_counts = units(purchases, menu_lookup(menu)).groupBy("customer_id", "order_date") \
+        .agg(F.count(F.lit(1)).alias("n"))
+    hot_days = heavy(day_counts, ["customer_id", "order_date"], "n",
+                     total=purchases.agg(F.count(F.lit(1))).scalar())
+    member_days = day_counts.join(member_since(members), "customer_id") \
         .filter(F.col("order_date") >= F.col("join_date")).select("customer_id", "order_date")
     ranks = member_days.withColumn("ranking", F.dense_rank().over(
         Window.partitionBy("customer_id").orderBy("order_date")).cast("long"))
-    ledger = membership_ledger(purchases, menu, members)
-    return salted_join(ledger, ranks, ["customer_id", "order_date"], "left") \
+    ledger = membership_ledger(purchases, menu, members, max_broadcast_rows)
+    return salted_join(ledger, ranks, ["customer_id", "order_date"], "left", hot=hot_days) \
         .select("customer_id", "order_date", "product_name", "price", "member", "ranking")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shopfloor.operators.skew import hot_keys, salted_join
+from shopfloor.operators.skew import hot_keys, salted_join, skew_safe_join
 from tests.compare import rows_of_spark
 
 
@@ -44,3 +44,22 @@ def test_salted_join_spreads_the_hot_key(spark):
         assert max(r["count"] for r in parts) < 20_000 / 2          # the hot key alone has 20,000 rows
     finally:
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+
+
+def test_skew_safe_join_both_paths(spark):
+    facts, dims = skewed(spark)
+    expected = rows_of_spark(facts.join(dims, "k", "left"))
+    assert rows_of_spark(skew_safe_join(facts, dims, "k", "left")) == expected
+    assert rows_of_spark(skew_safe_join(facts, dims, "k", "left", max_broadcast_rows=1, share=0.01)) == expected
+
+
+def test_ledger_salted_path_matches_sql(spark, data_root):
+    # force the shuffled, salted path on real tables and compare with the reference SQL
+    from shopfloor.plans import loyalty as L
+    from shopfloor.sources.tables import read_table
+    from tests.compare import rows_of_duckdb
+
+    data_dir = f"{data_root}/sf0.01"
+    p, m, mem = (read_table(spark, data_dir, t) for t in ("purchases", "menu", "members"))
+    ranked = L.member_purchase_rank(p, m, mem, max_broadcast_rows=0)
+    assert rows_of_spark(ranked) == rows_of_duckdb(L.MEMBER_PURCHASE_RANK_SQL, data_dir)
