@@ -11,12 +11,12 @@ def ordered_history(log: DataFrame, key: str = "customer_id",
     """Distinct log rows with their position and neighbours per ``key``.
 
     Adds ``seq`` (1..n in ``order``), ``prev_<c>`` and ``next_<c>`` for every order
-    column. The log is shuffled once, by ``key``: that partitioning already clusters
-    the de-duplication and the window, so neither needs a shuffle of its own. A
-    key's rows are its own change history, which stays small however large the
-    log grows.
+    column. Copies are removed first with map-side partial aggregation, so even a
+    huge group of identical rows collapses before any shuffle; the window then
+    shuffles the distinct history by ``key``. A key's distinct rows are its own
+    change history (bounded by plans x days), however large the log grows.
     """
-    rows = log.select(key, *order).repartition(key).distinct()
+    rows = log.select(key, *order).distinct()
     w = Window.partitionBy(key).orderBy(*order)
     out = rows.withColumn("seq", F.row_number().over(w))
     for c in order:
