@@ -187,8 +187,9 @@ def delivery_nightly_refresh(spark: SparkSession, data_dir: str, run_date: dt.da
 
     With ``run_date`` only orders placed up to the end of that day (and ratings
     submitted by then) are used; without it, everything. The cleaned lines,
-    dispatches and validated ratings are stored first, the delivery report joins
-    the stored ratings, and every report replaces its table under
+    dispatches and validated ratings are stored first and every report is built
+    from those stored tables, so cleaning runs once and each report's lineage
+    starts at a stored table. Every report replaces its table under
     ``delivery_refresh/run_date=<date>``, so a rerun for the same date is
     idempotent. Returns one row per rebuilt table with its row count.
     """
@@ -208,15 +209,16 @@ def delivery_nightly_refresh(spark: SparkSession, data_dir: str, run_date: dt.da
         "order_lines": replace_table(D.clean_order_lines(co), place("order_lines")),
         "dispatches": replace_table(D.clean_dispatches(ro), place("dispatches")),
     }
-    stored["ratings"] = replace_table(D.store_ratings(rr, ro), place("ratings"))
+    lines, disp = stored["order_lines"], stored["dispatches"]
+    stored["ratings"] = replace_table(D.store_ratings(rr, disp), place("ratings"))
     reports = {
-        "delivery_report": D.delivery_report(co, ro, stored["ratings"]),
-        "daily_delivery_kpis": D.daily_delivery_kpis(co, ro, names),
-        "courier_scorecard": D.courier_scorecard(runners, ro, co, rr),
-        "courier_success_rate": D.courier_success_rate(ro),
-        "ingredient_usage": R.ingredient_usage(co, ro, recipes, toppings),
-        "delivered_by_product": D.delivered_by_product(co, ro, names),
-        "delivery_profit": D.delivery_profit(co, ro, names),
+        "delivery_report": D.delivery_report(lines, disp, stored["ratings"]),
+        "daily_delivery_kpis": D.daily_delivery_kpis(lines, disp, names),
+        "courier_scorecard": D.courier_scorecard(runners, disp, lines, rr),
+        "courier_success_rate": D.courier_success_rate(disp),
+        "ingredient_usage": R.ingredient_usage(lines, disp, recipes, toppings),
+        "delivered_by_product": D.delivered_by_product(lines, disp, names),
+        "delivery_profit": D.delivery_profit(lines, disp, names),
     }
     for name, df in reports.items():
         stored[name] = replace_table(df, place(name))

@@ -31,8 +31,21 @@ MICRO = 1_000_000  # distances are carried as whole micro-kilometres for exact a
 
 # ---------------------------------------------------------------- cleaning
 
+def _is_typed_lines(df: DataFrame) -> bool:
+    return dict(df.dtypes).get("exclusions", "").startswith("array")
+
+
+def _is_typed_dispatches(df: DataFrame) -> bool:
+    return "delivered" in df.columns
+
+
 def clean_order_lines(customer_orders: DataFrame) -> DataFrame:
-    """Typed order lines: modifier lists parsed to ``array<int>``; one row per input row."""
+    """Typed order lines: modifier lists parsed to ``array<int>``; one row per input row.
+
+    Already typed lines (the stored line table) pass through unchanged.
+    """
+    if _is_typed_lines(customer_orders):
+        return customer_orders.select("order_id", "customer_id", "pizza_id", "exclusions", "extras", "order_time")
     return customer_orders.select(
         "order_id", "customer_id", "pizza_id",
         C.id_list("exclusions").alias("exclusions"),
@@ -54,7 +67,16 @@ def dispatch_rows(runner_orders: DataFrame) -> DataFrame:
 
 
 def dispatch_facts(runner_orders: DataFrame) -> DataFrame:
-    """One typed dispatch per order: rows of one order are copies, so any one stands for all."""
+    """One typed dispatch per order: rows of one order are copies, so any one stands for all.
+
+    Accepts the raw feed or the stored dispatch table (already one typed row per
+    order); exact distances are re-derived from the stored double, whose shortest
+    decimal form is the typed text.
+    """
+    if _is_typed_dispatches(runner_orders):
+        exact = F.col("distance_km").cast("decimal(18,6)")
+        return runner_orders.select(*DISPATCH_COLUMNS, exact.alias("distance_exact"),
+                                    (exact * MICRO).cast("long").alias("distance_micro"))
     return dispatch_rows(runner_orders.dropDuplicates(["order_id"]))
 
 
@@ -69,6 +91,8 @@ def clean_dispatches(runner_orders: DataFrame) -> DataFrame:
 
 def delivered_order_ids(runner_orders: DataFrame) -> DataFrame:
     """Order ids with a delivered dispatch row (may repeat; use for semi-joins)."""
+    if _is_typed_dispatches(runner_orders):
+        return runner_orders.filter("delivered").select("order_id")
     return runner_orders.filter(C.is_delivered("cancellation")).select("order_id")
 
 
@@ -229,7 +253,7 @@ def distance_by_customer(customer_orders: DataFrame, runner_orders: DataFrame,
 
 def duration_range(runner_orders: DataFrame) -> DataFrame:
     """Longest minus shortest readable delivery duration."""
-    minutes = C.duration_min("duration")
+    minutes = F.col("duration_min") if _is_typed_dispatches(runner_orders) else C.duration_min("duration")
     return runner_orders.agg((F.max(minutes) - F.min(minutes)).cast("int").alias("minutes"))
 
 

@@ -45,7 +45,7 @@ def standard_recipes(pizza_recipes: DataFrame, pizza_toppings: DataFrame,
 
 def _modifier_frequency(customer_orders: DataFrame, pizza_toppings: DataFrame, column: str,
                         out: str) -> DataFrame:
-    ids = customer_orders.select(F.explode(id_list(column)).alias("topping_id"))
+    ids = clean_order_lines(customer_orders).select(F.explode(column).alias("topping_id"))
     counts = ids.groupBy("topping_id").agg(F.count(F.lit(1)).alias(out))
     return counts.join(checked_broadcast(pizza_toppings), "topping_id") \
         .select("topping_id", "topping_name", out)
