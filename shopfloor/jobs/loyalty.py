@@ -43,6 +43,10 @@ def pre_membership_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.pre_membership_totals(*tables(spark, data_dir, "purchases", "menu", "members"))
 
 
+def post_membership_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return L.post_membership_totals(*tables(spark, data_dir, "purchases", "menu", "members"))
+
+
 def loyalty_points(spark: SparkSession, data_dir: str, rate: int = L.POINTS_RATE,
                    multipliers: dict[str, int] | None = None) -> DataFrame:
     return L.loyalty_points(*tables(spark, data_dir, "purchases", "menu"), rate=rate, multipliers=multipliers)

@@ -160,6 +160,20 @@ def pre_membership_totals(purchases: DataFrame, menu: DataFrame, members: DataFr
         F.coalesce(F.sum("spend"), F.lit(0)).cast("long").alias("total"))
 
 
+def post_membership_totals(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Units, spend and active days of each member from their join date on.
+
+    The counterpart of ``pre_membership_totals`` for judging what membership
+    changed; members without purchases since joining are absent.
+    """
+    days = customer_days(purchases, menu_lookup(menu)).join(member_since(members), "customer_id") \
+        .filter(F.col("order_date") >= F.col("join_date"))
+    return days.groupBy("customer_id").agg(
+        F.sum("n").cast("long").alias("total_items"),
+        F.coalesce(F.sum("spend"), F.lit(0)).cast("long").alias("total"),
+        F.count(F.lit(1)).alias("active_days"))
+
+
 def loyalty_points(purchases: DataFrame, menu: DataFrame, rate: int = POINTS_RATE,
                    multipliers: dict[str, int] | None = None) -> DataFrame:
     """Points per customer: price x rate x product multiplier over priced units."""
@@ -355,6 +369,15 @@ WHERE u.order_date < mem.join_date
 GROUP BY u.customer_id
 """
 
+POST_MEMBERSHIP_TOTALS_SQL = f"""
+WITH {_UNITS}, {_MEMBER_SINCE}
+SELECT u.customer_id, CAST(count(*) AS BIGINT) AS total_items,
+       CAST(coalesce(sum(u.price), 0) AS BIGINT) AS total, count(DISTINCT u.order_date) AS active_days
+FROM units u JOIN mem ON u.customer_id = mem.customer_id
+WHERE u.order_date >= mem.join_date
+GROUP BY u.customer_id
+"""
+
 LOYALTY_POINTS_SQL = f"""
 WITH {_UNITS}
 SELECT customer_id,

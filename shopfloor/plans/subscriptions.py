@@ -25,7 +25,7 @@ from shopfloor.operators.lookup import checked_broadcast
 
 TRIAL, STARTER, PREMIUM, ANNUAL, CHURN = 0, 1, 2, 3, 4
 
-# Customers whose journeys are shown by default: the sample customers of the case study.
+# Customers whose journeys are shown by default (a small sample of early subscribers).
 SAMPLE_CUSTOMERS = (1, 2, 11, 13, 15, 16, 18, 19)
 
 

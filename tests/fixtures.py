@@ -1,8 +1,7 @@
-"""Small tables built in tests: the case-study samples plus a few odd rows.
+"""Small tables built in tests: worked examples with known answers plus a few odd rows.
 
-All rows are made up for the tests; the loyalty and subscription samples follow
-the published case studies, the delivery raw texts are invented spellings that
-reach every cleaning branch.
+All rows are made up for the tests; the delivery raw texts are invented
+spellings that reach every cleaning branch.
 """
 
 from __future__ import annotations
@@ -39,7 +38,7 @@ def loyalty_tables(spark, odd: bool = False):
 
 
 def delivery_tables(spark):
-    """Ten orders of the delivery case study with hand-typed dispatch texts."""
+    """Ten delivery orders with hand-typed dispatch texts."""
     lines = [
         (1, 101, 1, "", "", "2020-01-01 18:05:02"),
         (2, 101, 1, "", "", "2020-01-01 19:00:52"),
@@ -90,7 +89,7 @@ def delivery_tables(spark):
 
 
 def subscription_tables(spark):
-    """The eight sample customers of the subscription case study and its plan prices."""
+    """Eight subscribers' plan histories and a plan price list."""
     history = {
         1: ["0:2020-08-01", "1:2020-08-08"],
         2: ["0:2020-09-20", "3:2020-09-27"],

@@ -17,6 +17,7 @@ CASES = [
     (jobs.first_after_joining, L.FIRST_AFTER_JOINING_SQL),
     (jobs.last_before_joining, L.LAST_BEFORE_JOINING_SQL),
     (jobs.pre_membership_totals, L.PRE_MEMBERSHIP_TOTALS_SQL),
+    (jobs.post_membership_totals, L.POST_MEMBERSHIP_TOTALS_SQL),
     (jobs.loyalty_points, L.LOYALTY_POINTS_SQL),
     (jobs.promo_points, L.PROMO_POINTS_SQL),
     (jobs.membership_ledger, L.MEMBERSHIP_LEDGER_SQL),
