@@ -41,7 +41,7 @@ def test_loyalty_sample(loyalty):
     assert as_set(L.last_before_joining(p, m, mem)) == [("A", d("2021-01-01"), "curry, sushi", d("2021-01-07")),
                                                         ("B", d("2021-01-04"), "sushi", d("2021-01-09"))]
     assert as_set(L.pre_membership_totals(p, m, mem)) == [("A", 2, 25), ("B", 3, 40)]
-    assert as_set(L.post_membership_totals(p, m, mem)) == [("A", 4, 51), ("B", 3, 34)]
+    assert as_set(L.post_membership_totals(p, m, mem)) == [("A", 4, 51, 3), ("B", 3, 34, 3)]
     assert as_set(L.loyalty_points(p, m, multipliers=SUSHI)) == [("A", 860), ("B", 940), ("C", 360)]
     assert as_set(L.promo_points(p, m, mem, multipliers=SUSHI)) == [("A", 1370), ("B", 820)]
 
