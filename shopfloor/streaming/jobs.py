@@ -106,3 +106,21 @@ def run_to_end(query: StreamingQuery) -> None:
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query {query.name or query.id} failed: {error}")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The maintained tables, once the whole feed has been processed, equal these batch results.
+
+HOURLY_VOLUME_SQL = """
+SELECT date_trunc('hour', order_time) AS window_start, count(*) AS units, count(DISTINCT order_id) AS orders
+FROM customer_orders GROUP BY 1
+"""
+
+CURRENT_PLAN_SQL = """
+SELECT c.customer_id, c.plan_id, p.plan_name, c.start_date AS since
+FROM (SELECT customer_id, plan_id, start_date,
+             row_number() OVER (PARTITION BY customer_id ORDER BY start_date DESC, plan_id DESC) AS rn
+      FROM subscriptions) c
+LEFT JOIN plans p ON c.plan_id = p.plan_id
+WHERE c.rn = 1
+"""
