@@ -1,8 +1,9 @@
-"""Least-squares fits and quantiles as distributed aggregates.
+"""Quantiles as distributed aggregates.
 
-``regr_slope``, ``regr_intercept``, ``regr_r2`` and ``corr`` keep a handful of
-running moments per group, so a fit over any number of rows is one partial
-aggregation plus a tiny merge; no rows are gathered in one place.
+``percentile_approx`` keeps a fixed-size sketch per group and partition, so a
+quantile over any number of rows is one partial aggregation plus a small merge.
+(The least-squares fits use ``regr_slope``, ``regr_intercept``, ``regr_r2`` and
+``corr`` directly, which likewise keep a handful of running moments per group.)
 """
 
 from __future__ import annotations
@@ -11,17 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def ols_columns(y: str, x: str) -> list[Column]:
-    """n, slope, intercept, correlation and r2 of ``y = intercept + slope * x``."""
-    return [
-        F.regr_count(F.col(y), F.col(x)).alias("n"),
-        F.regr_slope(F.col(y), F.col(x)).alias("slope"),
-        F.regr_intercept(F.col(y), F.col(x)).alias("intercept"),
-        F.corr(F.col(x), F.col(y)).alias("correlation"),
-        F.regr_r2(F.col(y), F.col(x)).alias("r2"),
-    ]
-
-
 def approx_quantiles(col: str, probs: list[float], accuracy: int = 10_000) -> Column:
     """Approximate quantiles (values from the data, rank error at most n / accuracy)."""
     return F.percentile_approx(F.col(col), probs, accuracy)

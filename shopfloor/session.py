@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock timestamps, adaptive execution with
@@ -72,12 +70,3 @@ def path_join(*parts: str) -> str:
     for part in rest:
         out += "/" + part.strip("/")
     return out
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python can inspect a local path (tests only)."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)

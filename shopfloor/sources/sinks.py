@@ -10,7 +10,7 @@ per key. Writes are proportional to the changes, not to the table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.session import path_join
@@ -18,30 +18,20 @@ from shopfloor.session import path_join
 BATCH_COL = "_batch"
 
 
-def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+def replace_table(df: DataFrame, path: str) -> DataFrame:
     """Overwrite the table at ``path`` with ``df`` and return the stored table."""
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path) if not partition_by \
-        else df.sparkSession.read.parquet(path).select(*df.columns)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: list[str],
-                 order_by: list | None = None) -> None:
+def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
     """Write one micro-batch of keyed rows into the keyed table at ``path``.
 
-    Within the batch one row per key is kept: the greatest by ``order_by`` when
-    given, otherwise any (use it when rows of one key are copies). Replaying the
-    same ``batch_id`` replaces the same folder, so retries never duplicate rows.
+    Within the batch one row per key is kept (callers send one row per key, or
+    copies). Replaying the same ``batch_id`` replaces the same folder, so retries
+    never duplicate rows.
     """
-    if order_by:
-        w = Window.partitionBy(*keys).orderBy(*[F.col(c).desc() if isinstance(c, str) else c for c in order_by])
-        batch = batch.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
-    else:
-        batch = batch.dropDuplicates(keys)
-    batch.write.mode("overwrite").parquet(path_join(path, f"{BATCH_COL}={int(batch_id)}"))
+    batch.dropDuplicates(keys).write.mode("overwrite").parquet(path_join(path, f"{BATCH_COL}={int(batch_id)}"))
 
 
 def read_keyed_table(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
