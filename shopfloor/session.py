@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock timestamps, adaptive execution with
-# skew-join splitting (hot customers and couriers), and no web UI.
+# skew-join splitting, streaming state kept in RocksDB (off the JVM heap, so per-customer
+# and per-order state can outgrow executor memory), and no web UI.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
