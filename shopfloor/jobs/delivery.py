@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopfloor.jobs import table_location, tables
 from shopfloor.plans import delivery as D
 from shopfloor.plans import recipes as R
-from shopfloor.sources.sinks import replace_table
+from shopfloor.sources.sinks import replace_bucketed_table, replace_table
 
 CO, RO = "customer_orders", "runner_orders"
 
@@ -187,9 +187,10 @@ def delivery_nightly_refresh(spark: SparkSession, data_dir: str, run_date: dt.da
 
     With ``run_date`` only orders placed up to the end of that day (and ratings
     submitted by then) are used; without it, everything. The cleaned lines,
-    dispatches and validated ratings are stored first and every report is built
-    from those stored tables, so cleaning runs once and each report's lineage
-    starts at a stored table. Every report replaces its table under
+    dispatches and validated ratings are stored first, bucketed by ``order_id``
+    with one bucket count, and every report is built from those stored tables:
+    cleaning runs once, each report's lineage starts at a stored table, and
+    joins and per-order regrouping of the three need no shuffle. Every report replaces its table under
     ``delivery_refresh/run_date=<date>``, so a rerun for the same date is
     idempotent. Returns one row per rebuilt table with its row count.
     """
@@ -206,11 +207,11 @@ def delivery_nightly_refresh(spark: SparkSession, data_dir: str, run_date: dt.da
         return table_location(spark, output_dir, "delivery_refresh", f"run_date={label}", name)
 
     stored = {
-        "order_lines": replace_table(D.clean_order_lines(co), place("order_lines")),
-        "dispatches": replace_table(D.clean_dispatches(ro), place("dispatches")),
+        "order_lines": replace_bucketed_table(D.clean_order_lines(co), place("order_lines"), "order_id"),
+        "dispatches": replace_bucketed_table(D.clean_dispatches(ro), place("dispatches"), "order_id"),
     }
     lines, disp = stored["order_lines"], stored["dispatches"]
-    stored["ratings"] = replace_table(D.store_ratings(rr, disp), place("ratings"))
+    stored["ratings"] = replace_bucketed_table(D.store_ratings(rr, disp), place("ratings"), "order_id")
     reports = {
         "delivery_report": D.delivery_report(lines, disp, stored["ratings"]),
         "daily_delivery_kpis": D.daily_delivery_kpis(lines, disp, names),

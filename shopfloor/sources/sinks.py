@@ -10,6 +10,8 @@ per key. Writes are proportional to the changes, not to the table.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +26,23 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def replace_bucketed_table(df: DataFrame, path: str, key: str, buckets: int | None = None) -> DataFrame:
+    """Overwrite the table at ``path`` bucketed (and sorted) by ``key``; return it as a bucketed table.
+
+    Tables written with the same bucket count on the same key can later be joined
+    and grouped on that key without shuffling either side. The table is
+    registered in the session catalog under a name derived from its path, which
+    is what lets Spark plan the bucketed reads. ``buckets`` defaults to the
+    session's shuffle partitions.
+    """
+    spark = df.sparkSession
+    if buckets is None:
+        buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = "shopfloor_" + hashlib.sha1(path.encode()).hexdigest()[:16]
+    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    return spark.table(name)
+
+
 def upsert_batch(batch: DataFrame, batch_id: int, path: str, keys: list[str]) -> None:
     """Write one micro-batch of keyed rows into the keyed table at ``path``.
 

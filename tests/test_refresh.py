@@ -50,3 +50,23 @@ def test_refresh_for_a_run_date_uses_orders_up_to_that_day(spark, data_root):
     lines = spark.read.parquet(f"{out}/delivery_refresh/run_date=2020-06-30/order_lines")
     assert counts["order_lines"] == lines.count() > 0
     assert lines.agg({"order_time": "max"}).first()[0].date().isoformat() <= "2020-06-30"
+
+
+def test_reports_over_bucketed_tables_need_no_shuffle(spark, data_root):
+    from shopfloor.sources.sinks import replace_bucketed_table
+
+    data_dir = f"{data_root}/sf0.001"
+    out = tempfile.mkdtemp(prefix="bucketed-")
+    co, ro, rr = (read_table(spark, data_dir, t) for t in ("customer_orders", "runner_orders", "runner_ratings"))
+    lines = replace_bucketed_table(D.clean_order_lines(co), f"{out}/lines", "order_id")
+    disp = replace_bucketed_table(D.clean_dispatches(ro), f"{out}/dispatches", "order_id")
+    ratings = replace_bucketed_table(D.store_ratings(rr, disp), f"{out}/ratings", "order_id")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = D.delivery_report(lines, disp, ratings)
+        plan = report._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning" not in plan
+        assert rows_of_spark(report) == rows_of_spark(D.delivery_report(co, ro, D.store_ratings(rr, ro)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
