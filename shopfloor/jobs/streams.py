@@ -83,12 +83,17 @@ def loyalty_points_stream(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def hourly_volume_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                         source_path: str | None = None) -> DataFrame:
-    """Units and distinct orders per clock hour over the order-line feed, late rows included."""
+                         source_path: str | None = None, late_delay: str | None = None) -> DataFrame:
+    """Units and distinct orders per clock hour over the order-line feed, late rows included.
+
+    ``late_delay`` (e.g. ``"7 days"``) bounds the streaming state: windows older than
+    the watermark are final and rows arriving later than that are dropped. By
+    default every late row counts, however late.
+    """
     feed_path = source_path or table_path(data_dir, "customer_orders")
     table, ckpt = _locations(spark, "hourly_volume", feed_path, output_dir)
     feed = stream_table(spark, data_dir, "customer_orders", source_path=source_path)
-    J.run_to_end(J.hourly_order_volume(feed, table, ckpt))
+    J.run_to_end(J.hourly_order_volume(feed, table, ckpt, late_delay=late_delay))
     per_order = read_keyed_table(spark, table, ["window_start", "order_id"])
     return per_order.groupBy("window_start").agg(F.sum("lines").cast("long").alias("units"),
                                                  F.count(F.lit(1)).alias("orders"))
