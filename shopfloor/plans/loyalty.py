@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.operators.lookup import checked_broadcast
 from shopfloor.operators.ranking import repeat_rows, sorted_multiset_text, top_k
-from shopfloor.operators.skew import MAX_BROADCAST_ROWS, heavy, hot_keys, salted_join, skew_safe_join
+from shopfloor.operators.skew import MAX_BROADCAST_ROWS, hot_keys, skew_safe_join
 
 # Default points rules: 10 points per currency unit, doubled for this product name.
 POINTS_RATE = 10
@@ -217,27 +217,25 @@ def membership_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame,
     return joined.select("customer_id", "order_date", "product_name", "price", member.alias("member"))
 
 
-def member_purchase_rank(purchases: DataFrame, menu: DataFrame, members: DataFrame,
-                         max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def member_purchase_rank(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Ledger rows plus the dense rank of the member's purchase day (NULL for 'N' rows).
 
-    The rank depends only on the distinct member days of a customer, so it is
-    computed on per-(customer, date) unit counts (bounded per customer) and joined
-    back on (customer_id, order_date). The ranks are derived data whose size is
-    only known after computing them, so that join is always shuffled, with the
-    hot customer-days (named by the same counts) salted.
+    Every ledger column is a function of (customer, date, product), so the whole
+    ranked ledger is computed on daily unit counts, which are bounded per
+    customer (days x products): the member flag, the dense rank over member days
+    and the join of the two. Only the last step spells the counts out into one
+    row per unit, in partitions keyed by (customer, date), so even the hottest
+    customer is spread over its days and no join ever sees raw purchase rows.
     """
-    day_counts = units(purchases, menu_lookup(menu)).groupBy("customer_id", "order_date") \
-        .agg(F.count(F.lit(1)).alias("n"))
-    hot_days = heavy(day_counts, ["customer_id", "order_date"], "n",
-                     total=purchases.agg(F.count(F.lit(1))).scalar())
-    member_days = day_counts.join(member_since(members), "customer_id") \
-        .filter(F.col("order_date") >= F.col("join_date")).select("customer_id", "order_date")
+    daily = daily_units(purchases, menu)
+    member = F.when(F.col("order_date") >= F.col("join_date"), F.lit("Y")).otherwise(F.lit("N"))
+    flagged = daily.join(member_since(members), "customer_id", "left").withColumn("member", member)
+    member_days = flagged.filter(F.col("member") == "Y").select("customer_id", "order_date").distinct()
     ranks = member_days.withColumn("ranking", F.dense_rank().over(
         Window.partitionBy("customer_id").orderBy("order_date")).cast("long"))
-    ledger = membership_ledger(purchases, menu, members, max_broadcast_rows)
-    return salted_join(ledger, ranks, ["customer_id", "order_date"], "left", hot=hot_days) \
-        .select("customer_id", "order_date", "product_name", "price", "member", "ranking")
+    ranked = flagged.join(ranks, ["customer_id", "order_date"], "left")
+    return ranked.select("customer_id", "order_date", "product_name", "price", "member", "ranking",
+                         repeat_rows("n").alias("_copy")).drop("_copy")
 
 
 def customer_loyalty_profile(purchases: DataFrame, menu: DataFrame, members: DataFrame,

@@ -61,5 +61,7 @@ def test_ledger_salted_path_matches_sql(spark, data_root):
 
     data_dir = f"{data_root}/sf0.01"
     p, m, mem = (read_table(spark, data_dir, t) for t in ("purchases", "menu", "members"))
-    ranked = L.member_purchase_rank(p, m, mem, max_broadcast_rows=0)
-    assert rows_of_spark(ranked) == rows_of_duckdb(L.MEMBER_PURCHASE_RANK_SQL, data_dir)
+    ledger = L.membership_ledger(p, m, mem, max_broadcast_rows=0)
+    plan = ledger._jdf.queryExecution().executedPlan().toString()
+    assert "_salt" in plan
+    assert rows_of_spark(ledger) == rows_of_duckdb(L.MEMBERSHIP_LEDGER_SQL, data_dir)
