@@ -109,13 +109,13 @@ def line_ingredients(customer_orders: DataFrame, pizza_names: DataFrame, pizza_r
     recipe = F.coalesce("recipe", F.array().cast("array<int>"))
     components = F.concat(F.filter(recipe, lambda x: ~F.array_contains("exclusions", x)), F.col("extras"))
     ids = lines.select("order_id", "line_no", "pizza_name", F.explode_outer(components).alias("topping_id"))
-    named = ids.join(checked_broadcast(pizza_toppings), "topping_id", "left")
-    counted = named.groupBy("order_id", "line_no", "pizza_name", "topping_name").agg(
+    keyed = pizza_toppings.withColumn("k", name_sort_key("topping_name"))     # sort key once per component
+    named = ids.join(checked_broadcast(keyed), "topping_id", "left")
+    counted = named.groupBy("order_id", "line_no", "pizza_name", "topping_name", "k").agg(
         F.count("topping_id").alias("n"))
     grouped = counted.groupBy("order_id", "line_no", "pizza_name").agg(
         F.array_sort(F.collect_list(F.when(F.col("topping_name").isNotNull(), F.struct(
-            name_sort_key("topping_name").alias("k"), F.col("topping_name").alias("name"),
-            F.col("n").alias("n"))))).alias("_c"))
+            F.col("k"), F.col("topping_name").alias("name"), F.col("n").alias("n"))))).alias("_c"))
     rendered = F.transform("_c", lambda x: F.when(x["n"] >= 2, F.concat(x["n"].cast("string"), F.lit("x"), x["name"]))
                            .otherwise(x["name"]))
     return grouped.select("order_id", "line_no", "pizza_name", F.array_join(rendered, ", ").alias("ingredients"))
