@@ -9,9 +9,11 @@ map-side partial aggregation leaves one row per customer per partition, so the
 hot customer never concentrates raw rows. Per-customer windows and joins to
 members never run on raw rows: purchases are first reduced to the coarsest
 grain the question needs, (customer, date) or (customer, date, product), which
-bounds every customer by days (x products) however much they buy. Row-level
-outputs (the ledger) join members with ``operators.skew.skew_safe_join``: a
+bounds every customer by days (x products) however much they buy. The
+member-flagged ledger joins members with ``operators.skew.skew_safe_join``: a
 checked broadcast while members fit, else a join that salts the hot customers.
+The ranked ledger is computed entirely on daily counts and spelled out into one
+row per unit only at the end.
 """
 
 from __future__ import annotations
