@@ -7,13 +7,20 @@ import tempfile
 import pytest
 
 from shopfloor.jobs import streams
+from shopfloor.plans import delivery as D
+from shopfloor.plans import loyalty as L
 from shopfloor.streaming import jobs as S
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
 
 
-@pytest.mark.parametrize("job,sql", [(streams.hourly_volume_stream, S.HOURLY_VOLUME_SQL),
-                                     (streams.current_plan_stream, S.CURRENT_PLAN_SQL)],
-                         ids=["hourly_volume_stream", "current_plan_stream"])
+CASES = [(streams.hourly_volume_stream, S.HOURLY_VOLUME_SQL),
+         (streams.current_plan_stream, S.CURRENT_PLAN_SQL),
+         (streams.order_lines_stream_ingest, D.CLEAN_ORDER_LINES_SQL),
+         (streams.dispatch_stream_upsert, D.CLEAN_DISPATCHES_SQL),
+         (streams.loyalty_points_stream, L.LOYALTY_POINTS_SQL)]
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[job.__name__ for job, _ in CASES])
 def test_stream_equals_sql(spark, data_root, job, sql):
     data_dir = f"{data_root}/odd"
     expected = rows_of_duckdb(sql, data_dir)
