@@ -72,3 +72,30 @@ def test_no_payment_while_churned(raw):
     for row in pays.itertuples():
         before = hist[(hist.customer_id == row.customer_id) & (hist.start_date <= row.payment_date)]
         assert len(before) and before.iloc[-1].plan_id != 4
+
+
+def test_line_ingredients_sum_to_effective_usage(spark, data_root):
+    from collections import Counter
+
+    from shopfloor.plans import recipes as R
+
+    data_dir = f"{data_root}/sf0.001"
+    co, ro, pn, pr, pt = (read_table(spark, data_dir, t) for t in (
+        "customer_orders", "runner_orders", "pizza_names", "pizza_recipes", "pizza_toppings"))
+    delivered = D.delivered_lines(co, ro)
+    per_line = Counter()
+    for row in R.line_ingredients(delivered, pn, pr, pt).collect():
+        for item in filter(None, row.ingredients.split(", ")):
+            count, sep, name = item.partition("x")
+            if sep and count.isdigit():
+                per_line[name] += int(count)
+            else:
+                per_line[item] += 1
+    usage = Counter()
+    for row in R.ingredient_usage(co, ro, pr, pt, effective_only=True).collect():
+        usage[row.topping_name] += row.total
+    # lines of unknown products have no ingredient list, so compare over known products only
+    known = R.ingredient_usage(co.join(pn.select("pizza_id"), "pizza_id"), ro, pr, pt, effective_only=True)
+    usage_known = Counter({r.topping_name: r.total for r in known.collect() if r.total})
+    assert per_line == usage_known
+    assert sum(usage.values()) >= sum(usage_known.values())
