@@ -12,7 +12,7 @@ from shopfloor.plans import subscriptions as S
 from shopfloor.sources.sinks import replace_table
 
 
-def customer_journeys(spark: SparkSession, data_dir: str, ids=S.SAMPLE_CUSTOMERS) -> DataFrame:
+def customer_journeys(spark: SparkSession, data_dir: str, ids=None) -> DataFrame:
     return S.customer_journeys(*tables(spark, data_dir, "subscriptions", "plans"), ids=ids)
 
 

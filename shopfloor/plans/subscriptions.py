@@ -25,9 +25,6 @@ from shopfloor.operators.lookup import checked_broadcast
 
 TRIAL, STARTER, PREMIUM, ANNUAL, CHURN = 0, 1, 2, 3, 4
 
-# Customers whose journeys are shown by default (a small sample of early subscribers).
-SAMPLE_CUSTOMERS = (1, 2, 11, 13, 15, 16, 18, 19)
-
 
 def _plan_names(plans: DataFrame) -> DataFrame:
     return checked_broadcast(plans.select("plan_id", "plan_name"))
@@ -38,9 +35,19 @@ def _all_customers(subscriptions: DataFrame):
     return subscriptions.agg(F.count_distinct("customer_id")).scalar()
 
 
-def customer_journeys(subscriptions: DataFrame, plans: DataFrame, ids=SAMPLE_CUSTOMERS) -> DataFrame:
-    """Distinct history rows of the chosen customers with plan names, in date order."""
-    rows = subscriptions.filter(F.col("customer_id").isin(list(ids))).distinct()
+def customer_journeys(subscriptions: DataFrame, plans: DataFrame, ids=None) -> DataFrame:
+    """Distinct history rows of the chosen customers with plan names, in date order.
+
+    ``ids`` is a list of customer ids (pushed to the scan as an IN filter), a
+    DataFrame with a ``customer_id`` column (a semi-join, for lists too long to
+    inline), or None for every customer.
+    """
+    rows = subscriptions
+    if isinstance(ids, DataFrame):
+        rows = rows.join(ids.select("customer_id").distinct(), "customer_id", "left_semi")
+    elif ids is not None:
+        rows = rows.filter(F.col("customer_id").isin(list(ids)))
+    rows = rows.distinct()
     return rows.join(_plan_names(plans), "plan_id", "left") \
         .select("customer_id", "plan_id", "plan_name", "start_date") \
         .orderBy("customer_id", "start_date", "plan_id")
@@ -322,7 +329,6 @@ _TOTAL = "(SELECT count(DISTINCT customer_id) FROM subscriptions)"
 CUSTOMER_JOURNEYS_SQL = """
 SELECT DISTINCT s.customer_id, s.plan_id, p.plan_name, s.start_date
 FROM subscriptions s LEFT JOIN plans p ON s.plan_id = p.plan_id
-WHERE s.customer_id IN (1, 2, 11, 13, 15, 16, 18, 19)
 """
 
 TOTAL_CUSTOMERS_SQL = """SELECT count(DISTINCT customer_id) AS customers FROM subscriptions"""

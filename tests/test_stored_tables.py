@@ -30,3 +30,10 @@ def test_customer_journeys_with_chosen_ids(spark, data_root):
     assert {r.customer_id for r in rows} == set(some)
     keys = [(r.customer_id, r.start_date, r.plan_id) for r in rows]
     assert keys == sorted(keys) and len(keys) == len(set(keys))
+    # The same ids given as a DataFrame (with a repeated id) select the same rows.
+    id_frame = spark.createDataFrame([(i,) for i in some + some[:1]], "customer_id bigint")
+    assert subscriptions.customer_journeys(spark, data_dir, ids=id_frame).collect() == rows
+    # Without ids every customer's history is returned.
+    everyone = subscriptions.customer_journeys(spark, data_dir)
+    log = spark.read.parquet(f"{data_dir}/subscriptions.parquet")
+    assert everyone.count() == log.select("customer_id", "plan_id", "start_date").distinct().count()
