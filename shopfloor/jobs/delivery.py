@@ -124,6 +124,10 @@ def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.courier_scorecard(*tables(spark, data_dir, "runners", RO, CO, "runner_ratings"))
 
 
+def courier_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.courier_utilisation(*tables(spark, data_dir, RO))
+
+
 def daily_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.daily_delivery_kpis(*tables(spark, data_dir, CO, RO, "pizza_names"))
 

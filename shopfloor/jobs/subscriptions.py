@@ -73,6 +73,11 @@ def monthly_payment_totals(spark: SparkSession, data_dir: str, year: int = 2020)
     return B.monthly_payment_totals(payments)
 
 
+def plan_revenue_by_month(spark: SparkSession, data_dir: str, year: int = 2020) -> DataFrame:
+    payments = B.payment_ledger(*tables(spark, data_dir, "subscriptions", "plans"), year=year)
+    return B.plan_revenue_by_month(payments)
+
+
 def monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.monthly_growth(*tables(spark, data_dir, "subscriptions"))
 

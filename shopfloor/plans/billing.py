@@ -95,6 +95,31 @@ def monthly_payment_totals(payments: DataFrame) -> DataFrame:
         F.sum("amount").cast("decimal(18,2)").alias("amount"))
 
 
+def plan_revenue_by_month(payments: DataFrame, annual_plans=PAID_ANNUAL) -> DataFrame:
+    """Recognised revenue per plan and month of a payment ledger.
+
+    A monthly payment is recognised in its own month. An annual payment covers
+    twelve months from its payment month and is recognised in twelve parts
+    split to the cent: every part is floor(cents / 12), and the first
+    ``cents % 12`` months get one cent more, so the parts add up to the payment
+    exactly. Each payment fans out to at most twelve rows, and the (plan, month)
+    aggregate is partially combined before the shuffle.
+    """
+    cents = (F.col("amount") * 100).cast("long")
+    months = F.when(F.col("plan_id").isin(list(annual_plans)), F.lit(12)).otherwise(F.lit(1))
+    spread = payments.select("plan_id", "plan_name", "payment_date", cents.alias("cents"),
+                             months.alias("months")) \
+        .select("*", F.explode(F.sequence(F.lit(0), F.col("months") - 1)).alias("i"))
+    part = F.floor(F.col("cents") / F.col("months")) + F.when(F.col("i") < F.col("cents") % F.col("months"), 1) \
+        .otherwise(0)
+    parts = spread.select("plan_id", "plan_name", F.add_months(month_start("payment_date"), F.col("i")).alias("month"),
+                          part.alias("part"), (F.col("i") == 0).alias("paid_here"))
+    return parts.groupBy("plan_id", "plan_name", "month").agg(
+        (F.sum("part").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("recognised"),
+        F.count_if("paid_here").alias("payments"),
+        F.count(F.lit(1)).alias("contributing_payments"))
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PAYMENT_LEDGER_SQL = """
@@ -139,3 +164,17 @@ SELECT CAST(date_trunc('month', payment_date) AS DATE) AS month, count(*) AS pay
        count(DISTINCT customer_id) AS payers, CAST(sum(amount) AS DECIMAL(18,2)) AS amount
 FROM ledger GROUP BY 1
 """
+
+PLAN_REVENUE_BY_MONTH_SQL = f"""
+WITH ledger AS ({PAYMENT_LEDGER_SQL}),
+c AS (SELECT plan_id, plan_name, payment_date, CAST(round(amount * 100) AS BIGINT) AS cents,
+             CASE WHEN plan_id = 3 THEN 12 ELSE 1 END AS months FROM ledger),
+parts AS (SELECT c.plan_id, c.plan_name,
+                 CAST(date_trunc('month', c.payment_date) + to_months(CAST(t.i AS INTEGER)) AS DATE) AS month,
+                 c.cents // c.months + CASE WHEN t.i < c.cents % c.months THEN 1 ELSE 0 END AS part,
+                 t.i = 0 AS paid_here
+          FROM c JOIN range(0, 12) t(i) ON t.i < c.months)
+SELECT plan_id, plan_name, month, CAST(sum(part) / 100.0 AS DECIMAL(18,2)) AS recognised,
+       count(*) FILTER (WHERE paid_here) AS payments, count(*) AS contributing_payments
+FROM parts GROUP BY plan_id, plan_name, month
+"""

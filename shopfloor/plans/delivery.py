@@ -327,6 +327,23 @@ def courier_scorecard(runners: DataFrame, runner_orders: DataFrame, customer_ord
                        "avg_speed_kmh", "avg_wait_min", "avg_rating")
 
 
+def courier_utilisation(runner_orders: DataFrame) -> DataFrame:
+    """Per courier and pickup day: deliveries, busy minutes and kilometres driven.
+
+    Busy minutes add up the delivery durations (pickup to drop-off) of the
+    delivered dispatches picked up that day; deliveries without a pickup time
+    cannot be placed on a day and are left out. ``timed_deliveries`` counts the
+    deliveries whose duration is known. A busy courier only adds rows to its
+    own (courier, day) groups, which are combined map-side before the shuffle.
+    """
+    disp = dispatch_facts(runner_orders).filter(F.col("delivered") & F.col("pickup_time").isNotNull())
+    return disp.groupBy("runner_id", F.to_date("pickup_time").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.coalesce(F.sum("duration_min"), F.lit(0)).cast("long").alias("busy_minutes"),
+        F.count("duration_min").alias("timed_deliveries"),
+        F.coalesce(F.sum("distance_exact"), F.lit(0)).cast("decimal(18,6)").alias("distance_km"))
+
+
 def daily_delivery_kpis(customer_orders: DataFrame, runner_orders: DataFrame,
                         pizza_names: DataFrame) -> DataFrame:
     """Per order date: orders, lines, dispatched, cancelled, delivered revenue, mean duration."""
@@ -586,6 +603,13 @@ SELECT runner_id, count(*) FILTER (WHERE NOT delivered) AS cancellations, count(
 FROM disp GROUP BY runner_id
 """
 
+COURIER_UTILISATION_SQL = f"""WITH {_DISP}
+SELECT runner_id, CAST(pickup_time AS DATE) AS pickup_date, count(*) AS deliveries,
+       CAST(coalesce(sum(duration_min), 0) AS BIGINT) AS busy_minutes, count(duration_min) AS timed_deliveries,
+       CAST(coalesce(sum(distance_dec), 0) AS DECIMAL(18,6)) AS distance_km
+FROM disp WHERE delivered AND pickup_time IS NOT NULL GROUP BY 1, 2
+"""
+
 DAILY_DELIVERY_KPIS_SQL = f"""WITH {_DISP},
 po AS (SELECT c.order_id, CAST(min(c.order_time) AS DATE) AS order_date, count(*) AS units,
               sum(coalesce(n.price, 0)) AS revenue

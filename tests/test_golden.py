@@ -221,3 +221,36 @@ def test_payment_edges(spark):
     assert sorted(p[1] for p in pays[2]) == [d("2020-01-15"), d("2020-02-15")]
     assert sorted(pays[3]) == [(2, d("2020-01-10"), Decimal("19.90")), (2, d("2020-02-10"), Decimal("19.90")),
                                (3, d("2020-03-10"), Decimal("199.00"))]
+
+
+def test_plan_revenue_spreads_annual_payments(spark):
+    # made-up ledger rows: one annual payment that does not divide into twelve, one monthly payment
+    rows = [(7, 3, "pro annual", d("2020-11-05"), Decimal("199.00")),
+            (8, 1, "basic monthly", d("2020-11-20"), Decimal("9.90"))]
+    payments = spark.createDataFrame(rows, "customer_id bigint, plan_id int, plan_name string, "
+                                           "payment_date date, amount decimal(18,2)")
+    out = {(r.plan_id, r.month): (r.recognised, r.payments, r.contributing_payments)
+           for r in B.plan_revenue_by_month(payments).collect()}
+    annual = [out[(3, m)] for m in sorted(m for p, m in out if p == 3)]
+    assert len(annual) == 12 and min(m for p, m in out if p == 3) == d("2020-11-01")
+    assert max(m for p, m in out if p == 3) == d("2021-10-01")
+    # 19900 cents = 12 x 1658 + 4: the first four months carry one cent more
+    assert [a[0] for a in annual] == [Decimal("16.59")] * 4 + [Decimal("16.58")] * 8
+    assert sum(a[0] for a in annual) == Decimal("199.00")
+    assert [a[1] for a in annual] == [1] + [0] * 11 and all(a[2] == 1 for a in annual)
+    assert out[(1, d("2020-11-01"))] == (Decimal("9.90"), 1, 1)
+
+
+def test_courier_utilisation_counts_only_placed_deliveries(spark):
+    # made-up dispatch feed: two deliveries on one day, a cancellation, one without a pickup time
+    rows = [(1, 1, "2021-01-01 18:15:34", "20km", "32 minutes", ""),
+            (2, 1, "2021-01-01 19:10:54", "20", "27", None),
+            (3, 1, "2021-01-01 20:00:00", "10km", "15min", "Restaurant Cancellation"),
+            (4, 1, "null", "5km", "10", "null"),
+            (5, 2, "2021-01-02 10:00:00", "13.4km", "null", "")]
+    runner_orders = spark.createDataFrame(rows, "order_id int, runner_id int, pickup_time string, "
+                                                "distance string, duration string, cancellation string")
+    out = {(r.runner_id, r.pickup_date): (r.deliveries, r.busy_minutes, r.timed_deliveries, r.distance_km)
+           for r in D.courier_utilisation(runner_orders).collect()}
+    assert out == {(1, d("2021-01-01")): (2, 59, 2, Decimal("40.000000")),
+                   (2, d("2021-01-02")): (1, 0, 0, Decimal("13.400000"))}

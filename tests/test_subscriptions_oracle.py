@@ -28,6 +28,7 @@ CASES = [
     (jobs.monthly_cohort_retention, S.MONTHLY_COHORT_RETENTION_SQL),
     (jobs.payment_ledger, B.PAYMENT_LEDGER_SQL),
     (jobs.monthly_payment_totals, B.MONTHLY_PAYMENT_TOTALS_SQL),
+    (jobs.plan_revenue_by_month, B.PLAN_REVENUE_BY_MONTH_SQL),
 ]
 
 
