@@ -128,6 +128,10 @@ def courier_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.courier_utilisation(*tables(spark, data_dir, RO))
 
 
+def courier_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    return D.courier_hourly_load(*tables(spark, data_dir, RO))
+
+
 def daily_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.daily_delivery_kpis(*tables(spark, data_dir, CO, RO, "pizza_names"))
 

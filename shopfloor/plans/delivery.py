@@ -344,6 +344,26 @@ def courier_utilisation(runner_orders: DataFrame) -> DataFrame:
         F.coalesce(F.sum("distance_exact"), F.lit(0)).cast("decimal(18,6)").alias("distance_km"))
 
 
+def courier_hourly_load(runner_orders: DataFrame) -> DataFrame:
+    """Per courier and clock hour: busy seconds and the deliveries under way.
+
+    A delivery keeps its courier busy from the pickup time until pickup plus
+    the delivery duration (the drop-off). Each interval is cut at hour
+    boundaries, so one delivery adds a row to every hour it overlaps (a few at
+    most) with the seconds that fall inside it; deliveries without a pickup
+    time or a positive duration have no interval and are left out.
+    """
+    disp = dispatch_facts(runner_orders).filter(
+        F.col("delivered") & F.col("pickup_time").isNotNull() & (F.col("duration_min") > 0))
+    start = F.unix_seconds("pickup_time")
+    spans = disp.select("runner_id", start.alias("s"), (start + F.col("duration_min") * 60).alias("e"))
+    hours = spans.select("*", F.explode(F.sequence(F.floor(F.col("s") / 3600),
+                                                   F.floor((F.col("e") - 1) / 3600))).alias("h"))
+    busy = F.least(F.col("e"), (F.col("h") + 1) * 3600) - F.greatest(F.col("s"), F.col("h") * 3600)
+    return hours.groupBy("runner_id", F.timestamp_seconds(F.col("h") * 3600).alias("hour")).agg(
+        F.sum(busy).cast("long").alias("busy_seconds"), F.count(F.lit(1)).alias("deliveries"))
+
+
 def daily_delivery_kpis(customer_orders: DataFrame, runner_orders: DataFrame,
                         pizza_names: DataFrame) -> DataFrame:
     """Per order date: orders, lines, dispatched, cancelled, delivered revenue, mean duration."""
@@ -610,6 +630,19 @@ SELECT runner_id, CAST(pickup_time AS DATE) AS pickup_date, count(*) AS deliveri
 FROM disp WHERE delivered AND pickup_time IS NOT NULL GROUP BY 1, 2
 """
 
+COURIER_HOURLY_LOAD_SQL = f"""WITH {_DISP},
+spans AS (SELECT runner_id, CAST(epoch(pickup_time) AS BIGINT) AS s,
+                 CAST(epoch(pickup_time) AS BIGINT) + duration_min * 60 AS e
+          FROM disp WHERE delivered AND pickup_time IS NOT NULL AND duration_min > 0),
+hours AS (SELECT s, e, runner_id,
+                 unnest(range(CAST(floor(s / 3600) AS BIGINT), CAST(floor((e - 1) / 3600) AS BIGINT) + 1)) AS h
+          FROM spans)
+SELECT runner_id, TIMESTAMP '1970-01-01 00:00:00' + to_seconds(h * 3600) AS hour,
+       CAST(sum(least(e, (h + 1) * 3600) - greatest(s, h * 3600)) AS BIGINT) AS busy_seconds,
+       count(*) AS deliveries
+FROM hours GROUP BY 1, 2
+"""
+
 DAILY_DELIVERY_KPIS_SQL = f"""WITH {_DISP},
 po AS (SELECT c.order_id, CAST(min(c.order_time) AS DATE) AS order_date, count(*) AS units,
               sum(coalesce(n.price, 0)) AS revenue

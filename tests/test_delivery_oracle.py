@@ -33,6 +33,7 @@ CASES = [
     (jobs.courier_success_rate, D.COURIER_SUCCESS_RATE_SQL),
     (jobs.daily_delivery_kpis, D.DAILY_DELIVERY_KPIS_SQL),
     (jobs.courier_utilisation, D.COURIER_UTILISATION_SQL),
+    (jobs.courier_hourly_load, D.COURIER_HOURLY_LOAD_SQL),
     (jobs.revenue, D.REVENUE_SQL),
     (jobs.revenue_with_extras, D.REVENUE_WITH_EXTRAS_SQL),
     (jobs.delivery_profit, D.DELIVERY_PROFIT_SQL),

@@ -254,3 +254,16 @@ def test_courier_utilisation_counts_only_placed_deliveries(spark):
            for r in D.courier_utilisation(runner_orders).collect()}
     assert out == {(1, d("2021-01-01")): (2, 59, 2, Decimal("40.000000")),
                    (2, d("2021-01-02")): (1, 0, 0, Decimal("13.400000"))}
+
+
+def test_courier_hourly_load_cuts_at_hour_boundaries(spark):
+    # made-up dispatch feed: one delivery across an hour boundary, one inside an hour, one without a duration
+    rows = [(1, 1, "2021-01-01 18:50:00", "20km", "25 minutes", ""),
+            (2, 1, "2021-01-01 19:10:00", "5km", "10", None),
+            (3, 1, "2021-01-01 20:00:00", "5km", "null", "")]
+    runner_orders = spark.createDataFrame(rows, "order_id int, runner_id int, pickup_time string, "
+                                                "distance string, duration string, cancellation string")
+    out = {(r.runner_id, r.hour): (r.busy_seconds, r.deliveries)
+           for r in D.courier_hourly_load(runner_orders).collect()}
+    assert out == {(1, dt.datetime(2021, 1, 1, 18)): (600, 1),
+                   (1, dt.datetime(2021, 1, 1, 19)): (900 + 600, 2)}

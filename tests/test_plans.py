@@ -19,7 +19,7 @@ BATCH = [getattr(m, n) for m, names in [
                 "customer_product_mix", "largest_delivery", "modification_counts", "fully_modified_units",
                 "hourly_volume", "weekday_volume", "weekly_signups", "pickup_delay", "prep_time_by_order",
                 "distance_by_customer", "duration_range", "delivery_speed", "courier_success_rate",
-                "courier_scorecard", "daily_delivery_kpis", "courier_utilisation", "standard_recipes", "extras_frequency",
+                "courier_scorecard", "daily_delivery_kpis", "courier_utilisation", "courier_hourly_load", "standard_recipes", "extras_frequency",
                 "exclusions_frequency", "line_descriptions", "line_ingredients", "ingredient_usage", "revenue",
                 "revenue_with_extras", "delivery_profit", "prep_time_fit", "speed_trend_fit",
                 "duration_distance_fit", "duration_quantiles_approx"]),
