@@ -10,7 +10,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopfloor.session import path_join
 from shopfloor.sources.tables import table_path
@@ -74,3 +75,17 @@ def in_slices(batch: pa.RecordBatch, column: int, limit: int = 1 << 23) -> Itera
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+
+
+def text_key(text: str) -> Column:
+    """A hash that, with the doc_id, stands for a row; ids alone may be repeated or missing."""
+    return F.xxhash64(F.coalesce(F.col(text).cast("string"), F.lit("")))
+
+
+def without(docs: DataFrame, rejected: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` without the rows whose (doc_id, text_key) is in ``rejected``.
+
+    The rejected keys are stored first, so Spark knows their size: it sends few of them to all tasks and shuffles many.
+    """
+    keys = stored(rejected.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "rejected")
+    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(text) == F.col("_key")), "left_anti")

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import free_name, read_raw, stored
+from shopfloor.llm.common import free_name, read_raw, stored, text_key, without
 from shopfloor.llm.components import connected_components
 
 SHINGLE_WORDS = 4
@@ -215,7 +215,7 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
 def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
                    shingle_words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """(doc_id, fingerprint, component_id, group_key) for every row of ``docs``.
+    """(doc_id, text_key, fingerprint, component_id, group_key) for every row of ``docs``.
 
     ``component_id`` is the smallest doc_id among all texts reachable over links of at most
     ``max_bits`` differing bits, the row's own included. Null and empty texts have fingerprint
@@ -223,16 +223,36 @@ def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     belong to groups too but never name them; ``component_id`` is null where no row of the group has
     a doc_id. ``group_key`` identifies the group in every case. Further columns are ignored.
     """
-    rows = stored(with_fingerprint(docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")),
-                                   "text", shingle_words, ["doc_id"], "fp"), "fingerprints")
+    keyed = docs.select(F.col(doc_id).alias("doc_id"), text_key(text).alias("text_key"), F.col(text).alias("text"))
+    rows = stored(with_fingerprint(keyed, "text", shingle_words, ["doc_id", "text_key"], "fp"), "fingerprints")
     prints = stored(rows.groupBy("fp").agg(F.min("doc_id").alias("first_id")), "prints")
     component = connected_components(fingerprint_links(prints.select("fp"), max_bits), "fp", "near")
     named = (prints.join(component.withColumnRenamed("node", "fp"), "fp", "left")
              .select("fp", "first_id", F.coalesce("component", "fp").alias("group_key")))
     first = named.groupBy("group_key").agg(F.min("first_id").alias("component_id"))
     groups = stored(named.join(first, "group_key").select("fp", "group_key", "component_id"), "groups")
-    return (rows.join(groups, "fp")
-            .select("doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "group_key"))
+    return rows.join(groups, "fp").select(
+        "doc_id", "text_key", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id", "group_key")
+
+
+def one_per_group(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``docs`` with one row of each near-duplicate group: the one with the smallest doc_id.
+
+    A row without a doc_id stays only if no row of its group has one.
+    """
+    groups = stored(simhash_groups(docs, text=text), "grouped")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key")
+    chosen = groups.groupBy("group_key").agg(F.min(key).alias("chosen"))
+    members = groups.groupBy("group_key", "doc_id", "text_key").agg(F.count("*").alias("rows"))
+    marked = stored(members.join(stored(chosen, "chosen"), "group_key")
+                    .select("doc_id", "text_key", "rows", (key == F.col("chosen")).alias("stays")), "marked")
+    single = without(docs, marked.where("not stays or rows > 1"), text)
+    # Few rows are repeated with their id; only these are compared as whole rows.
+    repeated = marked.where("stays and rows > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
+    again = (docs.withColumn("_text_key", text_key(text)).join(stored(repeated, "repeated"), same, "left_semi")
+             .dropDuplicates(["doc_id", "_text_key"]).drop("_text_key"))
+    return single.union(again)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

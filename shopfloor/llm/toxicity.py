@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import read_raw, stored
+from shopfloor.llm.common import read_raw, stored, text_key, without
 
 # Labelled rows to learn from at most, and the terms kept.
 MAX_EXAMPLES = 20_000
@@ -230,6 +230,13 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, text
     return vectors.mapInArrow(run, schema)
 
 
+def drop_toxic(docs: DataFrame, labels: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows that score ``threshold`` or more, learnt from the labelled ones among them."""
+    keyed = docs.select("doc_id", text_key(text).alias("text_key"), F.col(text).alias("text"))
+    scores = score_toxicity(keyed, keyed, labels)
+    return without(docs, scores.where(F.col("toxicity") >= threshold), text)
+
+
 def held_out(doc_id: str = "doc_id") -> Column:
     """Rows kept apart to measure accuracy: a fixed quarter by the checksum of the id."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2
