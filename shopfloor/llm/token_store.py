@@ -43,7 +43,7 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, n_bits: int) -> WaveletMatrix:
         planes, ranks, zeros = [], [], []
         for level in range(n_bits - 1, -1, -1):
-            ones = (ids >> level & 1).astype(bool)
+            ones = (ids & ids.dtype.type(1 << level)) != 0
             packed = np.packbits(ones, bitorder="little")
             full = np.zeros(-(-len(packed) // (BLOCK_BITS // 8)) * (BLOCK_BITS // 8), np.uint8)
             full[:len(packed)] = packed
@@ -109,9 +109,10 @@ class WaveletMatrix:
         ids = np.zeros(self.length, kind)
         for digit, level in enumerate(range(len(self.zeros) - 1, -1, -1)):
             ones = np.unpackbits(self.planes[level], count=self.length, bitorder="little").view(bool)
-            before = np.empty_like(ids)
+            before = ones.astype(kind)
+            before <<= digit
+            before[ones] |= ids[self.zeros[level]:]
             before[~ones] = ids[:self.zeros[level]]
-            before[ones] = ids[self.zeros[level]:] | kind(1 << digit)
             ids = before
         return ids
 

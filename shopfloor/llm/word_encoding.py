@@ -11,12 +11,13 @@ from __future__ import annotations
 import json
 import os
 import re
+from collections.abc import Iterator
 
 import numpy as np
 from tokenizers import Tokenizer
 
 # Words, and bytes of words, whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 300_000
 REMEMBERED_BYTES = 1 << 24
 # Letters that normalising only lower-cases, perhaps before punctuation, which forms a token sequence of its own.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
@@ -54,52 +55,52 @@ class WordEncoder:
             self.is_end[i] = piece.endswith("</w>")
         self.n_bits = (len(self.is_end) - 1).bit_length()
         self.kind = np.dtype(np.uint16 if self.n_bits <= 16 else np.uint32)
-        self.single = {word: self._pack([i]) for word, i in single.items()}
-        self.plain: dict[str, bytes] = dict(self.single)
-        self.words: dict[bytes, bytes] = {}
+        self.single = {word.encode(): self._pack([i]) for word, i in single.items()}
+        self.special = [str(t).lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.words: dict[bytes, bytes] = dict(self.single)
         self.held = 0
 
     def _pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.kind).tobytes()
 
-    def _merge(self, words: list[str]) -> None:
+    def _merge(self, words: list[bytes]) -> None:
         """Ids of lower-case words and punctuation, in one call; every word ends with a marked token."""
-        encoded = self.merger.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0]
+        encoded = self.merger.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0]
         ids = np.array(encoded.ids)
         ends = ((np.flatnonzero(self.is_end[ids]) + 1) * self.kind.itemsize).tolist()
         whole = ids.astype(self.kind).tobytes()
-        self.plain.update((w, whole[a:b]) for w, a, b in zip(words, [0, *ends], ends, strict=False))
+        self.words.update((w, whole[a:b]) for w, a, b in zip(words, [0, *ends], ends, strict=False))
 
-    def learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: set[bytes]) -> None:
         """Remember the ids of new words."""
-        if len(self.words) > REMEMBERED_WORDS or self.held > REMEMBERED_BYTES:
-            self.words, self.plain, self.held = {}, dict(self.single), 0
-        split, other = [], []
+        alone, split, other = [], [], []
         for word in words:
-            text = word.decode()
-            match = PLAIN.fullmatch(text)
-            if match:
-                split.append((word, match[1].lower(), match[2]))
+            if word.isalpha() and word.islower():
+                alone.append(word)
+            elif match := PLAIN.fullmatch(text := word.decode()):
+                split.append((word, match[1].lower().encode(), match[2].encode()))
             else:
                 other.append(text)
-        new = {part for _, letters, marks in split for part in (letters, marks)}.difference(self.plain, [""])
-        if new:
-            self._merge(list(new))
-        plain = self.plain
-        self.words.update((word, plain[letters] + plain[marks] if marks else plain[letters]) for word, letters, marks in split)
+        parts = {part for _, letters, marks in split for part in (letters, marks)}.difference(self.words, alone, [b""])
+        if alone or parts:
+            self._merge([*alone, *parts])
+        known = self.words
+        known.update([(word, known[letters] + known[marks] if marks else known[letters]) for word, letters, marks in split])
         encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        self.words.update((text.encode(), self._pack(e.ids)) for text, e in zip(other, encoded))
+        known.update((text.encode(), self._pack(e.ids)) for text, e in zip(other, encoded))
         self.held += sum(map(len, words))
 
-    def encode(self, texts: list[bytes]) -> list[list[bytes]]:
+    def _split(self, text: bytes) -> list[bytes]:
+        """Words, lower-cased as far as ASCII goes unless that could turn up a special token."""
+        low = text.lower()
+        return (text if any(token in low for token in self.special) else low).split()
+
+    def encode(self, texts: list[bytes]) -> Iterator[list[bytes]]:
         """For each text the packed ids of its words, in order."""
-        split = [text.split() for text in texts]
-        seen = set().union(*split)
-        new = seen.difference(self.words)
+        if len(self.words) > len(self.single) + REMEMBERED_WORDS or self.held > REMEMBERED_BYTES:
+            self.words, self.held = dict(self.single), 0
+        split = [self._split(text) for text in texts]
+        new = set().union(*split).difference(self.words)
         if new:
-            before = self.words
-            self.learn(new)
-            if self.words is not before:  # memory was cleared
-                self.learn(seen.difference(self.words))
-        ids = self.words.__getitem__
-        return [list(map(ids, words)) for words in split]
+            self._learn(new)
+        return (list(map(self.words.__getitem__, words)) for words in split)
