@@ -23,13 +23,13 @@ def _c(col) -> Column:
 def trunc_div(num, den) -> Column:
     """Integer division truncating toward zero (``den`` > 0)."""
     n, d = _c(num).cast("long"), _c(den).cast("long")
-    return ((n - n % d) / d).cast("long")
+    return F.call_function("div", n, d)
 
 
 def floor_div(num, den) -> Column:
     """Integer division rounding down (``den`` > 0)."""
     n, d = _c(num).cast("long"), _c(den).cast("long")
-    return ((n - F.pmod(n, d)) / d).cast("long")
+    return F.call_function("div", n - F.pmod(n, d), d)
 
 
 def div_half_even(num, den) -> Column:
@@ -46,7 +46,8 @@ def div_half_even(num, den) -> Column:
 def div_half_up(num, den) -> Column:
     """``num / den`` rounded half away from zero, as a long; NULL when ``den`` is 0 or NULL."""
     n, d = _c(num).cast("long"), _c(den).cast("long")
-    mag = trunc_div(F.abs(n) * 2 + d, d * 2)
+    rest = F.abs(n) % d  # compared without doubling the numerator, which could overflow
+    mag = trunc_div(F.abs(n), d) + F.when(rest >= d - rest, 1).otherwise(0)
     return F.when(d > 0, F.when(n < 0, -mag).otherwise(mag))
 
 

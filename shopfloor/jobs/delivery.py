@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from shopfloor.jobs import table_location, tables
 from shopfloor.plans import delivery as D
 from shopfloor.plans import recipes as R
-from shopfloor.sources.sinks import replace_bucketed_table, replace_table
+from shopfloor.sources.sinks import add_version, latest_version, replace_bucketed_table, replace_table
 
 CO, RO = "customer_orders", "runner_orders"
 
@@ -44,12 +45,21 @@ def delivery_report(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def add_product(spark: SparkSession, data_dir: str, pizza_id: int = 15, pizza_name: str = "Supreme",
                 price=None, output_dir: str | None = None) -> DataFrame:
-    """Upsert a product using every component into the stored product and recipe tables."""
+    """Upsert a product using every component into the stored product and recipe tables.
+
+    The raw tables of ``data_dir`` are the first version; every call adds a version to the one before, so
+    products added earlier stay, and adding the same one again changes nothing.
+    """
     names, recipes, toppings = tables(spark, data_dir, "pizza_names", "pizza_recipes", "pizza_toppings")
+    catalogue = f"catalogue-{hashlib.sha1(data_dir.encode()).hexdigest()[:12]}"
+    places = [table_location(spark, output_dir, "delivery", catalogue, name) for name in ("pizza_names", "pizza_recipes")]
+    before = [latest_version(spark, place) for place in places]
+    number = 1
+    if all(before):  # a run that failed between the two tables left a version of only one of them
+        number = max(version for version, _ in before) + 1
+        names, recipes = (rows for _, rows in before)
     products, recipes = R.add_product(names, recipes, toppings, pizza_id, pizza_name, price)
-    products = replace_table(products, table_location(spark, output_dir, "delivery", "pizza_names"))
-    recipes = replace_table(recipes, table_location(spark, output_dir, "delivery", "pizza_recipes"))
-    return R.product_catalogue(products, recipes)
+    return R.product_catalogue(add_version(products, places[0], number), add_version(recipes, places[1], number))
 
 
 def units_ordered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +131,8 @@ def courier_success_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def courier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.courier_scorecard(*tables(spark, data_dir, "runners", RO, CO, "runner_ratings"))
+    runners, ro, co, rr = tables(spark, data_dir, "runners", RO, CO, "runner_ratings")
+    return D.courier_scorecard(runners, ro, co, D.store_ratings(rr, ro))
 
 
 def courier_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -193,8 +204,8 @@ def delivery_nightly_refresh(spark: SparkSession, data_dir: str, run_date: dt.da
                              output_dir: str | None = None) -> DataFrame:
     """Clean the raw delivery feeds and rebuild every delivery report table for ``run_date``.
 
-    With ``run_date`` only orders placed up to the end of that day (and ratings
-    submitted by then) are used; without it, everything. The cleaned lines,
+    With ``run_date`` only orders placed, picked up and rated, and couriers registered, up to
+    the end of that day are used; without it, everything. The cleaned lines,
     dispatches and validated ratings are stored first, bucketed by ``order_id``
     with one bucket count, and every report is built from those stored tables:
     cleaning runs once, each report's lineage starts at a stored table, and
@@ -210,20 +221,24 @@ def delivery_nightly_refresh(spark: SparkSession, data_dir: str, run_date: dt.da
         co = co.filter(F.col("order_time") < end)
         ro = ro.join(co.select("order_id"), "order_id", "left_semi")
         rr = rr.filter(F.col("rated_at") < end)
+        runners = runners.filter(F.col("registration_date").isNull() | (F.col("registration_date") < end))
 
     def place(name: str) -> str:
         return table_location(spark, output_dir, "delivery_refresh", f"run_date={label}", name)
 
+    dispatches = D.clean_dispatches(ro)
+    if run_date is not None:  # what was picked up later had no dispatch record yet
+        dispatches = dispatches.filter(F.col("pickup_time").isNull() | (F.col("pickup_time") < end))
     stored = {
         "order_lines": replace_bucketed_table(D.clean_order_lines(co), place("order_lines"), "order_id"),
-        "dispatches": replace_bucketed_table(D.clean_dispatches(ro), place("dispatches"), "order_id"),
+        "dispatches": replace_bucketed_table(dispatches, place("dispatches"), "order_id"),
     }
     lines, disp = stored["order_lines"], stored["dispatches"]
     stored["ratings"] = replace_bucketed_table(D.store_ratings(rr, disp), place("ratings"), "order_id")
     reports = {
         "delivery_report": D.delivery_report(lines, disp, stored["ratings"]),
         "daily_delivery_kpis": D.daily_delivery_kpis(lines, disp, names),
-        "courier_scorecard": D.courier_scorecard(runners, disp, lines, rr),
+        "courier_scorecard": D.courier_scorecard(runners, disp, lines, stored["ratings"]),
         "courier_success_rate": D.courier_success_rate(disp),
         "ingredient_usage": R.ingredient_usage(lines, disp, recipes, toppings),
         "delivered_by_product": D.delivered_by_product(lines, disp, names),

@@ -24,30 +24,30 @@ from shopfloor.sources.tables import stream_table, table_path
 from shopfloor.streaming import jobs as J
 
 
-def _table_identity(spark: SparkSession, table: str) -> str:
-    """Identity of a maintained table, kept in its hidden ``_identity`` folder.
-
-    Created with the table's first run. A table that was removed and is built
-    again gets a new identity, hence a new checkpoint, so the stream replays the
-    whole feed instead of resuming offsets that describe rows no longer stored.
-    """
-    marker = path_join(table, "_identity")
+def _first_line(spark: SparkSession, path: str) -> str | None:
     try:
-        return spark.read.text(marker).first()[0]
+        return spark.read.text(path).first()[0]
     except AnalysisException:
-        identity = uuid.uuid4().hex
-        spark.createDataFrame([(identity,)], "value string").coalesce(1).write.mode("errorifexists").text(marker)
-        return identity
+        return None
 
 
 def _locations(spark: SparkSession, job: str, feed_path: str, output_dir: str | None) -> tuple[str, str]:
-    """Table and checkpoint of a job: one checkpoint per (feed, table instance) pair."""
-    table = table_location(spark, output_dir, "streams",
-                           f"{job}-{hashlib.sha1(feed_path.encode()).hexdigest()[:12]}")
-    identity = _table_identity(spark, table)
-    tag = hashlib.sha1(f"{feed_path}|{table}|{identity}".encode()).hexdigest()[:16]
-    checkpoint = path_join(checkpoint_root(spark), "shopfloor", f"{job}-{tag}")
-    return table, checkpoint
+    """Current version of a job's table and the checkpoint that belongs to it.
+
+    A pointer beside the versions names the current one. When its checkpoint is gone, or the table was removed, the offsets
+    that match the stored rows are unknown, so a new version starts and replays the whole feed.
+    """
+    root = table_location(spark, output_dir, "streams", f"{job}-{hashlib.sha1(feed_path.encode()).hexdigest()[:12]}")
+    pointer = path_join(root, "_current")
+
+    def checkpoint(version: str) -> str:
+        return path_join(checkpoint_root(spark), "shopfloor", f"{job}-{version}")
+
+    version = _first_line(spark, pointer)
+    if version is None or _first_line(spark, path_join(checkpoint(version), "metadata")) is None:
+        version = uuid.uuid4().hex
+        spark.createDataFrame([(version,)], "value string").coalesce(1).write.mode("overwrite").text(pointer)
+    return path_join(root, version), checkpoint(version)
 
 
 def order_lines_stream_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -79,22 +79,17 @@ def loyalty_points_stream(spark: SparkSession, data_dir: str, output_dir: str |
     feed = stream_table(spark, data_dir, "purchases", source_path=source_path)
     (menu,) = tables(spark, data_dir, "menu")
     J.run_to_end(J.running_loyalty_points(feed, menu, table, ckpt))
-    return read_keyed_table(spark, table, ["customer_id"]).select("customer_id", "total_points")
+    return spark.read.parquet(table).groupBy("customer_id").agg(F.sum("total_points").alias("total_points"))
 
 
 def hourly_volume_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
-                         source_path: str | None = None, late_delay: str | None = None) -> DataFrame:
-    """Units and distinct orders per clock hour over the order-line feed, late rows included.
-
-    ``late_delay`` (e.g. ``"7 days"``) bounds the streaming state: windows older than
-    the watermark are final and rows arriving later than that are dropped. By
-    default every late row counts, however late.
-    """
+                         source_path: str | None = None) -> DataFrame:
+    """Units and distinct orders per clock hour over the order-line feed, late rows included."""
     feed_path = source_path or table_path(data_dir, "customer_orders")
     table, ckpt = _locations(spark, "hourly_volume", feed_path, output_dir)
     feed = stream_table(spark, data_dir, "customer_orders", source_path=source_path)
-    J.run_to_end(J.hourly_order_volume(feed, table, ckpt, late_delay=late_delay))
-    per_order = read_keyed_table(spark, table, ["window_start", "order_id"])
+    J.run_to_end(J.hourly_order_volume(feed, table, ckpt))
+    per_order = spark.read.parquet(table).groupBy("window_start", "order_id").agg(F.sum("lines").alias("lines"))
     return per_order.groupBy("window_start").agg(F.sum("lines").cast("long").alias("units"),
                                                  F.count(F.lit(1)).alias("orders"))
 
@@ -107,5 +102,6 @@ def current_plan_stream(spark: SparkSession, data_dir: str, output_dir: str | No
     feed = stream_table(spark, data_dir, "subscriptions", source_path=source_path)
     (plans,) = tables(spark, data_dir, "plans")
     J.run_to_end(J.current_plans(feed, plans, table, ckpt))
-    return read_keyed_table(spark, table, ["customer_id"]).select("customer_id", "plan_id", "plan_name", "since")
+    latest = spark.read.parquet(table).groupBy("customer_id").agg(F.max(F.struct("since", "plan_id", "plan_name")).alias("_l"))
+    return latest.select("customer_id", "_l.plan_id", "_l.plan_name", "_l.since")
 

@@ -102,11 +102,11 @@ def delivered_lines(customer_orders: DataFrame, runner_orders: DataFrame) -> Dat
 
 
 def order_facts(customer_orders: DataFrame) -> DataFrame:
-    """One row per order: customer, order time and number of lines (``units``)."""
-    return customer_orders.groupBy("order_id").agg(
-        F.min("customer_id").alias("customer_id"),
-        F.min("order_time").alias("order_time"),
-        F.count(F.lit(1)).alias("units"))
+    """One row per order: customer and time of its earliest line, and number of lines (``units``)."""
+    first = F.min(F.struct(F.col("order_time").isNull().alias("untimed"), "order_time",
+                           F.col("customer_id").isNull().alias("unnamed"), "customer_id"))
+    return customer_orders.groupBy("order_id").agg(first.alias("_first"), F.count(F.lit(1)).alias("units")) \
+        .select("order_id", "_first.customer_id", "_first.order_time", "units")
 
 
 def _wait_seconds():
@@ -240,9 +240,12 @@ def prep_time_by_order(customer_orders: DataFrame, runner_orders: DataFrame) ->
 
 def distance_by_customer(customer_orders: DataFrame, runner_orders: DataFrame,
                          grain: str = "line") -> DataFrame:
-    """Mean delivered distance per customer, rounded half up to 2 decimals."""
+    """Mean delivered distance per customer, rounded half up to 2 decimals.
+
+    Every line counts for its own customer; with ``grain="order"`` an order counts once for each of its customers.
+    """
     disp = dispatch_facts(runner_orders).filter(F.col("delivered") & F.col("distance_micro").isNotNull())
-    orders = disp.join(order_facts(customer_orders), "order_id")
+    orders = disp.join(customer_orders.groupBy("order_id", "customer_id").agg(F.count(F.lit(1)).alias("units")), "order_id")
     weight = F.col("units") if grain == "line" else F.lit(1)
     per_customer = orders.groupBy("customer_id").agg(
         F.sum(F.col("distance_micro") * weight).alias("num"), F.sum(weight).alias("den"))
@@ -308,8 +311,11 @@ def delivery_report(customer_orders: DataFrame, runner_orders: DataFrame,
 
 
 def courier_scorecard(runners: DataFrame, runner_orders: DataFrame, customer_orders: DataFrame,
-                      runner_ratings: DataFrame) -> DataFrame:
-    """One row per courier known from registrations or dispatches."""
+                      ratings: DataFrame) -> DataFrame:
+    """One row per courier known from registrations or dispatches.
+
+    ``ratings`` is the stored ratings table (see ``store_ratings``).
+    """
     disp = dispatch_facts(runner_orders).join(
         order_facts(customer_orders).select("order_id", "order_time"), "order_id", "left")
     per_runner = disp.groupBy("runner_id").agg(
@@ -317,8 +323,7 @@ def courier_scorecard(runners: DataFrame, runner_orders: DataFrame, customer_ord
         F.count_if("delivered").alias("delivered"),
         F.avg(F.when(F.col("delivered"), _speed())).alias("avg_speed_kmh"),
         F.avg(F.when(F.col("delivered"), _wait_seconds() / 60.0)).alias("avg_wait_min"))
-    rating = store_ratings(runner_ratings, runner_orders).groupBy("runner_id") \
-        .agg(F.avg("rating").alias("avg_rating"))
+    rating = ratings.groupBy("runner_id").agg(F.avg("rating").alias("avg_rating"))
     card = runners.select("runner_id", "registration_date").join(per_runner, "runner_id", "full") \
         .join(rating, "runner_id", "left")
     return card.select("runner_id", "registration_date",
@@ -366,10 +371,13 @@ def courier_hourly_load(runner_orders: DataFrame) -> DataFrame:
 
 def daily_delivery_kpis(customer_orders: DataFrame, runner_orders: DataFrame,
                         pizza_names: DataFrame) -> DataFrame:
-    """Per order date: orders, lines, dispatched, cancelled, delivered revenue, mean duration."""
+    """Per line date: orders, lines, dispatched, cancelled, delivered revenue, mean duration.
+
+    An order with lines on several dates counts on each of them, with that date's lines.
+    """
     prices = checked_broadcast(pizza_names.select("pizza_id", "price"))
-    per_order = customer_orders.join(prices, "pizza_id", "left").groupBy("order_id").agg(
-        F.to_date(F.min("order_time")).alias("order_date"),
+    per_order = customer_orders.join(prices, "pizza_id", "left").groupBy(
+        "order_id", F.to_date("order_time").alias("order_date")).agg(
         F.count(F.lit(1)).alias("units"),
         F.sum(F.coalesce("price", F.lit(0))).alias("revenue"))
     disp = dispatch_facts(runner_orders).select("order_id", "delivered", "duration_min")
@@ -437,8 +445,10 @@ def prep_time_fit(customer_orders: DataFrame, runner_orders: DataFrame) -> DataF
     """Least-squares line of preparation minutes on order size, with the correlation."""
     orders = prep_time_by_order(customer_orders, runner_orders) \
         .select(F.col("units").cast("double").alias("x"), F.col("minutes").cast("double").alias("y"))
+    # NULL, not an error, when all orders have the same size or time.
+    correlation = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
     return orders.agg(F.count(F.lit(1)).alias("n"), F.regr_slope("y", "x").alias("slope"),
-                      F.regr_intercept("y", "x").alias("intercept"), F.corr("x", "y").alias("correlation"))
+                      F.regr_intercept("y", "x").alias("intercept"), correlation.alias("correlation"))
 
 
 def speed_trend_fit(runner_orders: DataFrame, customer_orders: DataFrame) -> DataFrame:
@@ -497,8 +507,12 @@ _DISP = """disp AS (
 _DELIVERED_LINES = f"""{_LINES}, {_DISP},
 dl AS (SELECT * FROM lines WHERE order_id IN (SELECT order_id FROM disp WHERE delivered))"""
 
-_ORDERS = """o AS (SELECT order_id, min(customer_id) AS customer_id, min(order_time) AS order_time,
-                  count(*) AS units FROM customer_orders GROUP BY order_id)"""
+_ORDERS = """o AS (
+  SELECT order_id, customer_id, order_time, units FROM (
+    SELECT order_id, customer_id, order_time, count(*) OVER (PARTITION BY order_id) AS units,
+           row_number() OVER (PARTITION BY order_id ORDER BY order_time NULLS LAST, customer_id NULLS LAST) AS rn
+    FROM customer_orders)
+  WHERE rn = 1)"""
 
 _KEPT_RATINGS = """kept AS (
   SELECT order_id, runner_id, customer_id, rating FROM (
@@ -593,10 +607,10 @@ PREP_TIME_BY_ORDER_SQL = f"""WITH {_WAITS}
 SELECT order_id, units, minutes, CAST(round_even(minutes / units, 0) AS BIGINT) AS minutes_per_unit FROM waits
 """
 
-DISTANCE_BY_CUSTOMER_SQL = f"""WITH {_DISP}, {_ORDERS},
-m AS (SELECT o.customer_id, sum(CAST(d.distance_dec * 1000000 AS BIGINT) * o.units) AS num, sum(o.units) AS den
-      FROM disp d JOIN o ON d.order_id = o.order_id
-      WHERE d.delivered AND d.distance_dec IS NOT NULL GROUP BY o.customer_id)
+DISTANCE_BY_CUSTOMER_SQL = f"""WITH {_DISP},
+m AS (SELECT c.customer_id, sum(CAST(d.distance_dec * 1000000 AS BIGINT)) AS num, count(*) AS den
+      FROM disp d JOIN customer_orders c ON d.order_id = c.order_id
+      WHERE d.delivered AND d.distance_dec IS NOT NULL GROUP BY c.customer_id)
 SELECT customer_id,
        CAST(CAST((2 * num + den * 10000) // (2 * den * 10000) AS DECIMAL(20,0)) / 100 AS DECIMAL(18,2))
          AS avg_distance_km
@@ -644,9 +658,9 @@ FROM hours GROUP BY 1, 2
 """
 
 DAILY_DELIVERY_KPIS_SQL = f"""WITH {_DISP},
-po AS (SELECT c.order_id, CAST(min(c.order_time) AS DATE) AS order_date, count(*) AS units,
+po AS (SELECT c.order_id, CAST(c.order_time AS DATE) AS order_date, count(*) AS units,
               sum(coalesce(n.price, 0)) AS revenue
-       FROM customer_orders c LEFT JOIN pizza_names n ON c.pizza_id = n.pizza_id GROUP BY c.order_id)
+       FROM customer_orders c LEFT JOIN pizza_names n ON c.pizza_id = n.pizza_id GROUP BY ALL)
 SELECT po.order_date, count(*) AS orders, CAST(sum(po.units) AS BIGINT) AS units,
        count(d.order_id) AS dispatched,
        count(*) FILTER (WHERE d.order_id IS NOT NULL AND NOT d.delivered) AS cancelled,

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 import hashlib
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.session import path_join
 
 BATCH_COL = "_batch"
+VERSION_COL = "version"
 
 
 def replace_table(df: DataFrame, path: str) -> DataFrame:
@@ -26,6 +28,24 @@ def replace_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def latest_version(spark: SparkSession, path: str) -> tuple[int, DataFrame] | None:
+    """Number and rows of the newest version of the table at ``path``, or None if there is no table yet."""
+    try:
+        versions = spark.read.parquet(path)
+    except AnalysisException:
+        return None
+    newest = versions.agg(F.max(VERSION_COL)).first()[0]
+    return newest, versions.where(F.col(VERSION_COL) == newest).drop(VERSION_COL)
+
+
+def add_version(df: DataFrame, path: str, number: int) -> DataFrame:
+    """Write ``df`` as version ``number`` of the table at ``path`` and return the stored rows.
+
+    Unlike an overwrite this may read the version before, and a failed write leaves that one in place.
+    """
+    return replace_table(df, path_join(path, f"{VERSION_COL}={number}"))
+
+
 def replace_bucketed_table(df: DataFrame, path: str, key: str, buckets: int | None = None) -> DataFrame:
     """Overwrite the table at ``path`` bucketed (and sorted) by ``key``; return it as a bucketed table.
 
@@ -39,7 +59,8 @@ def replace_bucketed_table(df: DataFrame, path: str, key: str, buckets: int | No
     if buckets is None:
         buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = "shopfloor_" + hashlib.sha1(path.encode()).hexdigest()[:16]
-    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
+    # Rows of one bucket meet in one task first, so that each bucket is one file.
+    df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
     return spark.table(name)
 
 

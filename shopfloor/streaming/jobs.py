@@ -51,33 +51,35 @@ def running_loyalty_points(feed: DataFrame, menu: DataFrame, table: str, checkpo
                            available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Keep points per customer up to date from the purchase feed.
 
-    The stream joins the static menu (broadcast after a size check), and a
-    stateful aggregation keeps each customer's running total in the state
-    store; each micro-batch upserts the totals that changed.
+    The stream joins the static menu (broadcast after a size check). Each micro-batch stores the
+    points of its own rows, and readers add them up per customer, so no state grows with the customers.
     """
     lookup = menu_lookup(menu).filter(F.col("points_per_unit").isNotNull()) \
         .select("product_id", "points_per_unit")
-    totals = feed.join(lookup, "product_id").groupBy("customer_id") \
-        .agg(F.sum("points_per_unit").cast("long").alias("total_points"))
-    writer = totals.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: upsert_batch(batch, batch_id, table, ["customer_id"]))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        points = batch.join(lookup, "product_id").groupBy("customer_id").agg(
+            F.sum("points_per_unit").cast("long").alias("total_points"))
+        upsert_batch(points, batch_id, table, ["customer_id"])
+
+    writer = feed.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now, interval)
 
 
-def hourly_order_volume(feed: DataFrame, table: str, checkpoint: str, late_delay: str | None = None,
-                        available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+def hourly_order_volume(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True,
+                        interval: str = "1 minute") -> StreamingQuery:
     """Keep line counts per (hour window, order) so late rows update their own window.
 
-    Without ``late_delay`` every late row still counts (state is kept for all
-    windows); with it, windows older than the watermark are finalised and dropped
-    from state. Readers derive units and distinct orders per window.
+    Each micro-batch stores the counts of its own rows, so there is no state to keep or to
+    expire and every late row counts. Readers add the counts up per window and order.
     """
-    stream = feed.withWatermark("order_time", late_delay) if late_delay else feed
-    per_order = stream.groupBy(F.window("order_time", "1 hour").alias("w"), "order_id") \
-        .agg(F.count(F.lit(1)).alias("lines")) \
-        .select(F.col("w.start").alias("window_start"), "order_id", "lines")
-    writer = per_order.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: upsert_batch(batch, batch_id, table, ["window_start", "order_id"]))
+    hour = F.date_trunc("hour", "order_time").alias("window_start")
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.filter(F.col("order_time").isNotNull()).groupBy(hour, "order_id").agg(F.count(F.lit(1)).alias("lines"))
+        upsert_batch(counts, batch_id, table, ["window_start", "order_id"])
+
+    writer = feed.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now, interval)
 
 
@@ -85,18 +87,18 @@ def current_plans(feed: DataFrame, plans: DataFrame, table: str, checkpoint: str
                   available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Keep each customer's current plan: their latest row by (start_date, plan_id) seen so far.
 
-    The state holds one maximum per customer, so arrival order and copies do not
-    matter; each micro-batch upserts the customers whose current plan changed.
+    Each micro-batch stores the latest row per customer among its own rows, and readers take the latest
+    of these, so arrival order and copies do not matter and no state is kept.
     """
-    latest = feed.groupBy("customer_id").agg(F.max(F.struct("start_date", "plan_id")).alias("_l")) \
-        .select("customer_id", F.col("_l.plan_id").alias("plan_id"), F.col("_l.start_date").alias("since"))
     names = checked_broadcast(plans.select("plan_id", "plan_name"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        named = batch.join(names, "plan_id", "left").select("customer_id", "plan_id", "plan_name", "since")
+        latest = batch.groupBy("customer_id").agg(F.max(F.struct("start_date", "plan_id")).alias("_l")) \
+            .select("customer_id", F.col("_l.plan_id").alias("plan_id"), F.col("_l.start_date").alias("since"))
+        named = latest.join(names, "plan_id", "left").select("customer_id", "plan_id", "plan_name", "since")
         upsert_batch(named, batch_id, table, ["customer_id"])
 
-    writer = latest.writeStream.outputMode("update").foreachBatch(write)
+    writer = feed.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now, interval)
 
 

@@ -22,10 +22,9 @@ def data_root() -> str:
 def spark():
     scratch = tempfile.mkdtemp(prefix="shopfloor-tests-")
     conf = {"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+            "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
             "spark.driver.memory": "8g"}
     session = build_session("shopfloor-tests", master="local[*]", shuffle_partitions=8, conf=conf)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

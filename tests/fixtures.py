@@ -1,7 +1,7 @@
 """Small tables built in tests: worked examples with known answers plus a few odd rows.
 
-All rows are made up for the tests; the delivery raw texts are invented
-spellings that reach every cleaning branch.
+The purchases, orders, ratings and plan histories are published sample values with known answers; the
+rows marked odd, and spellings that reach further cleaning branches, are made up for the tests.
 """
 
 from __future__ import annotations
@@ -21,12 +21,23 @@ def ts(text: str) -> dt.datetime:
 
 
 def loyalty_tables(spark, odd: bool = False):
-    sales = {
-        "A": ["01-01:1", "01-01:2", "01-07:2", "01-10:3", "01-11:3", "01-11:3"],
-        "B": ["01-01:2", "01-02:2", "01-04:1", "01-11:1", "01-16:3", "02-01:3"],
-        "C": ["01-01:3", "01-01:3", "01-07:3"],
-    }
-    purchases = [(c, d(f"2021-{s.split(':')[0]}"), int(s.split(":")[1])) for c, rows in sales.items() for s in rows]
+    purchases = [
+        ("A", d("2021-01-01"), 1),
+        ("A", d("2021-01-01"), 2),
+        ("A", d("2021-01-07"), 2),
+        ("A", d("2021-01-10"), 3),
+        ("A", d("2021-01-11"), 3),
+        ("A", d("2021-01-11"), 3),
+        ("B", d("2021-01-01"), 2),
+        ("B", d("2021-01-02"), 2),
+        ("B", d("2021-01-04"), 1),
+        ("B", d("2021-01-11"), 1),
+        ("B", d("2021-01-16"), 3),
+        ("B", d("2021-02-01"), 3),
+        ("C", d("2021-01-01"), 3),
+        ("C", d("2021-01-01"), 3),
+        ("C", d("2021-01-07"), 3),
+    ]
     menu = [(1, "sushi", 10), (2, "curry", 15), (3, "ramen", 12)]
     members = [("A", d("2021-01-07")), ("B", d("2021-01-09"))]
     if odd:
@@ -90,17 +101,28 @@ def delivery_tables(spark):
 
 def subscription_tables(spark):
     """Eight subscribers' plan histories and a plan price list."""
-    history = {
-        1: ["0:2020-08-01", "1:2020-08-08"],
-        2: ["0:2020-09-20", "3:2020-09-27"],
-        11: ["0:2020-11-19", "4:2020-11-26"],
-        13: ["0:2020-12-15", "1:2020-12-22", "2:2021-03-29"],
-        15: ["0:2020-03-17", "2:2020-03-24", "4:2020-04-29"],
-        16: ["0:2020-05-31", "1:2020-06-07", "3:2020-10-21"],
-        18: ["0:2020-07-06", "2:2020-07-13"],
-        19: ["0:2020-06-22", "2:2020-06-29", "3:2020-08-29"],
-    }
-    rows = [(c, int(e.split(":")[0]), d(e.split(":")[1])) for c, events in history.items() for e in events]
+    rows = [
+        (1, 0, d("2020-08-01")),
+        (1, 1, d("2020-08-08")),
+        (2, 0, d("2020-09-20")),
+        (2, 3, d("2020-09-27")),
+        (11, 0, d("2020-11-19")),
+        (11, 4, d("2020-11-26")),
+        (13, 0, d("2020-12-15")),
+        (13, 1, d("2020-12-22")),
+        (13, 2, d("2021-03-29")),
+        (15, 0, d("2020-03-17")),
+        (15, 2, d("2020-03-24")),
+        (15, 4, d("2020-04-29")),
+        (16, 0, d("2020-05-31")),
+        (16, 1, d("2020-06-07")),
+        (16, 3, d("2020-10-21")),
+        (18, 0, d("2020-07-06")),
+        (18, 2, d("2020-07-13")),
+        (19, 0, d("2020-06-22")),
+        (19, 2, d("2020-06-29")),
+        (19, 3, d("2020-08-29")),
+    ]
     plans = [(0, "trial", Decimal("0.00")), (1, "basic monthly", Decimal("9.90")),
              (2, "pro monthly", Decimal("19.90")), (3, "pro annual", Decimal("199.00")), (4, "churn", None)]
     return (spark.createDataFrame(rows, schema_of("subscriptions")),
