@@ -75,6 +75,7 @@ def in_slices(batch: pa.RecordBatch, column: int, limit: int = 1 << 23) -> Itera
         stop = max(start + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield batch.slice(start, stop - start)
         start = stop
+    pa.default_memory_pool().release_unused()  # workers live on, and so would their largest batch
 
 
 def text_key(text: str) -> Column:

@@ -148,8 +148,8 @@ def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "document
         return marked.where(~F.col("contamination.contaminated")).drop("contamination")
 
     @F.udf("string", useArrow=True)
-    def cut(value: str, hits: list) -> str:
-        return without_words(value, [(r["start"], r["end"]) for r in hits])
+    def cut(value: str | None, hits: list | None) -> str | None:
+        return value if not value or not hits else without_words(value, [(r["start"], r["end"]) for r in hits])
 
     clean = F.when(F.col("contamination.contaminated"), cut(F.col(text), F.col("contamination.hits"))).otherwise(F.col(text))
     return marked.withColumn(text, clean).drop("contamination")

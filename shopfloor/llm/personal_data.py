@@ -203,6 +203,12 @@ def _pair_weights(counts: Counter) -> np.ndarray:
     return np.log(table * table.sum() / (table.sum(1, keepdims=True) * table.sum(0, keepdims=True)))
 
 
+def _agreement(counts: Counter) -> np.ndarray:
+    """Weight of equal labels for similar mentions: how much more often they have them than not."""
+    same = sum(n for (a, b), n in counts.items() if a == b)
+    return np.eye(OTHER + 1) * np.log((same + 1) / (sum(counts.values()) - same + 1))
+
+
 def train(docs: DataFrame, text: str = "text", limit: int = TRAINING_DOCUMENTS) -> Model:
     """Learn from what the patterns find in about ``limit`` documents with digits or an @."""
     some = docs.select("doc_id", F.col(text).cast("string").alias("text")).where(F.col("text").rlike("[0-9@]"))
@@ -226,7 +232,7 @@ def train(docs: DataFrame, text: str = "text", limit: int = TRAINING_DOCUMENTS)
     rows = [(r["has"], r["a"], r["n"]) for r in counts if r["what"] == "label"]
     pairs = {name: Counter({(r["a"], r["b"]): r["n"] for r in counts if r["what"] == name}) for name in ("chain", "skip")}
     weights = _fit_labels(rows) if rows else np.eye(N_FEATURES + 1, OTHER + 1, OTHER - N_FEATURES) * 9
-    return Model(weights, _pair_weights(pairs["chain"]), _pair_weights(pairs["skip"]))
+    return Model(weights, _pair_weights(pairs["chain"]), _agreement(pairs["skip"]))
 
 
 def find_personal_data(docs: DataFrame, model: Model, text: str = "text") -> DataFrame:

@@ -23,7 +23,7 @@ from shopfloor.llm.common import free_name, in_slices, read_raw, tokenizer_file
 
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 REMEMBERED_CHARS = 1 << 23
 PAIR_BITS = 20
 NEVER = 1 << 40
@@ -276,7 +276,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str =
         table.encode_run = lambda n: processor.encode(" " * (n - 1))
         encoder = Encoder(table)
         for whole in batches:
-            for batch in in_slices(whole, at):
+            for batch in in_slices(whole, at, 1 << 22):
                 texts = [t or "" for t in batch.column(at).to_pylist()]
                 encoded = encoder.encode(texts)
                 good = [encoder.decode(e.tolist()) == t.replace(SPACE, " ") for e, t in zip(encoded, texts)]

@@ -28,7 +28,7 @@ MIN_EXAMPLES = 5
 NEIGHBOURS = 32
 THRESHOLD = 0.3
 BLOCK = 1024
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 300_000
 
 # A-Z become lower case; other ASCII characters that are no letters become spaces.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
@@ -128,8 +128,10 @@ class ExampleIndex:
         if not counts or not self.n_blocks:
             return self.without_words, []
         rows, cosines = self.nearest(counts, NEIGHBOURS)
-        votes = 1 / (1.05 - np.minimum(cosines, 1))
-        share = ((votes * self.toxic[rows]).sum() + self.prior) / ((votes * self.count[rows]).sum() + 1)
+        count = self.count[rows]
+        used = np.clip(NEIGHBOURS - (np.cumsum(count) - count), 0, count)  # equal examples fill several places
+        votes = used / (1.05 - np.minimum(cosines, 1))
+        share = ((votes * self.toxic[rows] / count).sum() + self.prior) / (votes.sum() + 1)
         return float(share), [self.ids[r] for r in rows[:5]]
 
 
