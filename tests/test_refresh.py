@@ -30,7 +30,7 @@ def test_refresh_matches_direct_reports_and_is_idempotent(spark, data_root):
         "ratings": D.store_ratings(rr, ro),
         "delivery_report": D.delivery_report(co, ro, D.store_ratings(rr, ro)),
         "daily_delivery_kpis": D.daily_delivery_kpis(co, ro, names),
-        "courier_scorecard": D.courier_scorecard(runners, ro, co, rr),
+        "courier_scorecard": D.courier_scorecard(runners, ro, co, D.store_ratings(rr, ro)),
         "courier_success_rate": D.courier_success_rate(ro),
         "ingredient_usage": R.ingredient_usage(co, ro, recipes, toppings),
         "delivered_by_product": D.delivered_by_product(co, ro, names),
