@@ -258,6 +258,19 @@ class Encoder:
         return b"".join(map(self.table.output.__getitem__, ids))[1:].decode(errors="replace")
 
 
+_kept: dict[bytes, Encoder] = {}
+
+
+def kept_encoder(model: bytes, table: PieceTable) -> Encoder:
+    """This process's encoder for a model; the tasks that Spark runs in one process share the words it has learnt."""
+    if model not in _kept:
+        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
+        table.encode_run = lambda n: processor.encode(" " * (n - 1))
+        _kept.clear()
+        _kept[model] = Encoder(table)
+    return _kept[model]
+
+
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "piece_ids") -> DataFrame:
     """Add the piece ids of each text, and whether they decode to the text again.
 
@@ -272,9 +285,7 @@ def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str =
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        table.encode_run = lambda n: processor.encode(" " * (n - 1))
-        encoder = Encoder(table)
+        encoder = kept_encoder(model, table)
         for whole in batches:
             for batch in in_slices(whole, at, 1 << 22):
                 texts = [t or "" for t in batch.column(at).to_pylist()]

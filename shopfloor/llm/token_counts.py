@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.llm.common import in_slices, read_raw, tokenizer_file
-from shopfloor.llm.word_encoding import WordEncoder, single_token_words
+from shopfloor.llm.word_encoding import kept_encoder, single_token_words
 
 TOKEN_LIMIT = 2048
 
@@ -25,7 +25,7 @@ def count_tokens(docs: DataFrame, tokenizer_json: bytes, text: str = "text", lim
     schema = rows.select("doc_id", F.lit(0).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_tokens")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json, single)
+        encoder = kept_encoder(tokenizer_json, single)
         for whole in batches:
             for batch in in_slices(whole, 1):
                 texts = batch.column(1).to_pylist()

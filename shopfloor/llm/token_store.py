@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfloor.llm.common import in_slices, read_raw, stored, tokenizer_file
-from shopfloor.llm.word_encoding import WordEncoder, single_token_words
+from shopfloor.llm.word_encoding import kept_encoder, single_token_words
 
 END_ID = 1
 # Token ids in one shard at most, unless one document alone has more.
@@ -145,7 +145,7 @@ def write_token_store(docs: DataFrame, tokenizer_json: bytes, text: str = "text"
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "bytes")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer_json, single)
+        encoder = kept_encoder(tokenizer_json, single)
         end = np.array([END_ID], encoder.kind).tobytes()
         doc_ids, encoded, held, part = [], [], 0, 0
         for batch in (part for whole in batches for part in in_slices(whole, 1)):

@@ -104,3 +104,18 @@ class WordEncoder:
         if new:
             self._learn(new)
         return (list(map(self.words.__getitem__, words)) for words in split)
+
+
+_kept: dict[bytes, WordEncoder] = {}
+
+
+def kept_encoder(tokenizer_json: bytes, single: dict[str, int]) -> WordEncoder:
+    """This process's encoder for a tokenizer.
+
+    Spark runs many tasks in one Python process. Loading a tokenizer takes longer than encoding a small
+    partition, so the tasks share the encoder and the words it has learnt.
+    """
+    if tokenizer_json not in _kept:
+        _kept.clear()
+        _kept[tokenizer_json] = WordEncoder(tokenizer_json, single)
+    return _kept[tokenizer_json]
