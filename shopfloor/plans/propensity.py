@@ -11,64 +11,66 @@ from __future__ import annotations
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSlicer
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators.lookup import checked_broadcast
 from shopfloor.plans.subscriptions import CHURN
 
 FEATURES = ["tenure_days", "days_on_plan", "changes", "past_churns"]
+# Weight of older snapshots in the calibration: they only count if nobody was active at the latest one.
+OLDER_WEIGHT = 1e-6
 
 
-def churn_features(subscriptions: DataFrame, as_of: Column, churn: int = CHURN) -> DataFrame:
-    """Customers active on ``as_of`` with history features (one aggregate per customer)."""
-    seen = subscriptions.filter(F.col("start_date") <= as_of).select("customer_id", "plan_id", "start_date") \
-        .distinct()
-    per_customer = seen.groupBy("customer_id").agg(
-        F.min("start_date").alias("first"),
-        F.max(F.struct("start_date", "plan_id")).alias("_cur"),
-        F.count(F.lit(1)).alias("changes"),
-        F.count_if(F.col("plan_id") == churn).alias("past_churns"))
+def churn_snapshots(subscriptions: DataFrame, horizon_days: int, back: list[int], churn: int = CHURN) -> DataFrame:
+    """Customers active at each snapshot, with history features and whether they churn within the horizon after it.
+
+    Snapshot ``i`` of ``back`` lies ``i`` horizons before the last date of the log. One aggregation serves all of them.
+    """
+    last = subscriptions.agg(F.max("start_date")).scalar()
+    rows = subscriptions.select("customer_id", "plan_id", "start_date").distinct() \
+        .withColumn("snapshot", F.explode(F.array(*map(F.lit, back)))) \
+        .withColumn("as_of", F.date_sub(last, F.col("snapshot") * horizon_days))
+    seen, churned = F.col("start_date") <= F.col("as_of"), F.col("plan_id") == churn
+    soon = ~seen & (F.col("start_date") <= F.date_add("as_of", horizon_days))
+    per_customer = rows.groupBy("customer_id", "snapshot", "as_of").agg(
+        F.min(F.when(seen, F.col("start_date"))).alias("first"),
+        F.max(F.when(seen, F.struct("start_date", "plan_id"))).alias("_cur"),
+        F.count_if(seen).alias("changes"),
+        F.count_if(seen & churned).alias("past_churns"),
+        F.count_if(soon & churned).alias("next_churns"))
     return per_customer.filter(F.col("_cur.plan_id") != churn).select(
-        "customer_id", F.col("_cur.plan_id").alias("plan_id"),
-        F.datediff(as_of, "first").cast("double").alias("tenure_days"),
-        F.datediff(as_of, "_cur.start_date").cast("double").alias("days_on_plan"),
+        "customer_id", "snapshot", F.col("_cur.plan_id").alias("plan_id"),
+        F.datediff("as_of", "first").cast("double").alias("tenure_days"),
+        F.datediff("as_of", "_cur.start_date").cast("double").alias("days_on_plan"),
         F.col("changes").cast("double").alias("changes"),
-        F.col("past_churns").cast("double").alias("past_churns"))
-
-
-def churn_labels(subscriptions: DataFrame, as_of: Column, horizon_days: int, churn: int = CHURN) -> DataFrame:
-    """Customers with a churn row in (as_of, as_of + horizon]."""
-    window = (F.col("start_date") > as_of) & (F.col("start_date") <= F.date_add(as_of, horizon_days))
-    return subscriptions.filter(window & (F.col("plan_id") == churn)).select("customer_id").distinct() \
-        .withColumn("label", F.lit(1.0))
+        F.col("past_churns").cast("double").alias("past_churns"),
+        (F.col("next_churns") > 0).cast("double").alias("label"))
 
 
 def training_set(subscriptions: DataFrame, horizon_days: int = 90, snapshots: int = 3,
                  churn: int = CHURN) -> DataFrame:
-    """Labelled feature rows from snapshots 1..``snapshots`` horizons before the last log date."""
-    last = subscriptions.agg(F.max("start_date")).scalar()
-    parts = []
-    for i in range(1, snapshots + 1):
-        as_of = F.date_sub(last, i * horizon_days)
-        feats = churn_features(subscriptions, as_of, churn)
-        labelled = feats.join(churn_labels(subscriptions, as_of, horizon_days, churn), "customer_id", "left") \
-            .withColumn("label", F.coalesce("label", F.lit(0.0))).withColumn("snapshot", F.lit(i))
-        parts.append(labelled)
-    out = parts[0]
-    for more in parts[1:]:
-        out = out.unionByName(more)
-    return out
+    """Labelled feature rows from snapshots 1..``snapshots``; ``recency`` lets the latest set the level of the scores."""
+    return churn_snapshots(subscriptions, horizon_days, list(range(1, snapshots + 1)), churn) \
+        .withColumn("recency", F.when(F.col("snapshot") == 1, 1.0).otherwise(OLDER_WEIGHT))
 
 
 def churn_model(reg_param: float = 0.01) -> Pipeline:
-    """Plan one-hot plus history features into a regularised logistic regression."""
+    """Plan one-hot plus history features into a regularised logistic regression, calibrated on the latest snapshot.
+
+    All snapshots teach which customers are likelier to churn. How many do so changes over time, so a second
+    regression on the first one's margin fits the probabilities to the latest known outcomes.
+    """
     return Pipeline(stages=[
         OneHotEncoder(inputCols=["plan_id"], outputCols=["plan_vec"], handleInvalid="keep", dropLast=False),
         VectorAssembler(inputCols=["plan_vec", *FEATURES], outputCol="features"),
-        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, standardization=True),
+        LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, standardization=True,
+                           rawPredictionCol="margins", probabilityCol="pooled_probability",
+                           predictionCol="pooled_prediction"),
+        VectorSlicer(inputCol="margins", outputCol="margin", indices=[1]),
+        LogisticRegression(featuresCol="margin", labelCol="label", weightCol="recency"),
     ])
 
 
@@ -76,8 +78,7 @@ def churn_propensity(subscriptions: DataFrame, plans: DataFrame, horizon_days: i
                      snapshots: int = 3, churn: int = CHURN) -> DataFrame:
     """Every customer active at the end of the log with their churn probability over the horizon."""
     model = churn_model().fit(training_set(subscriptions, horizon_days, snapshots, churn))
-    last = subscriptions.agg(F.max("start_date")).scalar()
-    scored = model.transform(churn_features(subscriptions, last, churn))
+    scored = model.transform(churn_snapshots(subscriptions, horizon_days, [0], churn))
     names = checked_broadcast(plans.select("plan_id", "plan_name"))
     return scored.join(names, "plan_id", "left").select(
         "customer_id", "plan_id", "plan_name",

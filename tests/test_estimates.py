@@ -131,15 +131,25 @@ def test_steady_state_is_a_fixed_point(spark, data_dir):
 
 def test_churn_model_beats_chance_on_held_out_customers(spark, data_dir):
     from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    from pyspark.ml.functions import vector_to_array
+    from pyspark.sql import functions as F
 
     from shopfloor.plans import propensity as P
 
     subs = spark.read.parquet(f"{data_dir}/subscriptions.parquet")
-    data = P.training_set(subs)
-    train, held_out = data.randomSplit([0.7, 0.3], seed=11)
-    model = P.churn_model().fit(train)
-    auc = BinaryClassificationEvaluator(labelCol="label").evaluate(model.transform(held_out))
-    assert auc > 0.65
+    data = P.training_set(subs).cache()
+    evaluator = BinaryClassificationEvaluator(labelCol="label")
+    # Customers appear in several snapshots, so whole customers are held out.
+    own = F.pmod(F.xxhash64("customer_id"), F.lit(10)) < 7
+    model, held_out = P.churn_model().fit(data.filter(own)), data.filter(~own)
+    assert evaluator.evaluate(model.transform(held_out)) > 0.65
+    latest = model.transform(held_out.filter("snapshot = 1")).select(vector_to_array("probability")[1].alias("p"), "label")
+    n, mean, share = latest.agg(F.count("*"), F.avg("p"), F.avg("label")).first()
+    assert abs(mean - share) < 3 * (mean * (1 - mean) / n) ** 0.5     # within sampling error
+    # Later outcomes are held out as well: learn from the older snapshots, score the latest one.
+    older = P.churn_model().fit(data.filter("snapshot > 1"))
+    assert evaluator.evaluate(older.transform(data.filter("snapshot = 1"))) > 0.65
+    data.unpersist()
     scores = subscription_jobs.churn_propensity(spark, data_dir).collect()
     assert scores and all(0.0 <= r.churn_probability <= 1.0 for r in scores)
     assert all(r.plan_id != 4 for r in scores)
