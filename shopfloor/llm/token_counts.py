@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,18 +23,16 @@ def count_tokens(docs: DataFrame, tokenizer_json: bytes, text: str = "text", lim
     length; a null text counts as empty. Repeated rows are counted each, and further columns of ``docs`` are ignored.
     """
     single = single_token_words(tokenizer_json)
-    rows = docs.select("doc_id", F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("bytes"))
+    rows = docs.select("doc_id", F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     schema = rows.select("doc_id", F.lit(0).cast("long").alias("n_bytes"), F.lit(0).cast("long").alias("n_tokens")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_encoder(tokenizer_json, single)
         for whole in batches:
             for batch in in_slices(whole, 1):
-                texts = batch.column(1).to_pylist()
-                totals = [sum(map(len, words)) // encoder.kind.itemsize for words in encoder.encode(texts)]
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0), pa.array(list(map(len, texts)), pa.int64()), pa.array(totals, pa.int64())],
-                    names=["doc_id", "n_bytes", "n_tokens"])
+                n_bytes = pc.binary_length(batch.column(1)).cast(pa.int64())
+                n_tokens = pa.array(np.diff(encoder.encode(batch.column(1))[1], prepend=0))
+                yield pa.RecordBatch.from_arrays([batch.column(0), n_bytes, n_tokens], names=["doc_id", "n_bytes", "n_tokens"])
 
     return rows.mapInArrow(run, schema).withColumn("over_limit", F.col("n_tokens") > limit)
 

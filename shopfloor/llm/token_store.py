@@ -50,9 +50,9 @@ class WaveletMatrix:
             sums = np.bitwise_count(full.view(np.uint64)).reshape(-1, BLOCK_BITS // 64).sum(1, dtype=np.uint32)
             planes.append(packed.tobytes())
             ranks.append(np.r_[np.uint32(0), np.cumsum(sums, dtype=np.uint32)].tobytes())
-            low = ids[~ones]
+            low = ids.compress(~ones)
             zeros.append(len(low))
-            ids = np.concatenate([low, ids[ones]])
+            ids = np.concatenate([low, ids.compress(ones)])
         return cls(len(ids), planes, ranks, zeros)
 
     def _ones_before(self, level: int, i: int) -> int:
@@ -140,17 +140,18 @@ def write_token_store(docs: DataFrame, tokenizer_json: bytes, text: str = "text"
     doc_id come first; rows that share a doc_id keep the order of their texts.
     """
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"),
-                       F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("bytes"))
+                       F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     single = single_token_words(tokenizer_json)
-    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "bytes")
+    ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = kept_encoder(tokenizer_json, single)
         end = np.array([END_ID], encoder.kind).tobytes()
         doc_ids, encoded, held, part = [], [], 0, 0
         for batch in (part for whole in batches for part in in_slices(whole, 1)):
-            for doc_id, words in zip(batch.column(0).to_pylist(), encoder.encode(batch.column(1).to_pylist())):
-                own = b"".join([*words, end])
+            ids, ends = encoder.encode(batch.column(1))
+            for doc_id, first, last in zip(batch.column(0).to_pylist(), [0, *ends], ends):
+                own = ids[first:last].tobytes() + end
                 if doc_ids and held + len(own) > SHARD_TOKENS * len(end):
                     yield _shard_row(part, doc_ids, encoded, encoder.kind, encoder.n_bits)
                     doc_ids, encoded, held, part = [], [], 0, part + 1

@@ -11,14 +11,17 @@ from __future__ import annotations
 import json
 import os
 import re
-from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 # Words, and bytes of words, whose ids a task remembers.
 REMEMBERED_WORDS = 300_000
 REMEMBERED_BYTES = 1 << 24
+# Words whose ids are put in place in one step; bounds the memory that a very long text takes.
+WORDS_AT_ONCE = 1 << 18
 # Letters that normalising only lower-cases, perhaps before punctuation, which forms a token sequence of its own.
 PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
@@ -56,8 +59,9 @@ class WordEncoder:
         self.n_bits = (len(self.is_end) - 1).bit_length()
         self.kind = np.dtype(np.uint16 if self.n_bits <= 16 else np.uint32)
         self.single = {word.encode(): self._pack([i]) for word, i in single.items()}
-        self.special = [str(t).lower().encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = [str(t).lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words: dict[bytes, bytes] = dict(self.single)
+        self.last: list[bytes] = []
         self.held = 0
 
     def _pack(self, ids: list[int]) -> bytes:
@@ -71,7 +75,7 @@ class WordEncoder:
         whole = ids.astype(self.kind).tobytes()
         self.words.update((w, whole[a:b]) for w, a, b in zip(words, [0, *ends], ends, strict=False))
 
-    def _learn(self, words: set[bytes]) -> None:
+    def _learn(self, words: list[bytes]) -> None:
         """Remember the ids of new words."""
         alone, split, other = [], [], []
         for word in words:
@@ -90,20 +94,36 @@ class WordEncoder:
         known.update((text.encode(), self._pack(e.ids)) for text, e in zip(other, encoded))
         self.held += sum(map(len, words))
 
-    def _split(self, text: bytes) -> list[bytes]:
-        """Words, lower-cased as far as ASCII goes unless that could turn up a special token."""
-        low = text.lower()
-        return (text if any(token in low for token in self.special) else low).split()
+    def _split(self, texts: pa.Array) -> pa.Array:
+        """Words of each text, lower-cased as far as ASCII goes unless that could turn up a special token."""
+        low = pc.ascii_lower(texts)
+        for token in self.special:
+            low = pc.if_else(pc.match_substring(low, token), texts, low)
+        return pc.ascii_split_whitespace(low)
 
-    def encode(self, texts: list[bytes]) -> Iterator[list[bytes]]:
-        """For each text the packed ids of its words, in order."""
+    def _known(self, words: list[bytes]) -> list[bytes]:
+        """The packed ids of distinct words. When memory is full, those of the last call stay, as they hold the common words."""
         if len(self.words) > len(self.single) + REMEMBERED_WORDS or self.held > REMEMBERED_BYTES:
-            self.words, self.held = dict(self.single), 0
-        split = [self._split(text) for text in texts]
-        new = set().union(*split).difference(self.words)
+            self.words = self.single | {word: self.words[word] for word in self.last}
+            self.held = sum(map(len, self.last))
+        new = [word for word in words if word not in self.words]
         if new:
             self._learn(new)
-        return (list(map(self.words.__getitem__, words)) for words in split)
+        self.last = words
+        return [self.words[word] for word in words]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in one array, and where those of each text end."""
+        split = self._split(texts)
+        words = split.flatten().dictionary_encode()
+        distinct = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary.cast(pa.binary()))
+        packed = self._known(pc.binary_join(distinct, b" ")[0].as_py().split(b" ")) if len(words) else []
+        which = words.indices.to_numpy()
+        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.kind.itemsize
+        ends = np.r_[0, np.cumsum(sizes[which])][split.offsets.to_numpy()[1:]]
+        parts = (which[i:i + WORDS_AT_ONCE].tolist() for i in range(0, len(which), WORDS_AT_ONCE))
+        ids = b"".join([b"".join(map(packed.__getitem__, part)) for part in parts])
+        return np.frombuffer(ids, self.kind), ends
 
 
 _kept: dict[bytes, WordEncoder] = {}
