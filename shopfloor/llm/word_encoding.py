@@ -20,6 +20,8 @@ from tokenizers import Tokenizer
 # Words, and bytes of words, whose ids a task remembers.
 REMEMBERED_WORDS = 300_000
 REMEMBERED_BYTES = 1 << 24
+# Punctuation after a letter is a token sequence of its own; set apart, a word is the same word wherever it stands.
+MARKS = r"([a-z])([.,;:!?]+\s)"
 # Words whose ids are put in place in one step; bounds the memory that a very long text takes.
 WORDS_AT_ONCE = 1 << 18
 # Letters that normalising only lower-cases, perhaps before punctuation, which forms a token sequence of its own.
@@ -99,18 +101,21 @@ class WordEncoder:
         low = pc.ascii_lower(texts)
         for token in self.special:
             low = pc.if_else(pc.match_substring(low, token), texts, low)
-        return pc.ascii_split_whitespace(low)
+        return pc.ascii_split_whitespace(pc.replace_substring_regex(low, MARKS, r"\1 \2"))
 
     def _known(self, words: list[bytes]) -> list[bytes]:
         """The packed ids of distinct words. When memory is full, those of the last call stay, as they hold the common words."""
         if len(self.words) > len(self.single) + REMEMBERED_WORDS or self.held > REMEMBERED_BYTES:
             self.words = self.single | {word: self.words[word] for word in self.last}
             self.held = sum(map(len, self.last))
-        new = [word for word in words if word not in self.words]
+        found = list(map(self.words.get, words))
+        new = [i for i, ids in enumerate(found) if ids is None]
         if new:
-            self._learn(new)
+            self._learn([words[i] for i in new])
+            for i in new:
+                found[i] = self.words[words[i]]
         self.last = words
-        return [self.words[word] for word in words]
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where those of each text end."""
