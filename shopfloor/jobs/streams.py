@@ -68,7 +68,7 @@ def dispatch_stream_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     table, ckpt = _locations(spark, "dispatches", feed_path, output_dir)
     feed = stream_table(spark, data_dir, "runner_orders", source_path=source_path)
     J.run_to_end(J.upsert_dispatches(feed, table, ckpt))
-    return read_keyed_table(spark, table, ["order_id"]).select(*DISPATCH_COLUMNS)
+    return read_keyed_table(spark, table, J.newest_dispatches).select(*DISPATCH_COLUMNS)
 
 
 def loyalty_points_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -79,7 +79,7 @@ def loyalty_points_stream(spark: SparkSession, data_dir: str, output_dir: str |
     feed = stream_table(spark, data_dir, "purchases", source_path=source_path)
     (menu,) = tables(spark, data_dir, "menu")
     J.run_to_end(J.running_loyalty_points(feed, menu, table, ckpt))
-    return spark.read.parquet(table).groupBy("customer_id").agg(F.sum("total_points").alias("total_points"))
+    return read_keyed_table(spark, table, J.points_by_customer)
 
 
 def hourly_volume_stream(spark: SparkSession, data_dir: str, output_dir: str | None = None,
@@ -89,7 +89,7 @@ def hourly_volume_stream(spark: SparkSession, data_dir: str, output_dir: str | N
     table, ckpt = _locations(spark, "hourly_volume", feed_path, output_dir)
     feed = stream_table(spark, data_dir, "customer_orders", source_path=source_path)
     J.run_to_end(J.hourly_order_volume(feed, table, ckpt))
-    per_order = spark.read.parquet(table).groupBy("window_start", "order_id").agg(F.sum("lines").alias("lines"))
+    per_order = read_keyed_table(spark, table, J.lines_by_hour_and_order)
     return per_order.groupBy("window_start").agg(F.sum("lines").cast("long").alias("units"),
                                                  F.count(F.lit(1)).alias("orders"))
 
@@ -102,6 +102,4 @@ def current_plan_stream(spark: SparkSession, data_dir: str, output_dir: str | No
     feed = stream_table(spark, data_dir, "subscriptions", source_path=source_path)
     (plans,) = tables(spark, data_dir, "plans")
     J.run_to_end(J.current_plans(feed, plans, table, ckpt))
-    latest = spark.read.parquet(table).groupBy("customer_id").agg(F.max(F.struct("since", "plan_id", "plan_name")).alias("_l"))
-    return latest.select("customer_id", "_l.plan_id", "_l.plan_name", "_l.since")
-
+    return read_keyed_table(spark, table, J.latest_plans)

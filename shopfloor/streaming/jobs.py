@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shopfloor.operators.lookup import checked_broadcast
 from shopfloor.plans.delivery import DISPATCH_COLUMNS, clean_order_lines, dispatch_rows
 from shopfloor.plans.loyalty import menu_lookup
-from shopfloor.sources.sinks import upsert_batch
+from shopfloor.sources.sinks import newest_rows, upsert_batch
 
 CHURN = 4
 
@@ -38,15 +38,25 @@ def ingest_order_lines(feed: DataFrame, table: str, checkpoint: str, available_n
     return _start(writer, checkpoint, available_now, interval)
 
 
+def newest_dispatches(rows: DataFrame) -> DataFrame:
+    """One dispatch per order out of several batches."""
+    return newest_rows(rows, ["order_id"])
+
+
 def upsert_dispatches(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                       interval: str = "1 minute") -> StreamingQuery:
     """Merge typed dispatch rows into a table keyed by ``order_id``; re-sent copies add nothing."""
     typed = dispatch_rows(feed).select(*DISPATCH_COLUMNS)
     writer = typed.writeStream.foreachBatch(
-        lambda batch, batch_id: upsert_batch(batch, batch_id, table, ["order_id"]))
+        lambda batch, batch_id: upsert_batch(batch, batch_id, table, newest_dispatches))
     return _start(writer, checkpoint, available_now, interval)
 
 
+def points_by_customer(rows: DataFrame) -> DataFrame:
+    """Points per customer out of several batches."""
+    return rows.groupBy("customer_id").agg(F.sum("total_points").alias("total_points"))
+
+
 def running_loyalty_points(feed: DataFrame, menu: DataFrame, table: str, checkpoint: str,
                            available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Keep points per customer up to date from the purchase feed.
@@ -60,12 +70,17 @@ def running_loyalty_points(feed: DataFrame, menu: DataFrame, table: str, checkpo
     def write(batch: DataFrame, batch_id: int) -> None:
         points = batch.join(lookup, "product_id").groupBy("customer_id").agg(
             F.sum("points_per_unit").cast("long").alias("total_points"))
-        upsert_batch(points, batch_id, table, ["customer_id"])
+        upsert_batch(points, batch_id, table, points_by_customer)
 
     writer = feed.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now, interval)
 
 
+def lines_by_hour_and_order(rows: DataFrame) -> DataFrame:
+    """Lines per hour and order out of several batches."""
+    return rows.groupBy("window_start", "order_id").agg(F.sum("lines").alias("lines"))
+
+
 def hourly_order_volume(feed: DataFrame, table: str, checkpoint: str, available_now: bool = True,
                         interval: str = "1 minute") -> StreamingQuery:
     """Keep line counts per (hour window, order) so late rows update their own window.
@@ -77,12 +92,18 @@ def hourly_order_volume(feed: DataFrame, table: str, checkpoint: str, available_
 
     def write(batch: DataFrame, batch_id: int) -> None:
         counts = batch.filter(F.col("order_time").isNotNull()).groupBy(hour, "order_id").agg(F.count(F.lit(1)).alias("lines"))
-        upsert_batch(counts, batch_id, table, ["window_start", "order_id"])
+        upsert_batch(counts, batch_id, table, lines_by_hour_and_order)
 
     writer = feed.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now, interval)
 
 
+def latest_plans(rows: DataFrame) -> DataFrame:
+    """Each customer's latest plan out of several batches."""
+    latest = rows.groupBy("customer_id").agg(F.max(F.struct("since", "plan_id", "plan_name")).alias("_l"))
+    return latest.select("customer_id", "_l.plan_id", "_l.plan_name", "_l.since")
+
+
 def current_plans(feed: DataFrame, plans: DataFrame, table: str, checkpoint: str,
                   available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
     """Keep each customer's current plan: their latest row by (start_date, plan_id) seen so far.
@@ -96,7 +117,7 @@ def current_plans(feed: DataFrame, plans: DataFrame, table: str, checkpoint: str
         latest = batch.groupBy("customer_id").agg(F.max(F.struct("start_date", "plan_id")).alias("_l")) \
             .select("customer_id", F.col("_l.plan_id").alias("plan_id"), F.col("_l.start_date").alias("since"))
         named = latest.join(names, "plan_id", "left").select("customer_id", "plan_id", "plan_name", "since")
-        upsert_batch(named, batch_id, table, ["customer_id"])
+        upsert_batch(named, batch_id, table, latest_plans)
 
     writer = feed.writeStream.foreachBatch(write)
     return _start(writer, checkpoint, available_now, interval)

@@ -18,6 +18,8 @@ from shopfloor.jobs import delivery as delivery_jobs
 from shopfloor.jobs import loyalty as loyalty_jobs
 from shopfloor.jobs import streams
 from shopfloor.operators.history import latest_by
+from shopfloor.sources import sinks
+from shopfloor.streaming.jobs import points_by_customer
 from tests.compare import rows_of_spark
 
 
@@ -110,3 +112,33 @@ def test_new_output_folder_replays_the_feed(spark, data_root):
     # a different (new, empty) output folder must not reuse the first table's offsets
     second_out = tempfile.mkdtemp(prefix="stream-out-")
     assert rows_of_spark(streams.order_lines_stream_ingest(spark, data_dir, output_dir=second_out)) == expected
+
+
+def test_folders_stay_bounded_and_replays_count_once(spark, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_EVERY", 2)
+    table = tempfile.mkdtemp(prefix="keyed-")
+    expected = {}
+    for batch_id in range(9):
+        rows = [] if batch_id in (3, 4, 5, 6) else [("every", 1), (f"only-{batch_id}", 10)]
+        batch = spark.createDataFrame(rows, "customer_id string, total_points long")
+        for _ in range(2):  # the second write is a replay after a failure
+            sinks.upsert_batch(batch, batch_id, table, points_by_customer)
+        for customer, points in rows:
+            expected[customer] = expected.get(customer, 0) + points
+        assert dict(sinks.read_keyed_table(spark, table, points_by_customer).collect()) == expected
+    assert len(os.listdir(f"{table}/changes")) <= 4 and len(os.listdir(f"{table}/base")) <= 2
+
+
+def test_table_starts_anew_when_its_checkpoint_is_lost(spark, data_dir, monkeypatch):
+    landing, output = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-out-")
+    _, parts = split_feed(data_dir, "purchases")
+    land(landing, parts[0], "part-0.parquet")
+    streams.loyalty_points_stream(spark, data_dir, output_dir=output, source_path=landing)
+    lost = tempfile.mkdtemp(prefix="new-checkpoints-")  # a new checkpoint folder holds no offsets
+    monkeypatch.setattr(streams, "checkpoint_root", lambda spark: lost)
+    land(landing, parts[1], "part-1.parquet")
+    land(landing, parts[2], "part-2.parquet")
+    final = streams.loyalty_points_stream(spark, data_dir, output_dir=output, source_path=landing)
+    purchases = spark.read.schema("customer_id string, order_date date, product_id int").parquet(landing)
+    batch = loyalty_jobs.L.loyalty_points(purchases, spark.read.parquet(f"{data_dir}/menu.parquet"))
+    assert rows_of_spark(final) == rows_of_spark(batch)
