@@ -180,6 +180,18 @@ def test_boilerplate_is_relative_to_the_site(spark):
     assert (got[3], got[4], got[30], got[31]) == ("story 3", "story 4\n", None, "") and len(got) == len(texts)
 
 
+def test_passages_repeated_over_many_sites_stay_once(spark):
+    passages = [" ".join(f"w{i}" for i in range(50)), "語" * 100]
+    short = " ".join(f"w{i}" for i in range(49))
+    texts = [f"story {i}\n" + (f" {passages[i // 100 % 2]}\n{short}" if i % 100 < 6 else f"end {i}") for i in range(1000)]
+    docs = documents(spark, texts).withColumn("source", (F.col("doc_id") % 2).cast("string"))
+    rows = drop_boilerplate(docs, max_share=0.1).collect()
+    assert all(sum(p in r.text for r in rows) == 1 for p in passages)
+    assert sum(short in r.text for r in rows) == 60 and sum(r.dropped_lines for r in rows) == 58
+    copies = drop_boilerplate(documents(spark, [f"{passages[0]}\n{passages[1]}"] * 8), max_share=1).collect()
+    assert sorted(r.dropped_lines for r in copies) == [0] + [2] * 7
+
+
 def test_embedding_links_match_brute_force(spark):
     rng = np.random.default_rng(2)
     centres = rng.normal(size=(30, 16))
