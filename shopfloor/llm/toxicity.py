@@ -1,7 +1,7 @@
 """Toxicity by nearest labelled examples.
 
-Texts are TF-IDF vectors over the terms that separate toxic from other examples. The
-examples form an inverted index whose postings are cut into blocks with the highest weight of each term, which
+Texts are TF-IDF vectors over the terms that most of their examples share with toxic ones. Weak evidence
+lowers the weight of a term but doesn't remove it, so words that few examples hold still count. The examples form an inverted index whose postings are cut into blocks with the highest weight of each term, which
 bounds the cosine any example of a block can reach. Blocks are opened from the highest bound down
 until no closed block can hold a nearer example, so the neighbours are exact. Near neighbours
 vote with more weight, which gives a score between 0 and 1 and the examples as evidence.
@@ -21,10 +21,14 @@ from shopfloor.llm.common import read_raw, stored, text_key, without
 
 # Labelled rows to learn from at most, and the terms kept.
 MAX_EXAMPLES = 20_000
-MAX_TERMS = 4_000
-# Evidence that a term marks toxic examples: log-likelihood ratio, and the examples it must occur in.
-MIN_EVIDENCE = 40.0
-MIN_EXAMPLES = 5
+MAX_TERMS = 100_000
+# Evidence that a term marks toxic examples: the log-likelihood ratio from which it has its full weight, and the toxic
+# examples it must occur in, since a word of a single text may be any.
+FULL_EVIDENCE = 40.0
+MIN_EXAMPLES = 2
+# Weight of the length of a text against that of its terms.
+LENGTH_WEIGHT = 0.5
+# Examples that vote, at most; half the toxic ones if these are fewer, or others would always outvote them.
 NEIGHBOURS = 32
 THRESHOLD = 0.3
 BLOCK = 1024
@@ -79,6 +83,7 @@ class ExampleIndex:
             entry[1] += 1
         nothing = entries.pop((), [0, 0, None])
         self.prior = (sum(toxic) + 1) / (len(toxic) + 2)
+        self.neighbours = min(NEIGHBOURS, max(1, sum(toxic) // 2))
         self.without_words = (nothing[0] + self.prior) / (nothing[1] + 1)
         keys = sorted(entries)  # alike vectors come to lie in the same blocks
         self.toxic, self.count = (np.array([entries[k][i] for k in keys], float) for i in (0, 1))
@@ -127,10 +132,10 @@ class ExampleIndex:
         """Share of toxic votes, weighted by nearness, and the nearest examples."""
         if not counts or not self.n_blocks:
             return self.without_words, []
-        rows, cosines = self.nearest(counts, NEIGHBOURS)
+        rows, cosines = self.nearest(counts, self.neighbours)
         count = self.count[rows]
-        used = np.clip(NEIGHBOURS - (np.cumsum(count) - count), 0, count)  # equal examples fill several places
-        votes = used / (1.05 - np.minimum(cosines, 1))
+        used = np.clip(self.neighbours - (np.cumsum(count) - count), 0, count)  # equal examples fill several places
+        votes = used / (1.05 - np.minimum(cosines, 1)) ** 2
         share = ((votes * self.toxic[rows] / count).sum() + self.prior) / (votes.sum() + 1)
         return float(share), [self.ids[r] for r in rows[:5]]
 
@@ -194,6 +199,7 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, text
     sample = stored(_sample(labelled.select("doc_id", binary), labels, max_examples), "examples")
     n, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     kept: list[bytes] = []
+    evidence: list[float] = []
     if 0 < n_toxic < n:
         # A term that most of its examples share with clean ones says little about any of them.
         rows = (_term_counts(sample).where((F.col("toxic") >= MIN_EXAMPLES) & (2 * F.col("toxic") > F.col("seen")))
@@ -201,17 +207,18 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, text
         rest = F.col("seen") - F.col("toxic")
         gain = 2 * (F.col("toxic") * F.log(F.col("share") / (n_toxic / n))
                     + F.when(rest > 0, rest * F.log((1 - F.col("share")) / (1 - n_toxic / n))).otherwise(0))
-        best = rows.select("term", gain.alias("gain")).where(F.col("gain") >= MIN_EVIDENCE).orderBy(F.desc("gain"), "term").limit(MAX_TERMS)
-        kept = [bytes(r["term"]) for r in best.collect()]
+        best = rows.select("term", gain.alias("gain")).where("gain > 0").orderBy(F.desc("gain"), "term").limit(MAX_TERMS).collect()
+        kept, evidence = [bytes(r["term"]) for r in best], [r["gain"] for r in best]
     others = [c for c in docs.columns if c != text]
     vectors = stored(_vectors(docs.select(*others, binary), kept), "toxicity-terms")
     total = vectors.count()
     seen = np.zeros(len(kept) + 1)
     for term, count in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         seen[term] = count
+    weights = np.append(np.sqrt(np.minimum(1, np.array(evidence) / FULL_EVIDENCE)), LENGTH_WEIGHT)
     examples = _vectors(sample, kept).collect()
     index = ExampleIndex([dict(zip(e["terms"], e["counts"])) for e in examples], [e["toxic"] for e in examples],
-                         [e["doc_id"] for e in examples], np.log((total + 1) / (seen + 1)) + 1)
+                         [e["doc_id"] for e in examples], (np.log((total + 1) / (seen + 1)) + 1) * weights)
     schema = vectors.select(*others, F.lit(0.0).alias("toxicity"), F.lit(None).cast("array<long>").alias("evidence")).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,7 +23,7 @@ from shopfloor.llm.sharding import assign_shards
 from shopfloor.llm.simhash import one_per_group, simhash_groups
 from shopfloor.llm.token_counts import count_tokens
 from shopfloor.llm.token_store import WaveletMatrix, read_documents, with_shard_start, write_token_store
-from shopfloor.llm.toxicity import score_toxicity
+from shopfloor.llm.toxicity import THRESHOLD, score_toxicity
 
 SCHEMA = "doc_id long, text string, source string, hits string, _text string, fp long"
 # Words, punctuation and characters made up to reach the unusual branches of the tokenizers.
@@ -148,6 +148,20 @@ def test_toxicity_ranks_held_out_documents(spark):
     assert 0 <= score[400] == score[401] <= 1
 
 
+def test_toxicity_learns_from_few_examples(spark):
+    rng = random.Random(6)
+    # The insults are made up for the test. Few examples hold those of the second kind.
+    insults = {0: ["snarkle", "grumbo"], 1: ["vexlig", "plortan"]}
+    kinds = [0 if i % 8 == 0 else 1 if i in (1, 101, 201, 301, 401) or i > 500 and i % 8 == 1 else None for i in range(600)]
+    texts = [" ".join(rng.choices("sun moon star tree lake hill".split(), k=40) + (insults[k] * 2 if k is not None else [])) for k in kinds]
+    docs = documents(spark, texts)
+    for first in (0, 440):  # many labels, and few
+        labels = spark.createDataFrame([(i, int(kinds[i] is not None)) for i in range(first, 500)], "doc_id long, toxic int")
+        score = {r.doc_id: r.toxicity for r in score_toxicity(docs, docs, labels).collect()}
+        found = {i for i in range(501, 600) if score[i] >= THRESHOLD}
+        assert found == {i for i in range(501, 600) if kinds[i] == 0 or kinds[i] == 1 and not first}
+
+
 def test_personal_data_comes_back_in_another_form(spark):
     # Numbers and addresses are made up for the test.
     texts = ["Call +1 (988) 555-2485 now. Later: 988 555 2485 again.", "Mail a.b@c.example, 10.0.0.1 or 300.1.1.1; card 4111 1111 1111 1111.",
