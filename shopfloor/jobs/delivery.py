@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.jobs import table_location, tables
+from shopfloor.plans import audit, forecast
 from shopfloor.plans import delivery as D
 from shopfloor.plans import recipes as R
 from shopfloor.sources.sinks import add_version, latest_version, replace_bucketed_table, replace_table
@@ -86,8 +87,8 @@ def largest_delivery(spark: SparkSession, data_dir: str, k: int = 1) -> DataFram
     return D.largest_delivery(*tables(spark, data_dir, CO, RO), k=k)
 
 
-def modification_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return D.modification_counts(*tables(spark, data_dir, CO, RO))
+def modification_counts(spark: SparkSession, data_dir: str, unchanged: str = "both_empty") -> DataFrame:
+    return D.modification_counts(*tables(spark, data_dir, CO, RO), unchanged=unchanged)
 
 
 def fully_modified_units(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,6 +107,10 @@ def weekly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.weekly_signups(*tables(spark, data_dir, "runners"))
 
 
+def courier_onboarding(spark: SparkSession, data_dir: str, anchor: dt.date | str = dt.date(2021, 1, 1)) -> DataFrame:
+    return D.courier_onboarding(*tables(spark, data_dir, "runners", RO), anchor=anchor)
+
+
 def pickup_delay(spark: SparkSession, data_dir: str, grain: str = "line") -> DataFrame:
     return D.pickup_delay(*tables(spark, data_dir, CO, RO), grain=grain)
 
@@ -172,6 +177,16 @@ def ingredient_usage(spark: SparkSession, data_dir: str, effective_only: bool =
                               effective_only=effective_only)
 
 
+def ingredient_forecast(spark: SparkSession, data_dir: str, as_of: dt.date | str = dt.date(2022, 12, 3), days: int = 28,
+                        output_dir: str | None = None) -> DataFrame:
+    """Forecast component use for the ``days`` days after ``as_of``; the daily use behind it is stored and read once."""
+    co, ro, recipes, toppings = tables(spark, data_dir, CO, RO, "pizza_recipes", "pizza_toppings")
+    day = dt.date.fromisoformat(str(as_of))
+    daily = replace_table(forecast.daily_component_use(co, ro, recipes, up_to=day),
+                          table_location(spark, output_dir, "delivery", "daily_component_use", f"as_of={day}"))
+    return forecast.ingredient_forecast(daily, toppings, day, days)
+
+
 def revenue(spark: SparkSession, data_dir: str, default_price=None) -> DataFrame:
     return D.revenue(*tables(spark, data_dir, CO, RO, "pizza_names"), default_price=default_price)
 
@@ -200,6 +215,23 @@ def duration_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.duration_quantiles_approx(*tables(spark, data_dir, RO))
 
 
+def delivery_feed_audit(spark: SparkSession, data_dir: str, strict: bool = False, output_dir: str | None = None) -> DataFrame:
+    """Store every faulty feed row with its failed checks in the quarantine table; return the rows failing each check.
+
+    With ``strict`` the job fails, after storing them, if any text is unreadable.
+    """
+    feeds = dict(zip((CO, RO, "runner_ratings"), tables(spark, data_dir, CO, RO, "runner_ratings")))
+    failed = audit.failed_rows(*feeds.values(), *tables(spark, data_dir, "runners", "pizza_names", "pizza_toppings"))
+    quarantine = replace_table(failed, table_location(spark, output_dir, "delivery", "quarantine"))
+    summary = audit.audit_summary(quarantine, feeds)
+    if strict:
+        unreadable = summary.filter(F.col("check").startswith("unreadable") & (F.col("bad_rows") > 0)).collect()
+        if unreadable:
+            raise ValueError("unreadable text in the feeds: " + ", ".join(
+                f"{row.feed} has {row.bad_rows} rows with {row.check}" for row in unreadable))
+    return summary
+
+
 def delivery_nightly_refresh(spark: SparkSession, data_dir: str, run_date: dt.date | str | None = None,
                              output_dir: str | None = None) -> DataFrame:
     """Clean the raw delivery feeds and rebuild every delivery report table for ``run_date``.

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.jobs import table_location, tables
+from shopfloor.plans import baskets, segments
 from shopfloor.plans import loyalty as L
 from shopfloor.sources.sinks import replace_table
 
@@ -84,3 +85,11 @@ def approx_top_products(spark: SparkSession, data_dir: str, k: int = 10) -> Data
 
 def approx_customer_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.approx_customer_spend_quantiles(*tables(spark, data_dir, "purchases", "menu"))
+
+
+def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baskets.product_affinity(*tables(spark, data_dir, "purchases", "menu"))
+
+
+def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    return segments.customer_segments(*tables(spark, data_dir, "purchases", "menu"))

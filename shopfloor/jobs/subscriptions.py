@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.jobs import table_location, tables
 from shopfloor.plans import billing as B
+from shopfloor.plans import journeys
 from shopfloor.plans import subscriptions as S
 from shopfloor.sources.sinks import replace_table
 
@@ -103,3 +104,15 @@ def churn_propensity(spark: SparkSession, data_dir: str, horizon_days: int = 90)
     from shopfloor.plans.propensity import churn_propensity as score
 
     return score(*tables(spark, data_dir, "subscriptions", "plans"), horizon_days=horizon_days)
+
+
+def journey_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+    return journeys.journey_tree(*tables(spark, data_dir, "subscriptions"))
+
+
+def trial_cohort_outcomes(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    return journeys.trial_cohort_outcomes(*tables(spark, data_dir, "subscriptions"), days=days)
+
+
+def recurring_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    return B.recurring_revenue_bridge(*tables(spark, data_dir, "subscriptions", "plans"))

@@ -25,9 +25,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.functions.calendar import month_start, year_start
+from shopfloor.functions.numeric import div_half_up
 from shopfloor.operators.history import ordered_history
 from shopfloor.operators.lookup import checked_broadcast
-from shopfloor.plans.subscriptions import ANNUAL, PREMIUM, STARTER
+from shopfloor.plans.subscriptions import ANNUAL, CHURN, PREMIUM, STARTER, month_series
 
 PAID_MONTHLY = (STARTER, PREMIUM)
 PAID_ANNUAL = (ANNUAL,)
@@ -120,6 +121,45 @@ def plan_revenue_by_month(payments: DataFrame, annual_plans=PAID_ANNUAL) -> Data
         F.count(F.lit(1)).alias("contributing_payments"))
 
 
+def recurring_revenue_bridge(subscriptions: DataFrame, plans: DataFrame, annual_plans=PAID_ANNUAL, churn: int = CHURN) -> DataFrame:
+    """Per month, what leads from the opening to the closing recurring revenue.
+
+    A customer is worth the monthly price of their plan at a month end. The value only changes in months with a
+    row of theirs, so each customer adds at most one change a month with rows, and the months between are
+    filled in for the totals alone. ``new``, ``returned`` and ``churned`` customers are told apart by whether they paid
+    at the previous month end and at any earlier one.
+    """
+    cents = (F.col("price") * 100).cast("long")
+    monthly = F.when(F.col("plan_id").isin(list(annual_plans)), div_half_up(cents, 12)).otherwise(cents)
+    values = checked_broadcast(plans.filter(F.col("plan_id") != churn).select("plan_id", monthly.alias("value")))
+    month_ends = subscriptions.groupBy("customer_id", month_start("start_date").alias("month")) \
+        .agg(F.max(F.struct("start_date", "plan_id"))["plan_id"].alias("plan_id")) \
+        .join(values, "plan_id", "left").select("customer_id", "month", F.coalesce("value", F.lit(0)).alias("value"))
+    earlier = Window.partitionBy("customer_id").orderBy("month")
+    before = F.coalesce(F.lag("value").over(earlier), F.lit(0))
+    best = F.coalesce(F.max("value").over(earlier.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    changes = month_ends.select("month", "value", before.alias("before"), (best > 0).alias("paid_before")) \
+        .withColumn("change", F.col("value") - F.col("before"))
+
+    starts, stops = (F.col("before") == 0) & (F.col("value") > 0), (F.col("before") > 0) & (F.col("value") == 0)
+    stays = (F.col("before") > 0) & (F.col("value") > 0)
+    kinds = {"new_value": starts & ~F.col("paid_before"), "returned_value": starts & F.col("paid_before"),
+             "expansion": stays & (F.col("change") > 0), "contraction": stays & (F.col("change") < 0), "churned_value": stops}
+    heads = {"new_customers": "new_value", "returned_customers": "returned_value", "churned_customers": "churned_value"}
+    per_month = changes.groupBy("month").agg(
+        F.sum("change").alias("change"),
+        *[F.sum(F.when(kind, F.abs("change"))).alias(name) for name, kind in kinds.items()],
+        *[F.count_if(kinds[kind]).alias(name) for name, kind in heads.items()])
+    series = month_series(subscriptions).join(per_month, "month", "left").na.fill(0)
+    closing = F.sum("change").over(Window.orderBy("month").rowsBetween(Window.unboundedPreceding, 0))
+    bridge = series.withColumn("closing", closing).withColumn("opening", F.col("closing") - F.col("change"))
+
+    def money(name: str):
+        return (F.col(name).cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias(name)
+
+    return bridge.select("month", money("opening"), *[money(name) for name in kinds], money("closing"), *heads)
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PAYMENT_LEDGER_SQL = """
@@ -178,3 +218,29 @@ SELECT plan_id, plan_name, month, CAST(sum(part) / 100.0 AS DECIMAL(18,2)) AS re
        count(*) FILTER (WHERE paid_here) AS payments, count(*) AS contributing_payments
 FROM parts GROUP BY plan_id, plan_name, month
 """
+
+RECURRING_REVENUE_BRIDGE_SQL = """
+WITH months AS (
+  SELECT unnest(range(date_trunc('month', min(start_date)), max(start_date) + INTERVAL 1 DAY, INTERVAL 1 MONTH))::DATE AS month
+  FROM subscriptions),
+latest AS (
+  SELECT m.month, s.customer_id, max({'d': s.start_date, 'p': s.plan_id}).p AS plan_id
+  FROM months m JOIN subscriptions s ON s.start_date < m.month + INTERVAL 1 MONTH GROUP BY 1, 2),
+valued AS (
+  SELECT month, customer_id, CASE WHEN l.plan_id = 4 THEN 0 WHEN l.plan_id = 3 THEN round(price / 12, 2)
+                                  ELSE coalesce(price, 0) END::DECIMAL(18,2) AS v
+  FROM latest l LEFT JOIN plans USING (plan_id)),
+steps AS (
+  SELECT month, coalesce(v, 0) AS v, coalesce(lag(v) OVER w, 0) AS b,
+         coalesce(max(v) OVER (w ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) > 0 AS paid
+  FROM valued WINDOW w AS (PARTITION BY customer_id ORDER BY month))
+SELECT month, sum(b) AS opening, coalesce(sum(v) FILTER (b = 0 AND v > 0 AND NOT paid), 0) AS new_value,
+       coalesce(sum(v) FILTER (b = 0 AND v > 0 AND paid), 0) AS returned_value,
+       coalesce(sum(v - b) FILTER (b > 0 AND v > b), 0) AS expansion,
+       coalesce(sum(b - v) FILTER (v > 0 AND v < b), 0) AS contraction,
+       coalesce(sum(b) FILTER (b > 0 AND v = 0), 0) AS churned_value, sum(v) AS closing,
+       count(*) FILTER (b = 0 AND v > 0 AND NOT paid) AS new_customers,
+       count(*) FILTER (b = 0 AND v > 0 AND paid) AS returned_customers,
+       count(*) FILTER (b > 0 AND v = 0) AS churned_customers
+FROM steps GROUP BY 1
+"""

@@ -14,6 +14,7 @@ so the hot courier and the hot customer never gather their raw rows in one task.
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
@@ -177,12 +178,19 @@ def largest_delivery(customer_orders: DataFrame, runner_orders: DataFrame, k: in
     return top_k(sizes, [F.desc("units"), F.asc("order_id")], k).select("rank_no", "order_id", "units")
 
 
-def modification_counts(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
-    """Per customer, delivered lines with any modifier (changed) and with none (unchanged)."""
+def modification_counts(customer_orders: DataFrame, runner_orders: DataFrame, unchanged: str = "both_empty") -> DataFrame:
+    """Per customer, delivered lines with any modifier (changed) and with none (unchanged).
+
+    With ``unchanged="either_empty"`` a line without exclusions or without extras counts as unchanged as well, so
+    lines with only one kind of modifier are in both columns.
+    """
+    if unchanged not in ("both_empty", "either_empty"):
+        raise ValueError(f"unchanged must be 'both_empty' or 'either_empty', not {unchanged!r}")
     lines = clean_order_lines(delivered_lines(customer_orders, runner_orders))
-    any_mod = (F.size("exclusions") > 0) | (F.size("extras") > 0)
+    excluded, extra = F.size("exclusions") > 0, F.size("extras") > 0
+    without = ~(excluded | extra) if unchanged == "both_empty" else ~(excluded & extra)
     return lines.groupBy("customer_id").agg(
-        F.count_if(any_mod).alias("changed"), F.count_if(~any_mod).alias("unchanged"))
+        F.count_if(excluded | extra).alias("changed"), F.count_if(without).alias("unchanged"))
 
 
 def fully_modified_units(customer_orders: DataFrame, runner_orders: DataFrame) -> DataFrame:
@@ -217,6 +225,30 @@ def weekly_signups(runners: DataFrame) -> DataFrame:
                         "week_start", "registered")
 
 
+def courier_onboarding(runners: DataFrame, runner_orders: DataFrame,
+                       anchor: dt.date | str = dt.date(2021, 1, 1)) -> DataFrame:
+    """Couriers registered per week counted from ``anchor``, how many of them started delivering and how soon.
+
+    Week 1 starts on ``anchor``, whatever its weekday, week 0 seven days before it. A courier starts with the first delivery
+    picked up on or after their registration date. Only (courier, pickup date) pairs meet the registrations, so a
+    busy courier adds at most one row a day.
+    """
+    first_day = F.lit(str(anchor)).cast("date")
+    week = F.floor(F.datediff("registration_date", first_day) / 7).cast("int")
+    couriers = runners.filter(F.col("registration_date").isNotNull()).select("runner_id", "registration_date", week.alias("week"))
+    picked_up = F.col("pickup_time") if _is_typed_dispatches(runner_orders) else C.pickup_time("pickup_time")
+    delivered = F.col("delivered") if _is_typed_dispatches(runner_orders) else C.is_delivered("cancellation")
+    days = runner_orders.filter(delivered).select("runner_id", F.to_date(picked_up).alias("day")) \
+        .filter(F.col("day").isNotNull()).distinct()
+    starts = days.join(couriers, "runner_id").filter(F.col("day") >= F.col("registration_date")) \
+        .groupBy("runner_id").agg(F.min("day").alias("started"))
+    wait = F.datediff("started", "registration_date")
+    return couriers.join(starts, "runner_id", "left").groupBy("week").agg(
+        F.count(F.lit(1)).alias("registered"), F.count("started").alias("started"), F.avg(wait).alias("avg_days_to_start")) \
+        .select((F.col("week") + 1).alias("week_number"), F.date_add(first_day, F.col("week") * 7).alias("week_start"),
+                "registered", "started", "avg_days_to_start")
+
+
 # ---------------------------------------------------------------- timing and distance
 
 def pickup_delay(customer_orders: DataFrame, runner_orders: DataFrame, grain: str = "line") -> DataFrame:
@@ -314,18 +346,19 @@ def courier_scorecard(runners: DataFrame, runner_orders: DataFrame, customer_ord
                       ratings: DataFrame) -> DataFrame:
     """One row per courier known from registrations or dispatches.
 
-    ``ratings`` is the stored ratings table (see ``store_ratings``).
+    ``ratings`` is the stored ratings table (see ``store_ratings``). A rating counts for the courier who delivered the
+    order, and only if it names them; one that names another courier counts for nobody.
     """
+    rated = ratings.select("order_id", F.col("runner_id").alias("rated_runner"), "rating")
     disp = dispatch_facts(runner_orders).join(
-        order_facts(customer_orders).select("order_id", "order_time"), "order_id", "left")
+        order_facts(customer_orders).select("order_id", "order_time"), "order_id", "left").join(rated, "order_id", "left")
     per_runner = disp.groupBy("runner_id").agg(
         F.count(F.lit(1)).alias("orders"),
         F.count_if("delivered").alias("delivered"),
         F.avg(F.when(F.col("delivered"), _speed())).alias("avg_speed_kmh"),
-        F.avg(F.when(F.col("delivered"), _wait_seconds() / 60.0)).alias("avg_wait_min"))
-    rating = ratings.groupBy("runner_id").agg(F.avg("rating").alias("avg_rating"))
-    card = runners.select("runner_id", "registration_date").join(per_runner, "runner_id", "full") \
-        .join(rating, "runner_id", "left")
+        F.avg(F.when(F.col("delivered"), _wait_seconds() / 60.0)).alias("avg_wait_min"),
+        F.avg(F.when(F.col("delivered") & (F.col("rated_runner") == F.col("runner_id")), F.col("rating"))).alias("avg_rating"))
+    card = runners.select("runner_id", "registration_date").join(per_runner, "runner_id", "full")
     return card.select("runner_id", "registration_date",
                        F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
                        F.coalesce("delivered", F.lit(0)).cast("long").alias("delivered"),
@@ -689,3 +722,28 @@ SELECT CAST(r AS DECIMAL(18,2)) AS revenue,
        CAST(r - round(k * 0.30, 2) AS DECIMAL(18,2)) AS profit
 FROM rev, km
 """
+
+COURIER_ONBOARDING_SQL = f"""
+WITH {_DISP},
+starts AS (
+  SELECT r.runner_id, min(d.pickup_time::DATE) AS started FROM runners r JOIN disp d USING (runner_id)
+  WHERE d.delivered AND d.pickup_time::DATE >= r.registration_date GROUP BY 1),
+w AS (SELECT *, floor(date_diff('day', DATE '2021-01-01', registration_date) / 7)::INTEGER AS week
+      FROM runners LEFT JOIN starts USING (runner_id) WHERE registration_date IS NOT NULL)
+SELECT week + 1 AS week_number, DATE '2021-01-01' + 7 * week AS week_start, count(*) AS registered,
+       count(started) AS started, avg(date_diff('day', registration_date, started)) AS avg_days_to_start
+FROM w GROUP BY week
+"""
+
+COURIER_SCORECARD_SQL = f"""
+WITH {_DISP}, {_KEPT_RATINGS}, {_ORDERS},
+per AS (
+  SELECT d.runner_id, count(*) AS orders, count(*) FILTER (delivered) AS delivered,
+         avg(distance_km / (duration_min / 60.0)) FILTER (delivered AND duration_min > 0) AS avg_speed_kmh,
+         avg((epoch(pickup_time) - epoch(order_time)) / 60.0) FILTER (delivered) AS avg_wait_min,
+         avg(rating) FILTER (delivered AND k.runner_id = d.runner_id) AS avg_rating
+  FROM disp d LEFT JOIN o ON d.order_id = o.order_id LEFT JOIN kept k ON d.order_id = k.order_id GROUP BY 1)
+SELECT runner_id, registration_date, coalesce(orders, 0) AS orders, coalesce(delivered, 0) AS delivered,
+       avg_speed_kmh, avg_wait_min, avg_rating
+FROM runners FULL JOIN per USING (runner_id)
+"""

@@ -208,7 +208,7 @@ def active_changes(subscriptions: DataFrame, churn: int = CHURN) -> DataFrame:
     return hist.withColumn("change", active - before)
 
 
-def _month_series(subscriptions: DataFrame) -> DataFrame:
+def month_series(subscriptions: DataFrame) -> DataFrame:
     """Every calendar month from the first to the last month with rows (bounded by the calendar)."""
     bounds = subscriptions.agg(F.min("start_date").alias("lo"), F.max("start_date").alias("hi"))
     return bounds.select(F.explode(F.sequence(month_start("lo"), month_start("hi"),
@@ -222,7 +222,7 @@ def monthly_growth(subscriptions: DataFrame, churn: int = CHURN) -> DataFrame:
         F.count_if(F.col("change") == 1).alias("new"),
         F.count_if(F.col("change") == -1).alias("churned"),
         F.sum("change").alias("net"))
-    series = _month_series(subscriptions).join(per_month, "month", "left").na.fill(0, ["new", "churned", "net"])
+    series = month_series(subscriptions).join(per_month, "month", "left").na.fill(0, ["new", "churned", "net"])
     w = Window.orderBy("month")
     running = series.withColumn("active", F.sum("net").over(w.rowsBetween(Window.unboundedPreceding, 0)))
     prev = F.lag("active").over(w)

@@ -2,7 +2,6 @@
 
 from shopfloor.sources.schemas import SCHEMAS
 from shopfloor.sources.tables import read_table, stream_table, table_path
-from shopfloor.sources.sinks import read_keyed_table, replace_table, upsert_batch
+from shopfloor.sources.sinks import replace_table
 
-__all__ = ["SCHEMAS", "read_table", "stream_table", "table_path",
-           "replace_table", "upsert_batch", "read_keyed_table"]
+__all__ = ["SCHEMAS", "read_table", "stream_table", "table_path", "replace_table"]

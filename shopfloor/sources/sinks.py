@@ -1,19 +1,11 @@
-"""Table sinks: idempotent replacement and keyed upserts on plain Parquet.
-
-``replace_table`` overwrites a whole table and reads it back, so running a job
-twice leaves the same table. ``upsert_batch`` / ``read_keyed_table`` keep a table
-keyed by some columns on Parquet alone (merge on read): every micro-batch writes
-its own rows into a folder of changes, replacing that folder when a batch is
-replayed after a failure, and readers merge the rows of each key. Every
-``FOLD_EVERY`` batches the changes are merged into a base, and their folders are
-used again, so neither the number of folders nor what a read scans grows with
-the number of batches.
+"""Table sinks: idempotent replacement of whole Parquet tables.
+
+``replace_table`` overwrites a table and reads it back, so running a job twice leaves the same table.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,9 +13,6 @@ from pyspark.sql import functions as F
 
 from shopfloor.session import path_join
 
-BATCH_COL = "_batch"
-# Batches between two merges into the base. Stored tables depend on it: start new ones after changing it.
-FOLD_EVERY = 50
 VERSION_COL = "version"
 
 
@@ -67,44 +56,3 @@ def replace_bucketed_table(df: DataFrame, path: str, key: str, buckets: int | No
     # Rows of one bucket meet in one task first, so that each bucket is one file.
     df.repartition(buckets, key).write.mode("overwrite").bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(name)
     return spark.table(name)
-
-
-def newest_rows(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the row of the newest batch."""
-    values = [c for c in changes.columns if c not in (*keys, BATCH_COL)]
-    newest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_row"))
-    return newest.select(*keys, *[F.col("_row")[c].alias(c) for c in values])
-
-
-def upsert_batch(batch: DataFrame, batch_id: int, path: str, merge: Callable[[DataFrame], DataFrame]) -> None:
-    """Write one micro-batch into the keyed table at ``path``.
-
-    ``merge`` turns the rows of several batches, numbered in ``_batch``, into one row per key without that column.
-    Replaying the same ``batch_id`` replaces the same folders with the same rows, so retries never count rows
-    twice: a merge reads the other base and changes that stay in place until the merge after it.
-    """
-    spark, (window, position) = batch.sparkSession, divmod(int(batch_id), FOLD_EVERY)
-    if window and not position:
-        first = (window - 1) * FOLD_EVERY
-        rows = _changes(spark, path).where(F.col(BATCH_COL).between(first, batch_id - 1))
-        if window > 1:
-            rows = rows.unionByName(spark.read.parquet(path_join(path, "base", f"side={(window - 1) % 2}")))
-        merge(rows).withColumn(BATCH_COL, F.lit(batch_id - 1).cast("long")) \
-            .write.mode("overwrite").parquet(path_join(path, "base", f"side={window % 2}"))
-    batch.withColumn(BATCH_COL, F.lit(batch_id).cast("long")) \
-        .write.mode("overwrite").parquet(path_join(path, "changes", f"slot={batch_id % (2 * FOLD_EVERY)}"))
-
-
-def _changes(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path_join(path, "changes")).drop("slot")
-
-
-def read_keyed_table(spark: SparkSession, path: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Current rows of a keyed table: the newest base merged with the changes since."""
-    changes = _changes(spark, path)
-    try:
-        bases = spark.read.parquet(path_join(path, "base")).drop("side")
-    except AnalysisException:  # nothing merged yet
-        return merge(changes)
-    folded = bases.agg(F.coalesce(F.max(BATCH_COL), F.lit(-1))).first()[0]
-    return merge(changes.where(F.col(BATCH_COL) > folded).unionByName(bases.where(F.col(BATCH_COL) == folded)))

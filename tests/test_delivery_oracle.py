@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shopfloor.jobs import delivery as jobs
+from shopfloor.plans import audit as A
 from shopfloor.plans import delivery as D
 from shopfloor.plans import recipes as R
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
@@ -25,6 +26,9 @@ CASES = [
     (jobs.hourly_volume, D.HOURLY_VOLUME_SQL),
     (jobs.weekday_volume, D.WEEKDAY_VOLUME_SQL),
     (jobs.weekly_signups, D.WEEKLY_SIGNUPS_SQL),
+    (jobs.courier_onboarding, D.COURIER_ONBOARDING_SQL),
+    (jobs.courier_scorecard, D.COURIER_SCORECARD_SQL),
+    (jobs.delivery_feed_audit, A.DELIVERY_FEED_AUDIT_SQL),
     (jobs.pickup_delay, D.PICKUP_DELAY_SQL),
     (jobs.prep_time_by_order, D.PREP_TIME_BY_ORDER_SQL),
     (jobs.distance_by_customer, D.DISTANCE_BY_CUSTOMER_SQL),

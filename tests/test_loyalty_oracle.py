@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from shopfloor.jobs import loyalty as jobs
+from shopfloor.plans import baskets, segments
 from shopfloor.plans import loyalty as L
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
 
@@ -23,6 +24,8 @@ CASES = [
     (jobs.membership_ledger, L.MEMBERSHIP_LEDGER_SQL),
     (jobs.member_purchase_rank, L.MEMBER_PURCHASE_RANK_SQL),
     (jobs.customer_loyalty_profile, L.CUSTOMER_LOYALTY_PROFILE_SQL),
+    (jobs.product_affinity, baskets.PRODUCT_AFFINITY_SQL),
+    (jobs.customer_segments, segments.CUSTOMER_SEGMENTS_SQL),
 ]
 
 

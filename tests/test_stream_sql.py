@@ -15,6 +15,7 @@ from tests.compare import diff, rows_of_duckdb, rows_of_spark
 
 CASES = [(streams.hourly_volume_stream, S.HOURLY_VOLUME_SQL),
          (streams.current_plan_stream, S.CURRENT_PLAN_SQL),
+         (streams.order_status_stream, S.ORDER_STATUS_SQL),
          (streams.order_lines_stream_ingest, D.CLEAN_ORDER_LINES_SQL),
          (streams.dispatch_stream_upsert, D.CLEAN_DISPATCHES_SQL),
          (streams.loyalty_points_stream, L.LOYALTY_POINTS_SQL)]

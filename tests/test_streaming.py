@@ -18,9 +18,8 @@ from shopfloor.jobs import delivery as delivery_jobs
 from shopfloor.jobs import loyalty as loyalty_jobs
 from shopfloor.jobs import streams
 from shopfloor.operators.history import latest_by
-from shopfloor.sources import sinks
-from shopfloor.streaming.jobs import points_by_customer
-from tests.compare import rows_of_spark
+from shopfloor.streaming.jobs import ORDER_STATUS_SQL
+from tests.compare import rows_of_duckdb, rows_of_spark
 
 
 def land(folder: str, table, name: str) -> None:
@@ -42,12 +41,15 @@ def run_twice(spark, job, data_dir, table):
     _, parts = split_feed(data_dir, table)
     land(landing, parts[0], "part-0.parquet")
     land(landing, parts[1], "part-1.parquet")
-    first = job(spark, data_dir, output_dir=output, source_path=landing).count()
+
+    def rows():  # read at once: the next run replaces the table
+        return rows_of_spark(job(spark, data_dir, output_dir=output, source_path=landing))
+
+    first = sum(rows().values())
     land(landing, parts[2], "part-2.parquet")
     land(landing, parts[3], "part-3.parquet")
-    second = job(spark, data_dir, output_dir=output, source_path=landing)
-    again = job(spark, data_dir, output_dir=output, source_path=landing)   # nothing new: no change
-    return first, second, again, landing
+    second = rows()
+    return first, second, rows(), landing  # nothing new for the last run: no change
 
 
 @pytest.fixture
@@ -60,14 +62,14 @@ def test_order_lines_ingest_exactly_once(spark, data_dir):
     batch = delivery_jobs.D.clean_order_lines(spark.read.schema(
         "order_id bigint, customer_id bigint, pizza_id int, exclusions string, extras string, "
         "order_time timestamp").parquet(landing))
-    assert 0 < first < final.count()
-    assert rows_of_spark(final) == rows_of_spark(batch) == rows_of_spark(again)
+    assert 0 < first < sum(final.values())
+    assert final == rows_of_spark(batch) == again
 
 
 def test_dispatch_upsert_keeps_one_row_per_order(spark, data_dir):
     _, final, again, _ = run_twice(spark, streams.dispatch_stream_upsert, data_dir, "runner_orders")
     batch = delivery_jobs.clean_dispatches(spark, data_dir, output_dir=tempfile.mkdtemp())
-    assert rows_of_spark(final) == rows_of_spark(batch) == rows_of_spark(again)
+    assert final == rows_of_spark(batch) == again
 
 
 def test_running_points_match_batch(spark, data_dir):
@@ -76,7 +78,7 @@ def test_running_points_match_batch(spark, data_dir):
     purchases = spark.read.schema("customer_id string, order_date date, product_id int").parquet(landing)
     menu = spark.read.parquet(f"{data_dir}/menu.parquet")
     batch = loyalty_jobs.L.loyalty_points(purchases, menu)
-    assert rows_of_spark(final) == rows_of_spark(batch) == rows_of_spark(again)
+    assert final == rows_of_spark(batch) == again
 
 
 def test_hourly_volume_counts_late_rows_once(spark, data_dir):
@@ -84,7 +86,7 @@ def test_hourly_volume_counts_late_rows_once(spark, data_dir):
     lines = spark.read.parquet(landing)
     batch = lines.groupBy(F.date_trunc("hour", "order_time").alias("window_start")).agg(
         F.count(F.lit(1)).alias("units"), F.count_distinct("order_id").alias("orders"))
-    assert rows_of_spark(final) == rows_of_spark(batch) == rows_of_spark(again)
+    assert final == rows_of_spark(batch) == again
 
 
 def test_current_plan_ignores_arrival_order(spark, data_dir):
@@ -95,7 +97,7 @@ def test_current_plan_ignores_arrival_order(spark, data_dir):
                        ["plan_id", "since"])
     batch = latest.join(plans.select("plan_id", "plan_name"), "plan_id", "left") \
         .select("customer_id", "plan_id", "plan_name", "since")
-    assert rows_of_spark(final) == rows_of_spark(batch) == rows_of_spark(again)
+    assert final == rows_of_spark(batch) == again
 
 
 def test_registered_stream_over_table_file(spark, data_root):
@@ -114,21 +116,6 @@ def test_new_output_folder_replays_the_feed(spark, data_root):
     assert rows_of_spark(streams.order_lines_stream_ingest(spark, data_dir, output_dir=second_out)) == expected
 
 
-def test_folders_stay_bounded_and_replays_count_once(spark, monkeypatch):
-    monkeypatch.setattr(sinks, "FOLD_EVERY", 2)
-    table = tempfile.mkdtemp(prefix="keyed-")
-    expected = {}
-    for batch_id in range(9):
-        rows = [] if batch_id in (3, 4, 5, 6) else [("every", 1), (f"only-{batch_id}", 10)]
-        batch = spark.createDataFrame(rows, "customer_id string, total_points long")
-        for _ in range(2):  # the second write is a replay after a failure
-            sinks.upsert_batch(batch, batch_id, table, points_by_customer)
-        for customer, points in rows:
-            expected[customer] = expected.get(customer, 0) + points
-        assert dict(sinks.read_keyed_table(spark, table, points_by_customer).collect()) == expected
-    assert len(os.listdir(f"{table}/changes")) <= 4 and len(os.listdir(f"{table}/base")) <= 2
-
-
 def test_table_starts_anew_when_its_checkpoint_is_lost(spark, data_dir, monkeypatch):
     landing, output = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-out-")
     _, parts = split_feed(data_dir, "purchases")
@@ -142,3 +129,37 @@ def test_table_starts_anew_when_its_checkpoint_is_lost(spark, data_dir, monkeypa
     purchases = spark.read.schema("customer_id string, order_date date, product_id int").parquet(landing)
     batch = loyalty_jobs.L.loyalty_points(purchases, spark.read.parquet(f"{data_dir}/menu.parquet"))
     assert rows_of_spark(final) == rows_of_spark(batch)
+
+
+def test_stored_rows_without_their_checkpoint_are_refused(spark, data_dir, monkeypatch):
+    scratch, output = tempfile.mkdtemp(prefix="checkpoints-"), tempfile.mkdtemp(prefix="stream-out-")
+    place = os.path.join(scratch, "current")
+    monkeypatch.setattr(streams, "checkpoint_root", lambda spark: place)
+    for folder in ("before", "after"):  # the same place, first with offsets, then without
+        os.mkdir(os.path.join(scratch, folder))
+        os.symlink(os.path.join(scratch, folder), f"{place}-{folder}")
+        os.replace(f"{place}-{folder}", place)
+        if folder == "before":
+            assert streams.loyalty_points_stream(spark, data_dir, output_dir=output).count() > 0
+    with pytest.raises(RuntimeError, match="no longer tells"):
+        streams.loyalty_points_stream(spark, data_dir, output_dir=output)
+
+
+def test_order_status_whichever_feed_is_ahead(spark, data_dir):
+    """Lines and dispatches of an order arrive in any order, over several runs, some rows late and some twice."""
+    orders, dispatches, output = (tempfile.mkdtemp(prefix=name) for name in ("orders-", "dispatches-", "stream-out-"))
+    lines, line_parts = split_feed(data_dir, "customer_orders", tail_copies=0)
+    sent, sent_parts = split_feed(data_dir, "runner_orders")
+
+    def status():
+        return streams.order_status_stream(spark, data_dir, output_dir=output, source_path=orders, dispatch_path=dispatches)
+
+    for number, (line_part, sent_part) in enumerate(zip(line_parts[:3], sent_parts[2::-1])):
+        land(orders, line_part, f"part-{number}.parquet")
+        land(dispatches, sent_part, f"part-{number}.parquet")
+        seen = status().count()
+    land(dispatches, sent_parts[3], "part-3.parquet")  # re-sent copies
+    final = rows_of_spark(status())
+    assert seen == len(final) == len(set(lines["order_id"].to_pylist()) | set(sent["order_id"].to_pylist()))
+    assert final == rows_of_spark(status())
+    assert final == rows_of_duckdb(ORDER_STATUS_SQL, data_dir)

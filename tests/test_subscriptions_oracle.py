@@ -6,6 +6,7 @@ import pytest
 
 from shopfloor.jobs import subscriptions as jobs
 from shopfloor.plans import billing as B
+from shopfloor.plans import journeys
 from shopfloor.plans import subscriptions as S
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
 
@@ -29,6 +30,9 @@ CASES = [
     (jobs.payment_ledger, B.PAYMENT_LEDGER_SQL),
     (jobs.monthly_payment_totals, B.MONTHLY_PAYMENT_TOTALS_SQL),
     (jobs.plan_revenue_by_month, B.PLAN_REVENUE_BY_MONTH_SQL),
+    (jobs.recurring_revenue_bridge, B.RECURRING_REVENUE_BRIDGE_SQL),
+    (jobs.journey_tree, journeys.JOURNEY_TREE_SQL),
+    (jobs.trial_cohort_outcomes, journeys.TRIAL_COHORT_OUTCOMES_SQL),
 ]
 
 
