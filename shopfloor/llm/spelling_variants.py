@@ -49,11 +49,12 @@ def near_words(words: DataFrame) -> DataFrame:
     length = F.char_length("word")
     left = _signatures(words, F.array(length))
     right = _signatures(words, F.array(length, length - 1)).select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    one_edit = (F.col("word") != F.col("other")) & (F.levenshtein("word", "other", 1) == 1)
     # Of two equally long words each is on the left once, of others only the shorter one.
-    found = left.join(right, (left["key"] == right["key"]) & one_edit).select("word", "n", "other", "other_n")
-    pairs = found.union(found.select("other", "other_n", "word", "n"))
-    return pairs.distinct()
+    once = (F.char_length("word") < F.char_length("other")) | (F.col("word") < F.col("other"))
+    pairs = left.join(right, (left["key"] == right["key"]) & once & (F.levenshtein("word", "other", 1) == 1)) \
+        .select("word", "n", "other", "other_n").distinct()
+    turned = F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))
+    return pairs.select(F.explode(F.array(F.struct(*pairs.columns), turned)).alias("p")).select("p.*")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
