@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import os
+import sys
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +60,20 @@ def tokenizer_file(name: str, folder: str | None = None) -> bytes:
         return file.read()
 
 
+def kept_in_process(key: tuple, make: Callable[[], object]) -> object:
+    """What ``make`` returns, made once in this Python process and shared by the tasks that run in it one after another.
+
+    Every task gets its own copy of this library's functions and their globals, so the object hangs on a module that
+    belongs to the process. Only the last one is held, which bounds the memory that idle workers take.
+    """
+    shelf = sys.modules.setdefault("_shopfloor_kept", ModuleType("_shopfloor_kept"))
+    if getattr(shelf, "key", None) != key:
+        shelf.key = shelf.value = None  # frees the one before first
+        shelf.value = make()
+        shelf.key = key
+    return shelf.value
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores appended until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}
@@ -88,5 +104,6 @@ def without(docs: DataFrame, rejected: DataFrame, text: str = "text") -> DataFra
 
     The rejected keys are stored first, so Spark knows their size: it sends few of them to all tasks and shuffles many.
     """
-    keys = stored(rejected.select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key")).distinct(), "rejected")
-    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col("_id")) & (text_key(text) == F.col("_key")), "left_anti")
+    own, key = free_name(docs, "_id"), free_name(docs, "_key")
+    keys = stored(rejected.select(F.col("doc_id").alias(own), F.col("text_key").alias(key)).distinct(), "rejected")
+    return docs.join(keys, F.col("doc_id").eqNullSafe(F.col(own)) & (text_key(text) == F.col(key)), "left_anti")

@@ -8,13 +8,14 @@ in the test vocabulary is the window itself looked up, as text, so a hit is alwa
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import free_name, read_raw, stored
+from shopfloor.llm.common import free_name, kept_in_process, read_raw, stored
 
 WINDOW_WORDS = 13
 # A document is contaminated if at least one word in this many is hit.
@@ -82,38 +83,37 @@ def _blocks(benchmark: DataFrame) -> Iterator[list[tuple[str | None, bytes]]]:
 
 def mark_contamination(docs: DataFrame, benchmark: DataFrame, text: str = "text",
                        window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Add a struct column ``contamination`` to every row of ``docs``.
+    """Add a last column ``contamination``, a struct, to every row of ``docs``.
 
     Its fields are n_words, hits (ranges of hit words, end exclusive, as array<struct<start,end>>), n_hit, items
     (ids of the test items that occur, sorted) and contaminated. A word is hit inside any occurrence of a window of
     ``window_words`` consecutive words of an item; an item with fewer words is one window.
-    Null and empty texts have no words. Items without an id are searched for but not listed. An existing
-    column of that name is replaced. Test items beyond one block are searched in further passes over the stored result.
+    Null and empty texts have no words. Items without an id are searched for but not listed. If ``docs`` has a
+    column of that name, underscores are appended to the new one. Test items beyond one block are searched in further passes over the stored result.
     """
-    docs = docs.drop("contamination")
-    raw = free_name(docs, "_text")
+    raw, name = free_name(docs, "_text"), free_name(docs, "contamination")
     kept = docs.columns
     docs = docs.withColumn(raw, F.col(text).cast("string").cast("binary"))
     found = "struct<n_words:int,hits:array<struct<start:int,end:int>>,items:array<string>>"
-    result = docs.withColumn("contamination", F.lit(None).cast(found))
+    result = docs.withColumn(name, F.lit(None).cast(found))
     for number, block in enumerate(_blocks(benchmark)):
         if number:
             result = stored(result, "contamination")
-        result = _scan(result, block, raw, window_words)
-    mark = F.col("contamination")
+        result = _scan(result, block, raw, name, window_words)
+    mark = F.col(name)
     n_hit = F.aggregate(mark["hits"], F.lit(0), lambda total, r: total + r["end"] - r["start"])
-    return (result.withColumn("contamination", mark.withField("n_hit", n_hit))
-            .withColumn("contamination", mark.withField(
+    return (result.withColumn(name, mark.withField("n_hit", n_hit))
+            .withColumn(name, mark.withField(
                 "contaminated", (mark["n_hit"] > 0) & (mark["n_hit"].cast("long") * HIT_SHARE >= mark["n_words"])))
-            .select(*kept, "contamination"))
+            .select(*kept, name))
 
 
-def _scan(docs: DataFrame, items: list[tuple[str | None, bytes]], raw: str, window_words: int) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(items)
-    at_text, at_found = docs.columns.index(raw), docs.columns.index("contamination")
+def _scan(docs: DataFrame, items: list[tuple[str | None, bytes]], raw: str, mark: str, window_words: int) -> DataFrame:
+    shared, key = docs.sparkSession.sparkContext.broadcast(items), ("windows", uuid.uuid4().hex)
+    at_text, at_found = docs.columns.index(raw), docs.columns.index(mark)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = WindowSet(shared.value, window_words)
+        windows = kept_in_process(key, lambda: WindowSet(shared.value, window_words))
         for batch in batches:
             out = []
             for value, before in zip(batch.column(at_text), batch.column(at_found).to_pylist()):
@@ -142,17 +142,22 @@ def without_words(text: str, ranges: list[tuple[int, int]]) -> str:
 
 
 def decontaminate(docs: DataFrame, benchmark: DataFrame, remove: str = "documents", text: str = "text") -> DataFrame:
-    """``docs`` without its contaminated rows, or, with ``remove="spans"``, with the hit words cut out of them."""
+    """``docs`` without its contaminated rows, or, with ``remove="spans"``, with the hit words cut out of them.
+
+    Null and empty texts are never contaminated. Repeated rows are all kept or all dropped. Without test items every row stays.
+    """
     marked = mark_contamination(docs, benchmark, text)
+    name = marked.columns[-1]
+    mark = F.col(name)
     if remove == "documents":
-        return marked.where(~F.col("contamination.contaminated")).drop("contamination")
+        return marked.where(~mark["contaminated"]).drop(name)
 
     @F.udf("string", useArrow=True)
     def cut(value: str | None, hits: list | None) -> str | None:
         return value if not value or not hits else without_words(value, [(r["start"], r["end"]) for r in hits])
 
-    clean = F.when(F.col("contamination.contaminated"), cut(F.col(text), F.col("contamination.hits"))).otherwise(F.col(text))
-    return marked.withColumn(text, clean).drop("contamination")
+    clean = F.when(mark["contaminated"], cut(F.col(text), mark["hits"])).otherwise(F.col(text))
+    return marked.withColumn(text, clean).drop(name)
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,16 +20,17 @@ MIN_PAGES = 5
 PASSAGE_WORDS = 50
 PASSAGE_BYTES = 300
 PASSAGE_PAGES = 5
+WHITE_SPACE = " \t\r\v\f"
 
 
 def _key(line: Column) -> Column:
     """128 bits that stand for a line, white space at its ends aside; null for a blank line."""
-    text = F.trim(line)
+    text = F.trim(line, F.lit(WHITE_SPACE))
     return F.when(text != "", F.struct(F.xxhash64(text).alias("a"), F.xxhash64(F.lit(1), text).alias("b")))
 
 
 def _is_passage(line: Column) -> Column:
-    text = F.trim(line)
+    text = F.trim(line, F.lit(WHITE_SPACE))
     size = F.octet_length(text)
     return (size >= PASSAGE_BYTES) | ((size >= 2 * PASSAGE_WORDS - 1) & (F.size(F.split(text, r"\s+")) >= PASSAGE_WORDS))
 

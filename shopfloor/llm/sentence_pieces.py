@@ -19,7 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import free_name, in_slices, read_raw, tokenizer_file
+from shopfloor.llm.common import free_name, in_slices, kept_in_process, read_raw, tokenizer_file
 
 SPACE = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -258,17 +258,14 @@ class Encoder:
         return b"".join(map(self.table.output.__getitem__, ids))[1:].decode(errors="replace")
 
 
-_kept: dict[bytes, Encoder] = {}
-
-
 def kept_encoder(model: bytes, table: PieceTable) -> Encoder:
     """This process's encoder for a model; the tasks that Spark runs in one process share the words it has learnt."""
-    if model not in _kept:
+    def make() -> Encoder:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         table.encode_run = lambda n: processor.encode(" " * (n - 1))
-        _kept.clear()
-        _kept[model] = Encoder(table)
-    return _kept[model]
+        return Encoder(table)
+
+    return kept_in_process(("pieces", model), make)
 
 
 def encode_pieces(docs: DataFrame, model: bytes, text: str = "text", ids: str = "piece_ids") -> DataFrame:

@@ -10,7 +10,7 @@ the parent, finds the neighbours by following only edges within the radius.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, islice
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +25,8 @@ SHINGLE_WORDS = 4
 MAX_BITS = 4
 # A shard with more members than this is dealt anew by more, narrower blocks.
 SHARD_MEMBERS = 1024
+# Shingles whose bits are spread out in one step; bounds the memory that a very long text takes.
+SHINGLES_AT_ONCE = 255 * 256
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -41,12 +43,12 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     shingles = map(b" ".join, zip(*(words[i:] for i in range(shingle_words))))
     count = len(words) - shingle_words + 1
     digest = xxhash.xxh64_intdigest
-    hashes = np.fromiter((digest(s, 42) for s in shingles), np.uint64, count)
-    # Bits are counted in blocks of 255 shingles, which a byte per bit can hold.
-    bits = np.unpackbits(hashes.astype(">u8").view(np.uint8)).reshape(count, 64)
     ones = np.zeros(64, np.int64)
-    for start in range(0, count, 255):
-        ones += np.add.reduce(bits[start:start + 255], axis=0, dtype=np.uint8)
+    for at in range(0, count, SHINGLES_AT_ONCE):
+        hashes = np.fromiter((digest(s, 42) for s in islice(shingles, SHINGLES_AT_ONCE)), ">u8")
+        bits = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64)
+        for start in range(0, len(bits), 255):  # as many as a byte per bit can count
+            ones += np.add.reduce(bits[start:start + 255], axis=0, dtype=np.uint8)
     return int.from_bytes(np.packbits(2 * ones > count).tobytes(), "big")
 
 
@@ -248,10 +250,11 @@ def one_per_group(docs: DataFrame, text: str = "text") -> DataFrame:
                     .select("doc_id", "text_key", "rows", (key == F.col("chosen")).alias("stays")), "marked")
     single = without(docs, marked.where("not stays or rows > 1"), text)
     # Few rows are repeated with their id; only these are compared as whole rows.
-    repeated = marked.where("stays and rows > 1").select(F.col("doc_id").alias("_id"), F.col("text_key").alias("_key"))
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_key") == F.col("_key"))
-    again = (docs.withColumn("_text_key", text_key(text)).join(stored(repeated, "repeated"), same, "left_semi")
-             .dropDuplicates(["doc_id", "_text_key"]).drop("_text_key"))
+    named, key, own = (free_name(docs, name) for name in ("_id", "_key", "_text_key"))
+    repeated = marked.where("stays and rows > 1").select(F.col("doc_id").alias(named), F.col("text_key").alias(key))
+    same = F.col("doc_id").eqNullSafe(F.col(named)) & (F.col(own) == F.col(key))
+    again = (docs.withColumn(own, text_key(text)).join(stored(repeated, "repeated"), same, "left_semi")
+             .dropDuplicates(["doc_id", own]).drop(own))
     return single.union(again)
 
 

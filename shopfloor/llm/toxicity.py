@@ -9,15 +9,18 @@ vote with more weight, which gives a score between 0 and 1 and the examples as e
 
 from __future__ import annotations
 
+import hashlib
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfloor.llm.common import read_raw, stored, text_key, without
+from shopfloor.llm.common import kept_in_process, read_raw, stored
 
 # Labelled rows to learn from at most, and the terms kept.
 MAX_EXAMPLES = 20_000
@@ -33,14 +36,25 @@ NEIGHBOURS = 32
 THRESHOLD = 0.3
 BLOCK = 1024
 REMEMBERED_WORDS = 300_000
+# Bytes of the longest run of letters taken for one word, and the first letter of the scripts that put no spaces between words.
+LONGEST_WORD = 40
+REMEMBERED_TEXTS = 100_000
+NO_SPACES = "\u0e00"
 
 # A-Z become lower case; other ASCII characters that are no letters become spaces.
 LETTERS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
 
-def word_terms(word: bytes) -> list[bytes]:
-    """A word and its beginnings, which stand for its inflections and compounds."""
-    return [word, *(word[:n] + b"*" for n in (4, 6) if len(word) > n)]
+def word_terms(word: bytes) -> set[bytes]:
+    """A word, its beginnings, which stand for its inflections and compounds, and short pieces of text without spaces.
+
+    All cuts lie between characters. Words too long to be words are known by their checksum.
+    """
+    text = word.decode(errors="ignore")
+    terms = {word if len(word) <= LONGEST_WORD else hashlib.md5(word).digest(), *(text[:n].encode() + b"*" for n in (4, 6) if len(text) > n)}
+    if len(word) > LONGEST_WORD or text[:1] >= NO_SPACES:
+        terms.update(text[i:i + n].encode() + b"~" for n in (2, 3) for i in range(len(text) - n + 1))
+    return terms
 
 
 class TermReader:
@@ -84,8 +98,9 @@ class ExampleIndex:
         nothing = entries.pop((), [0, 0, None])
         self.prior = (sum(toxic) + 1) / (len(toxic) + 2)
         self.neighbours = min(NEIGHBOURS, max(1, sum(toxic) // 2))
-        self.without_words = (nothing[0] + self.prior) / (nothing[1] + 1)
+        self.nothing = nothing
         keys = sorted(entries)  # alike vectors come to lie in the same blocks
+        self.places = {k: i for i, k in enumerate(keys)}
         self.toxic, self.count = (np.array([entries[k][i] for k in keys], float) for i in (0, 1))
         self.ids = [entries[k][2] for k in keys]
         n_blocks = -(-len(keys) // BLOCK)
@@ -128,15 +143,22 @@ class ExampleIndex:
             best, scores = best[order], scores[order]
         return best, scores
 
-    def score(self, counts: dict[int, int]) -> tuple[float, list[int]]:
-        """Share of toxic votes, weighted by nearness, and the nearest examples."""
+    def score(self, counts: dict[int, int], own_label: int | None = None) -> tuple[float, list[int]]:
+        """Share of toxic votes, weighted by nearness, and the nearest examples.
+
+        With ``own_label`` the vector is that of an example, which then has no vote itself.
+        """
+        own = int(own_label is not None)
         if not counts or not self.n_blocks:
-            return self.without_words, []
-        rows, cosines = self.nearest(counts, self.neighbours)
-        count = self.count[rows]
+            return (self.nothing[0] - (own_label or 0) + self.prior) / (self.nothing[1] - own + 1), []
+        rows, cosines = self.nearest(counts, self.neighbours + own)
+        toxic, count = self.toxic[rows], self.count[rows]
+        if own:
+            at = rows == self.places[tuple(sorted(counts.items()))]
+            toxic, count = toxic - at * own_label, count - at
         used = np.clip(self.neighbours - (np.cumsum(count) - count), 0, count)  # equal examples fill several places
         votes = used / (1.05 - np.minimum(cosines, 1)) ** 2
-        share = ((votes * self.toxic[rows] / count).sum() + self.prior) / (votes.sum() + 1)
+        share = ((votes * toxic / np.maximum(count, 1)).sum() + self.prior) / (votes.sum() + 1)
         return float(share), [self.ids[r] for r in rows[:5]]
 
 
@@ -155,7 +177,7 @@ def _term_counts(sample: DataFrame) -> DataFrame:
         toxic: Counter[bytes] = Counter()
         for batch in batches:
             for text, label in zip(batch.column(1), batch.column(2).to_pylist()):
-                terms = {t for w in set(text.as_py().translate(LETTERS).split()) for t in word_terms(w) if len(t) <= 40}
+                terms = {t for w in set(text.as_py().translate(LETTERS).split()) for t in word_terms(w)}
                 seen.update(terms)
                 if label:
                     toxic.update(terms)
@@ -169,34 +191,82 @@ def _term_counts(sample: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("seen").alias("seen"))
 
 
-def _vectors(docs: DataFrame, terms: list[bytes]) -> DataFrame:
-    """Replace the column ``bytes`` by ``terms`` and ``counts``, the known terms of each text."""
-    at = docs.columns.index("bytes")
-    kept = [c for c in docs.columns if c != "bytes"]
-    schema = docs.select(*kept, F.lit(None).cast("array<int>").alias("terms"), F.lit(None).cast("array<int>").alias("counts")).schema
+def _documents_with(docs: DataFrame, terms: list[bytes]) -> tuple[int, np.ndarray]:
+    """Number of texts in the column ``bytes``, and how many of them hold each term; the last one stands for any words."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = TermReader(terms)
+        reader, total = TermReader(terms), 0
+        seen = np.zeros(len(terms) + 1, np.int64)
         for batch in batches:
-            found = [reader.counts(t.as_py()) for t in batch.column(at)]
-            columns = [c for i, c in enumerate(batch.columns) if i != at]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array([list(f) for f in found], pa.list_(pa.int32())),
-                                              pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))],
-                                             names=[*kept, "terms", "counts"])
+            total += batch.num_rows
+            for text in batch.column(0):
+                seen[list(reader.counts(text.as_py()))] += 1
+        held = np.flatnonzero(seen)
+        yield pa.RecordBatch.from_arrays([pa.array([-1, *held.tolist()]), pa.array([total, *seen[held].tolist()])], names=["term", "seen"])
 
-    return docs.mapInArrow(run, schema)
+    counts = dict(map(tuple, docs.select("bytes").mapInArrow(run, "term long, seen long").groupBy("term").agg(F.sum("seen")).collect()))
+    return counts.pop(-1, 0), np.array([counts.get(i, 0) for i in range(len(terms) + 1)])
 
 
-def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, text: str = "text",
-                   max_examples: int = MAX_EXAMPLES) -> DataFrame:
-    """Every row of ``docs`` without its text, with ``toxicity`` (0 to 1) and ``evidence`` (ids of near examples).
+def rising_shares(votes: np.ndarray, toxic: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vote shares and the toxic share of examples with about these votes, which never falls as votes rise.
 
-    Learns from at most ``max_examples`` rows of ``labelled`` (doc_id, text) that have a label 0 or 1 in ``labels``
-    (doc_id, toxic); if an id has several labels, toxic wins. Inverse document frequencies come from all of ``docs``.
-    Null and empty texts get the toxic share of examples without words; without any example every score is one half.
+    Neighbouring vote shares are pooled as long as more votes would mean less toxicity (isotonic regression). Each pool is
+    drawn a little to its vote share, which keeps small ones from certainty.
+    """
+    pools: list[list[float]] = []
+    for vote, hit, n in zip(votes, toxic, seen):
+        pools.append([hit, n, vote * n])
+        while len(pools) > 1 and pools[-2][0] * pools[-1][1] >= pools[-1][0] * pools[-2][1]:
+            hit, n, total = pools.pop()
+            pools[-1] = [pools[-1][0] + hit, pools[-1][1] + n, pools[-1][2] + total]
+    middles = np.array([total / n for _, n, total in pools])
+    shares = np.array([(hit + total / n) / (n + 1) for hit, n, total in pools])
+    return middles, np.maximum.accumulate(shares)
+
+
+def _calibration(examples: DataFrame, index: ExampleIndex) -> tuple[np.ndarray, np.ndarray]:
+    """``rising_shares`` of the examples, each judged by the others."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = batch.to_pylist()
+            votes = [index.score(dict(zip(r["terms"], r["counts"])), r["toxic"])[0] for r in rows]
+            yield pa.RecordBatch.from_arrays([pa.array(np.round(votes, 3), pa.float64()), batch.column(1)], names=["vote", "toxic"])
+
+    counts = examples.mapInArrow(run, "vote double, toxic int").groupBy("vote").agg(F.sum("toxic"), F.count("*")).orderBy("vote").collect()
+    return rising_shares(*np.array(counts, float).reshape(-1, 3).T)
+
+
+class ToxicityModel:
+    """Scores texts by an index of examples; travels to the tasks with the job."""
+
+    def __init__(self, terms: list[bytes], index: ExampleIndex, calibration: tuple[np.ndarray, np.ndarray]):
+        self.terms, self.index, self.calibration = terms, index, calibration
+        self.key = "toxicity", uuid.uuid4().hex
+        self.reader: TermReader | None = None
+        self.known: dict[tuple, tuple[float, list[int]]] = {}
+
+    def score(self, text: bytes) -> tuple[float, list[int]]:
+        """Toxicity from 0 to 1 and the ids of the nearest examples."""
+        self.reader = self.reader or TermReader(self.terms)
+        counts = self.reader.counts(text)
+        key = tuple(sorted(counts.items()))
+        if key not in self.known:
+            if len(self.known) > REMEMBERED_TEXTS:
+                self.known = {}
+            votes, nearest = self.index.score(counts)
+            self.known[key] = float(np.interp(votes, *self.calibration)) if len(self.calibration[0]) else votes, nearest
+        return self.known[key]
+
+
+def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", max_examples: int = MAX_EXAMPLES) -> ToxicityModel:
+    """A model learnt from at most ``max_examples`` rows of ``docs`` (doc_id, text) with a label 0 or 1 in ``labels`` (doc_id, toxic).
+
+    If an id has several labels, toxic wins. Inverse document frequencies come from all of ``docs``.
     """
-    binary = F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("bytes")
-    sample = stored(_sample(labelled.select("doc_id", binary), labels, max_examples), "examples")
+    binary = docs.select("doc_id", F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("bytes"))
+    sample = stored(_sample(binary, labels, max_examples), "examples")
     n, n_toxic = sample.agg(F.count("*"), F.coalesce(F.sum("toxic"), F.lit(0))).first()
     kept: list[bytes] = []
     evidence: list[float] = []
@@ -209,41 +279,65 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, labels: DataFrame, text
                     + F.when(rest > 0, rest * F.log((1 - F.col("share")) / (1 - n_toxic / n))).otherwise(0))
         best = rows.select("term", gain.alias("gain")).where("gain > 0").orderBy(F.desc("gain"), "term").limit(MAX_TERMS).collect()
         kept, evidence = [bytes(r["term"]) for r in best], [r["gain"] for r in best]
-    others = [c for c in docs.columns if c != text]
-    vectors = stored(_vectors(docs.select(*others, binary), kept), "toxicity-terms")
-    total = vectors.count()
-    seen = np.zeros(len(kept) + 1)
-    for term, count in vectors.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
-        seen[term] = count
+    total, seen = _documents_with(binary, kept)
     weights = np.append(np.sqrt(np.minimum(1, np.array(evidence) / FULL_EVIDENCE)), LENGTH_WEIGHT)
-    examples = _vectors(sample, kept).collect()
+    vectors = stored(_vectors(sample, kept), "example-vectors")
+    examples = vectors.collect()
     index = ExampleIndex([dict(zip(e["terms"], e["counts"])) for e in examples], [e["toxic"] for e in examples],
                          [e["doc_id"] for e in examples], (np.log((total + 1) / (seen + 1)) + 1) * weights)
-    schema = vectors.select(*others, F.lit(0.0).alias("toxicity"), F.lit(None).cast("array<long>").alias("evidence")).schema
+    return ToxicityModel(kept, index, _calibration(vectors, index))
+
+
+def _vectors(sample: DataFrame, terms: list[bytes]) -> DataFrame:
+    """(doc_id, toxic, terms, counts) of the examples."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[tuple, tuple[float, list[int]]] = {}
+        reader = TermReader(terms)
         for batch in batches:
-            scores = []
-            for terms, counts in zip(batch.column(len(others)).to_pylist(), batch.column(len(others) + 1).to_pylist()):
-                key = (*terms, *counts)
-                if key not in known:
-                    if len(known) > 100_000:
-                        known = {}
-                    known[key] = index.score(dict(zip(terms, counts)))
-                scores.append(known[key])
+            found = [reader.counts(t.as_py()) for t in batch.column(2)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(others)], pa.array([s for s, _ in scores]), pa.array([e for _, e in scores], pa.list_(pa.int64()))],
-                names=[*others, "toxicity", "evidence"])
+                [batch.column(0), batch.column(1), pa.array([list(f) for f in found], pa.list_(pa.int32())),
+                 pa.array([list(f.values()) for f in found], pa.list_(pa.int32()))], names=["doc_id", "toxic", "terms", "counts"])
+
+    return sample.select(F.col("doc_id").cast("long").alias("doc_id"), "toxic", "bytes") \
+        .mapInArrow(run, "doc_id long, toxic int, terms array<int>, counts array<int>")
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
+    """(doc_id, toxicity, evidence) of every row of ``docs``: a score from 0 to 1 and the ids of near examples.
+
+    Null and empty texts get the toxic share of examples without words; without any example every score is one half.
+    Repeated rows are scored each; further columns are ignored.
+    """
+    rows = docs.select("doc_id", F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("bytes"))
+    schema = rows.select("doc_id", F.lit(0.0).alias("toxicity"), F.lit(None).cast("array<long>").alias("evidence")).schema
 
-    return vectors.mapInArrow(run, schema)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = kept_in_process(model.key, lambda: model)
+        for batch in batches:
+            found = [own.score(t.as_py()) for t in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in found], pa.float64()),
+                                              pa.array([e for _, e in found], pa.list_(pa.int64()))], names=["doc_id", "toxicity", "evidence"])
+
+    return rows.mapInArrow(run, schema)
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, text: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """``docs`` without the rows that score ``threshold`` or more, learnt from the labelled ones among them."""
-    keyed = docs.select("doc_id", text_key(text).alias("text_key"), F.col(text).alias("text"))
-    scores = score_toxicity(keyed, keyed, labels)
-    return without(docs, scores.where(F.col("toxicity") >= threshold), text)
+    """``docs`` without the rows that score ``threshold`` or more, learnt from the labelled ones among them.
+
+    Rows are judged where they are, so no text is shuffled, and all columns stay as they are whatever their names. Null and empty texts are
+    kept unless most labelled examples without words are toxic; rows with equal texts are kept or dropped together.
+    """
+    model = fit_toxicity(docs, labels, text)
+    at = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = kept_in_process(model.key, lambda: model)
+        for batch in batches:
+            texts = pc.fill_null(batch.column(at).cast(pa.string()), "").cast(pa.binary())
+            yield batch.filter(pa.array([own.score(t.as_py())[0] < threshold for t in texts], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:
@@ -254,7 +348,7 @@ def held_out(doc_id: str = "doc_id") -> Column:
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score and verdict of every document, learnt from the labels that aren't held out."""
     docs = read_raw(spark, data_dir, "documents").select("doc_id", "text")
-    labels = read_raw(spark, data_dir, "labels").where(~held_out())
-    return (score_toxicity(docs, docs, labels)
+    model = fit_toxicity(docs, read_raw(spark, data_dir, "labels").where(~held_out()))
+    return (score_toxicity(docs, model)
             .select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), F.col("toxicity").alias("score"),
                     (F.col("toxicity") >= THRESHOLD).cast("int").alias("predicted"), "evidence"))

@@ -17,6 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from shopfloor.llm.common import kept_in_process
+
 # Words, and bytes of words, whose ids a task remembers.
 REMEMBERED_WORDS = 300_000
 REMEMBERED_BYTES = 1 << 24
@@ -131,16 +133,9 @@ class WordEncoder:
         return np.frombuffer(ids, self.kind), ends
 
 
-_kept: dict[bytes, WordEncoder] = {}
-
-
 def kept_encoder(tokenizer_json: bytes, single: dict[str, int]) -> WordEncoder:
     """This process's encoder for a tokenizer.
 
-    Spark runs many tasks in one Python process. Loading a tokenizer takes longer than encoding a small
-    partition, so the tasks share the encoder and the words it has learnt.
+    Loading a tokenizer takes longer than encoding a small partition, so tasks share it and the words it has learnt.
     """
-    if tokenizer_json not in _kept:
-        _kept.clear()
-        _kept[tokenizer_json] = WordEncoder(tokenizer_json, single)
-    return _kept[tokenizer_json]
+    return kept_in_process(("words", tokenizer_json), lambda: WordEncoder(tokenizer_json, single))

@@ -23,7 +23,7 @@ from shopfloor.llm.sharding import assign_shards
 from shopfloor.llm.simhash import one_per_group, simhash_groups
 from shopfloor.llm.token_counts import count_tokens
 from shopfloor.llm.token_store import WaveletMatrix, read_documents, with_shard_start, write_token_store
-from shopfloor.llm.toxicity import THRESHOLD, score_toxicity
+from shopfloor.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
 
 SCHEMA = "doc_id long, text string, source string, hits string, _text string, fp long"
 # Words, punctuation and characters made up to reach the unusual branches of the tokenizers.
@@ -143,7 +143,7 @@ def test_toxicity_ranks_held_out_documents(spark):
              for i in range(400)] + [None, ""]
     docs = documents(spark, texts)
     labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(300)] + [(1, None), (None, 1)], "doc_id long, toxic int")
-    score = {r.doc_id: r.toxicity for r in score_toxicity(docs, docs, labels).collect()}
+    score = {r.doc_id: r.toxicity for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
     assert min(score[i] for i in range(300, 400, 4)) > 0.5 > 0.3 > max(score[i] for i in range(301, 400, 4))
     assert 0 <= score[400] == score[401] <= 1
 
@@ -157,7 +157,7 @@ def test_toxicity_learns_from_few_examples(spark):
     docs = documents(spark, texts)
     for first in (0, 440):  # many labels, and few
         labels = spark.createDataFrame([(i, int(kinds[i] is not None)) for i in range(first, 500)], "doc_id long, toxic int")
-        score = {r.doc_id: r.toxicity for r in score_toxicity(docs, docs, labels).collect()}
+        score = {r.doc_id: r.toxicity for r in score_toxicity(docs, fit_toxicity(docs, labels)).collect()}
         found = {i for i in range(501, 600) if score[i] >= THRESHOLD}
         assert found == {i for i in range(501, 600) if kinds[i] == 0 or kinds[i] == 1 and not first}
 
@@ -228,7 +228,7 @@ def test_empty_tables(spark, word_tokenizer):
     items = spark.createDataFrame([], "item_id string, text string")
     vectors = spark.createDataFrame([], "vec_id long, embedding array<float>, label int")
     results = [simhash_groups(docs), one_per_group(docs), count_tokens(docs, word_tokenizer), decontaminate(docs, items),
-               read_documents(with_shard_start(write_token_store(docs, word_tokenizer))), score_toxicity(docs, docs, labels),
+               read_documents(with_shard_start(write_token_store(docs, word_tokenizer))), score_toxicity(docs, fit_toxicity(docs, labels)),
                find_personal_data(docs, train(docs)), assign_shards(docs), drop_boilerplate(docs), embedding_groups(vectors),
                encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))]
     assert [r.count() for r in results] == [0] * len(results)
