@@ -25,9 +25,10 @@ def reject_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without boilerplate lines of their source and repeated passages; ``n_chars`` follows the text."""
-    clean = drop_boilerplate(docs.drop("dropped_lines"))
-    n_chars = F.when(F.col("dropped_lines") > 0, F.char_length("text")).otherwise(F.col("n_chars"))
-    return clean.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).drop("dropped_lines")
+    clean = drop_boilerplate(docs)
+    dropped = clean.columns[-1]
+    n_chars = F.when(F.col(dropped) > 0, F.char_length("text")).otherwise(F.col("n_chars"))
+    return clean.withColumn("n_chars", n_chars.cast(docs.schema["n_chars"].dataType)).drop(dropped)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
