@@ -17,8 +17,11 @@ COSINE = 0.98
 # Different vectors in one cell about, and the cells at most; beyond that cells grow instead.
 CELL = 4096
 MAX_CELLS = 16_384
-# A vector also belongs to the cells whose centre is this much less similar than that of its own.
-SLACK = 0.1
+# A vector also belongs to the cells whose centre is little less similar than that of its own. Two vectors in range of each other differ by 0.2
+# at most, in a direction that hardly ever points along that between two centres. The likely difference falls with the root of the dimensions.
+SLACK = 0.7
+# A cell with more members than this is compared in blocks instead of by a graph.
+CROWDED = 4 * CELL
 DEGREES = (16, 32, 64)
 MIN_RECALL = 0.98
 AUDITED = 1000
@@ -54,13 +57,13 @@ def _cells(distinct: DataFrame) -> DataFrame:
             kinds = batch.column("kind").to_numpy()
             rows, cells, homes = [], [], []
             for kind in np.unique(kinds):
-                own = np.flatnonzero(kinds == kind)
+                own, width = np.flatnonzero(kinds == kind), 1
                 if kind not in matrices:
                     near, best = np.ones((len(own), 1), np.float32), np.zeros(len(own), int)
                 else:
                     near = _matrix(batch.column("embedding").take(pa.array(own))).astype(np.float32) @ matrices[kind].T
-                    best = near.argmax(1)
-                row, at = np.nonzero(near >= near.max(1, keepdims=True) - SLACK)
+                    best, width = near.argmax(1), matrices[kind].shape[1]
+                row, at = np.nonzero(near >= near.max(1, keepdims=True) - SLACK / np.sqrt(max(1, width)))
                 rows.append(own[row])
                 cells.append(at)
                 homes.append(at == best[row])
@@ -96,6 +99,56 @@ def _search(cells: DataFrame, cosine: float, degree: int) -> DataFrame:
     return cells.groupBy("kind", "cell").applyInArrow(run, "node long, root long, n_links long")
 
 
+def _compare(cells: DataFrame, cosine: float) -> DataFrame:
+    """What ``_search`` finds, by comparing all members of every cell; ``n_links`` comes in parts to be added up.
+
+    The members are dealt into blocks, and every two blocks of a cell meet in a task of their own, so no task holds more than two blocks.
+    """
+    sizes = stored(cells.groupBy(F.col("kind").alias("_kind"), F.col("cell").alias("_cell"))
+                   .agg(F.ceil(F.count("*") / CELL).cast("int").alias("blocks")), "cell-sizes")
+    dealt = cells.join(sizes, (F.col("kind") == F.col("_kind")) & (F.col("cell") == F.col("_cell"))) \
+        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
+    meetings = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "kind", "cell", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "block", "home", "node", "copies", "embedding")
+
+    def run(pair: pa.Table) -> pa.Table:
+        exact, block = _matrix(pair.column("embedding")), pair.column("block").to_numpy()
+        copies, home, node = (pair.column(c).to_numpy() for c in ("copies", "home", "node"))
+        low, high = np.flatnonzero(block == block.min()), np.flatnonzero(block == block.max())
+        alone = pair.column("low")[0].as_py() == pair.column("high")[0].as_py()
+        parent, links = np.arange(len(node)), np.zeros(len(node), np.int64)
+        if alone or low[0] != high[0]:  # else the other block is empty
+            for start in range(0, len(low), QUERIES):
+                own = low[start:start + QUERIES]
+                near = exact[own] @ exact[high].T >= cosine
+                links[own] += near @ copies[high]
+                if not alone:
+                    links[high] += copies[own] @ near
+                row, at = np.nonzero(near)
+                join_groups(parent, own[row], high[at])
+        return pa.table({"node": node, "root": node[parent], "n_links": pa.array(links - alone, mask=~home)})
+
+    return meetings.groupBy("kind", "cell", "low", "high").applyInArrow(run, "node long, root long, n_links long")
+
+
+def _neighbours(cells: DataFrame, cosine: float, degree: int) -> DataFrame:
+    """(node, root, n_links) of every cell, by a graph or, where it is crowded, by comparing blocks."""
+    crowded = stored(cells.groupBy("kind", "cell").agg(F.count("*").alias("members")).where(F.col("members") > CROWDED)
+                     .select("kind", "cell"), "crowded")
+    if crowded.isEmpty():
+        return _search(cells, cosine, degree)
+    graph = _search(cells.join(crowded, ["kind", "cell"], "left_anti"), cosine, degree)
+    return _added_up(graph.union(_compare(cells.join(crowded, ["kind", "cell"], "left_semi"), cosine)))
+
+
+def _added_up(found: DataFrame) -> DataFrame:
+    """``found`` with all links of a node in one of its rows."""
+    counted = found.where("n_links is not null").groupBy("node").agg(F.sum("n_links").alias("n_links"))
+    joined = found.where("node != root").select("node", "root", F.lit(None).cast("long").alias("n_links")).distinct()
+    return counted.select("node", F.col("node").alias("root"), "n_links").union(joined)
+
+
 def measured_recall(distinct: DataFrame, links: DataFrame, cosine: float = COSINE, audited: int = AUDITED) -> float:
     """Links found for some vectors as a share of those that comparing them with every vector finds."""
     sample = (distinct.select("node", "kind", "embedding").join(links.where("n_links is not null"), "node")
@@ -129,7 +182,7 @@ def embedding_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
     other rows, equal vectors included, ``component_id`` is the smallest vec_id reachable over
     links, and ``kept`` marks the row that has it. Null and zero vectors, those with null or non-finite
     components, and rows without a label or an id have no links. Vectors of different length are not compared. The search is
-    repeated on a denser graph until an audit finds nearly all links. Further columns are ignored.
+    repeated on a denser graph until an audit finds nearly all links, and if none will do, all vectors of a label are compared. Further columns are ignored.
     """
     rows = vectors.select("vec_id", "label", F.col("embedding").cast("array<double>").alias("embedding"))
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
@@ -140,9 +193,11 @@ def embedding_groups(vectors: DataFrame, cosine: float = COSINE) -> DataFrame:
                       .withColumn("node", F.monotonically_increasing_id()), "vectors")
     cells = stored(_cells(distinct), "cells")
     for degree in DEGREES:
-        found = stored(_search(cells, cosine, degree), "neighbours")
+        found = stored(_neighbours(cells, cosine, degree), "neighbours")
         if measured_recall(distinct, found, cosine) >= MIN_RECALL:
             break
+    else:  # no graph finds enough, so all vectors of a label are compared
+        found = stored(_added_up(_compare(distinct.select(F.lit(0).alias("cell"), F.lit(True).alias("home"), "*"), cosine)), "neighbours")
     component = stored(connected_components(found, "node", "root"), "components")
     groups = (distinct.join(found.where("n_links is not null").select("node", "n_links"), "node").join(component, "node", "left")
               .select("kind", "embedding", "n_links", F.coalesce("component", "node").alias("component")))

@@ -149,12 +149,33 @@ def _shard_links(members: list[int], radius: int) -> list[tuple[int, int]]:
     return [(x, root(x)) for x in parent if parent[x] != x]
 
 
+def _swept_links(members: np.ndarray, radius: int) -> list[tuple[int, int]]:
+    """(member, first member of its group) for the linked fingerprints of a crowded shard.
+
+    A group grows by sweeping the members that no group has yet. In a dense crowd these soon run out, where a tree
+    would visit most of its nodes for every member.
+    """
+    links, rest = [], np.unique(members)
+    while len(rest):
+        first, rest = rest[0], rest[1:]
+        todo = [first]
+        while todo and len(rest):
+            near = np.bitwise_count(rest ^ todo.pop()) <= radius
+            if near.any():
+                todo += list(rest[near])
+                links += [(x, first) for x in rest[near]]
+                rest = rest[~near]
+    return links
+
+
 def _links(shards: DataFrame, radius: int) -> DataFrame:
     """Spanning links (fp, near) of every shard. Tasks hold one shard's tree at a time."""
     rows = shards.repartition("mask", "shard").sortWithinPartitions("mask", "shard")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def links(shard: np.ndarray) -> list[tuple[int, int]]:
+            if len(shard) > SHARD_MEMBERS:
+                return _swept_links(shard.view(np.uint64), radius)
             return _shard_links(shard.view(np.uint64).tolist(), radius) if len(shard) > 1 else []
 
         open_key, held = None, []
@@ -194,25 +215,24 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
 
     The number of blocks follows the number of fingerprints, so that evenly spread ones make
     shards of a few members. Shards that are still large, because texts share much of their
-    wording, are dealt anew by narrower blocks until they are small or the blocks are single
-    bits wide.
+    wording, are dealt anew once by narrower blocks, and what stays crowded is swept. A fingerprint is
+    therefore copied a fixed number of times at most, whatever it resembles.
     """
-    blocks = max_bits + 2
+    blocks, dealt_anew = max_bits + 2, False
     while prints.count() >> (64 * (blocks - max_bits) // blocks) > 16:
         blocks += 1
     links = None
     while True:
         shards = _sharded(prints, blocks, max_bits)
         sizes = shards.groupBy("mask", "shard").agg(F.count("*").alias("members")).where("members > 1")
-        last = blocks >= 4 * max_bits
         large = sizes.where(F.col("members") > SHARD_MEMBERS).select("mask", "shard")
-        any_large = not last and not large.isEmpty()
+        any_large = not dealt_anew and not large.isEmpty()
         found = _links(shards.join(large, ["mask", "shard"], "left_anti") if any_large else shards, max_bits)
         links = found if links is None else links.union(found)
         if not any_large:
             return links
         prints = stored(shards.join(large, ["mask", "shard"], "left_semi").select("fp").distinct(), "prints")
-        blocks += 2
+        blocks, dealt_anew = blocks + 2, True
 
 
 def simhash_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",

@@ -12,6 +12,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from shopfloor.llm import embedding_dedup
 from shopfloor.llm.common import tokenizer_file
 from shopfloor.llm.components import connected_components
 from shopfloor.llm.decontamination import decontaminate, mark_contamination
@@ -20,7 +21,7 @@ from shopfloor.llm.line_dedup import drop_boilerplate
 from shopfloor.llm.personal_data import KINDS, find_personal_data, train
 from shopfloor.llm.sentence_pieces import encode_pieces
 from shopfloor.llm.sharding import assign_shards
-from shopfloor.llm.simhash import one_per_group, simhash_groups
+from shopfloor.llm.simhash import fingerprint_links, one_per_group, simhash_groups
 from shopfloor.llm.token_counts import count_tokens
 from shopfloor.llm.token_store import WaveletMatrix, read_documents, with_shard_start, write_token_store
 from shopfloor.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
@@ -232,3 +233,50 @@ def test_empty_tables(spark, word_tokenizer):
                find_personal_data(docs, train(docs)), assign_shards(docs), drop_boilerplate(docs), embedding_groups(vectors),
                encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))]
     assert [r.count() for r in results] == [0] * len(results)
+
+
+@pytest.mark.parametrize("case", ["graph", "crowded", "failed audit"])
+def test_embedding_links_over_several_cells(spark, monkeypatch, case):
+    """Small cells at 384 dimensions: few copies of each vector, and no link lost however it is found."""
+    monkeypatch.setattr(embedding_dedup, "CELL", 60)
+    monkeypatch.setattr(embedding_dedup, "CROWDED", 70 if case == "crowded" else 10_000)
+    if case == "failed audit":
+        monkeypatch.setattr(embedding_dedup, "measured_recall", lambda *_: 0.0)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(300, 384))
+    vectors = np.array([centres[i % 300] + rng.normal(size=384) * 0.11 for i in range(1200)] + [centres[0]] * 3, np.float32)
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>, label int")
+    got = {r.vec_id: r for r in embedding_groups(frame).collect()}
+    unit = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    near = unit @ unit.T >= 0.98
+    expected = near.sum(1) - 1
+    found = np.array([got[i].n_links for i in range(len(vectors))])
+    assert (found <= expected).all() and found.sum() >= (0.98 if case == "graph" else 1) * expected.sum() > 0
+    distinct = frame.limit(1200).selectExpr("1L kind", "cast(embedding as array<double>) embedding", "1L copies", "vec_id node")
+    assert embedding_dedup._cells(distinct).count() <= 12 * 1200
+
+
+def test_many_fingerprints_of_one_template(spark):
+    """A crowd of fingerprints a few bits around one: few copies of each, and the groups of a plain search."""
+    rng = np.random.default_rng(6)
+    base, flips = rng.integers(0, 1 << 63, dtype=np.uint64), rng.integers(0, 64, (6000, 7)).astype(np.uint64)
+    crowd = np.unique(np.bitwise_xor.reduce(np.left_shift(np.uint64(1), flips), axis=1) ^ base)
+    prints = [int(x) for x in crowd.view(np.int64)]
+    links = fingerprint_links(spark.createDataFrame([(x,) for x in prints], "fp long"))
+    component = {r.node: r.component for r in connected_components(links, "fp", "near").collect()}
+    groups = {}
+    for i, x in enumerate(crowd):
+        for j in np.flatnonzero(np.bitwise_count(crowd ^ x) <= 4):
+            groups.setdefault(i, set()).add(int(j))
+    todo, seen = [], {}
+    for i in range(len(crowd)):
+        todo = [i] if i not in seen else []
+        while todo:
+            at = todo.pop()
+            if at not in seen:
+                seen[at] = i
+                todo += groups[at] - seen.keys()
+    names = {}
+    for i, x in enumerate(prints):
+        assert names.setdefault(seen[i], component.get(x, x)) == component.get(x, x)
+    assert len(set(names.values())) == len(names)
