@@ -12,7 +12,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +35,11 @@ LENGTH_WEIGHT = 0.5
 NEIGHBOURS = 32
 THRESHOLD = 0.3
 BLOCK = 1024
-REMEMBERED_WORDS = 300_000
+# Words whose terms, and term counts whose scores a process remembers.
+REMEMBERED_WORDS = 200_000
+REMEMBERED_TEXTS = 10_000
 # Bytes of the longest run of letters taken for one word, and the first letter of the scripts that put no spaces between words.
 LONGEST_WORD = 40
-REMEMBERED_TEXTS = 100_000
 NO_SPACES = "\u0e00"
 
 # A-Z become lower case; other ASCII characters that are no letters become spaces.
@@ -68,12 +69,24 @@ class TermReader:
         self.terms = {t: i for i, t in enumerate(terms)}
         self.words: dict[bytes, tuple[int, ...]] = {}
 
-    def counts(self, text: bytes) -> dict[int, int]:
-        words = text.translate(LETTERS).split()
+    def _known(self, words: set[bytes]) -> dict[bytes, tuple[int, ...]]:
+        """The terms of words seen before, these included."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words = {}
-        for word in set(words).difference(self.words):
+        for word in words.difference(self.words):
             self.words[word] = tuple(self.terms[t] for t in word_terms(word) if t in self.terms)
+        return self.words
+
+    def held(self, text: bytes) -> list[int]:
+        """The different terms of a text."""
+        words = set(text.translate(LETTERS).split())
+        found = set().union(*filter(None, map(self._known(words).__getitem__, words)))
+        return [*found, len(self.terms)] if words else []
+
+    def counts(self, text: bytes) -> dict[int, int]:
+        """The terms of a text and how often it has each."""
+        words = text.translate(LETTERS).split()
+        self._known(set(words))
         found: Counter[int] = Counter()
         for ids in filter(None, map(self.words.__getitem__, words)):
             found.update(ids)
@@ -82,6 +95,11 @@ class TermReader:
         return found
 
 
+def packed(counts: dict[int, int]) -> bytes:
+    """Term counts as bytes, which take much less memory than their numbers."""
+    return np.array(sorted(counts.items()), np.int32).tobytes()
+
+
 class ExampleIndex:
     """Labelled examples as an inverted index with the highest weight of each term and block.
 
@@ -100,7 +118,7 @@ class ExampleIndex:
         self.neighbours = min(NEIGHBOURS, max(1, sum(toxic) // 2))
         self.nothing = nothing
         keys = sorted(entries)  # alike vectors come to lie in the same blocks
-        self.places = {k: i for i, k in enumerate(keys)}
+        self.places = {packed(dict(k)): i for i, k in enumerate(keys)}
         self.toxic, self.count = (np.array([entries[k][i] for k in keys], float) for i in (0, 1))
         self.ids = [entries[k][2] for k in keys]
         n_blocks = -(-len(keys) // BLOCK)
@@ -154,7 +172,7 @@ class ExampleIndex:
         rows, cosines = self.nearest(counts, self.neighbours + own)
         toxic, count = self.toxic[rows], self.count[rows]
         if own:
-            at = rows == self.places[tuple(sorted(counts.items()))]
+            at = rows == self.places[packed(counts)]
             toxic, count = toxic - at * own_label, count - at
         used = np.clip(self.neighbours - (np.cumsum(count) - count), 0, count)  # equal examples fill several places
         votes = used / (1.05 - np.minimum(cosines, 1)) ** 2
@@ -200,7 +218,7 @@ def _documents_with(docs: DataFrame, terms: list[bytes]) -> tuple[int, np.ndarra
         for batch in batches:
             total += batch.num_rows
             for text in batch.column(0):
-                seen[list(reader.counts(text.as_py()))] += 1
+                seen[reader.held(text.as_py())] += 1
         held = np.flatnonzero(seen)
         yield pa.RecordBatch.from_arrays([pa.array([-1, *held.tolist()]), pa.array([total, *seen[held].tolist()])], names=["term", "seen"])
 
@@ -239,19 +257,23 @@ def _calibration(examples: DataFrame, index: ExampleIndex) -> tuple[np.ndarray,
 
 
 class ToxicityModel:
-    """Scores texts by an index of examples; travels to the tasks with the job."""
+    """Scores texts by an index of examples."""
 
     def __init__(self, terms: list[bytes], index: ExampleIndex, calibration: tuple[np.ndarray, np.ndarray]):
         self.terms, self.index, self.calibration = terms, index, calibration
-        self.key = "toxicity", uuid.uuid4().hex
         self.reader: TermReader | None = None
-        self.known: dict[tuple, tuple[float, list[int]]] = {}
+        self.known: dict[bytes, tuple[float, list[int]]] = {}
+
+    def shared(self, spark: SparkSession) -> Callable[[], ToxicityModel]:
+        """What gives tasks this model; each process loads it once."""
+        sent, key = spark.sparkContext.broadcast(self), ("toxicity", uuid.uuid4().hex)
+        return lambda: kept_in_process(key, lambda: sent.value)
 
     def score(self, text: bytes) -> tuple[float, list[int]]:
         """Toxicity from 0 to 1 and the ids of the nearest examples."""
         self.reader = self.reader or TermReader(self.terms)
         counts = self.reader.counts(text)
-        key = tuple(sorted(counts.items()))
+        key = packed(counts)
         if key not in self.known:
             if len(self.known) > REMEMBERED_TEXTS:
                 self.known = {}
@@ -285,7 +307,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, text: str = "text", max_exa
     examples = vectors.collect()
     index = ExampleIndex([dict(zip(e["terms"], e["counts"])) for e in examples], [e["toxic"] for e in examples],
                          [e["doc_id"] for e in examples], (np.log((total + 1) / (seen + 1)) + 1) * weights)
-    return ToxicityModel(kept, index, _calibration(vectors, index))
+    calibration = _calibration(vectors, index)
+    index.places = {}  # only calibration needs them
+    return ToxicityModel(kept, index, calibration)
 
 
 def _vectors(sample: DataFrame, terms: list[bytes]) -> DataFrame:
@@ -311,9 +335,10 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text") ->
     """
     rows = docs.select("doc_id", F.coalesce(F.col(text).cast("string"), F.lit("")).cast("binary").alias("bytes"))
     schema = rows.select("doc_id", F.lit(0.0).alias("toxicity"), F.lit(None).cast("array<long>").alias("evidence")).schema
+    shared = model.shared(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = kept_in_process(model.key, lambda: model)
+        own = shared()
         for batch in batches:
             found = [own.score(t.as_py()) for t in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([s for s, _ in found], pa.float64()),
@@ -328,11 +353,11 @@ def drop_toxic(docs: DataFrame, labels: DataFrame, text: str = "text", threshold
     Rows are judged where they are, so no text is shuffled, and all columns stay as they are whatever their names. Null and empty texts are
     kept unless most labelled examples without words are toxic; rows with equal texts are kept or dropped together.
     """
-    model = fit_toxicity(docs, labels, text)
+    shared = fit_toxicity(docs, labels, text).shared(docs.sparkSession)
     at = docs.columns.index(text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = kept_in_process(model.key, lambda: model)
+        own = shared()
         for batch in batches:
             texts = pc.fill_null(batch.column(at).cast(pa.string()), "").cast(pa.binary())
             yield batch.filter(pa.array([own.score(t.as_py())[0] < threshold for t in texts], pa.bool_()))
