@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfloor.jobs import table_location, tables
-from shopfloor.plans import audit, forecast
+from shopfloor.plans import audit, forecast, workload
 from shopfloor.plans import delivery as D
 from shopfloor.plans import recipes as R
 from shopfloor.sources.sinks import add_version, latest_version, replace_bucketed_table, replace_table
@@ -148,6 +148,10 @@ def courier_hourly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.courier_hourly_load(*tables(spark, data_dir, RO))
 
 
+def peak_workload(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workload.peak_workload(*tables(spark, data_dir, CO, RO))
+
+
 def daily_delivery_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.daily_delivery_kpis(*tables(spark, data_dir, CO, RO, "pizza_names"))
 

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.jobs import table_location, tables
-from shopfloor.plans import baskets, segments
+from shopfloor.plans import baskets, customer_value, segments
 from shopfloor.plans import loyalty as L
 from shopfloor.sources.sinks import replace_table
 
@@ -93,3 +93,16 @@ def product_affinity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(*tables(spark, data_dir, "purchases", "menu"))
+
+
+def product_recommendations(spark: SparkSession, data_dir: str, k: int = 3, output_dir: str | None = None) -> DataFrame:
+    """Recommend ``k`` products to each customer; the closeness of all products is stored and read back."""
+    purchases, menu = tables(spark, data_dir, "purchases", "menu")
+    closeness = replace_table(baskets.product_closeness(purchases, menu),
+                              table_location(spark, output_dir, "loyalty", "product_closeness"))
+    return baskets.product_recommendations(purchases, menu, closeness, k=k)
+
+
+def customer_value_forecast(spark: SparkSession, data_dir: str, as_of: dt.date | str = dt.date(2023, 10, 2),
+                            days: int = 90) -> DataFrame:
+    return customer_value.customer_value_forecast(*tables(spark, data_dir, "purchases", "menu"), as_of=as_of, days=days)

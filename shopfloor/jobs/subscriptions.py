@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopfloor.jobs import table_location, tables
 from shopfloor.plans import billing as B
-from shopfloor.plans import journeys
+from shopfloor.plans import journeys, retention
 from shopfloor.plans import subscriptions as S
 from shopfloor.sources.sinks import replace_table
 
@@ -116,3 +116,18 @@ def trial_cohort_outcomes(spark: SparkSession, data_dir: str, days: int = 7) ->
 
 def recurring_revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return B.recurring_revenue_bridge(*tables(spark, data_dir, "subscriptions", "plans"))
+
+
+def plan_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.plan_survival(*tables(spark, data_dir, "subscriptions"))
+
+
+def retention_test_groups(spark: SparkSession, data_dir: str, as_of: dt.date | str = dt.date(2021, 12, 31), seed: int = 42,
+                          output_dir: str | None = None) -> DataFrame:
+    """Split the active customers into two groups and store them, so that outcomes can be compared later.
+
+    Every date and seed keeps its own table: drawing new groups leaves those of a running test alone.
+    """
+    groups = retention.retention_test_groups(*tables(spark, data_dir, "subscriptions"), as_of=as_of, seed=seed)
+    return replace_table(groups, table_location(spark, output_dir, "subscriptions", "retention_test_groups",
+                                                f"as_of={as_of}", f"seed={seed}"))

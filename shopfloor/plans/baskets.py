@@ -8,7 +8,7 @@ baskets, not on the number of visits.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators.lookup import checked_broadcast
@@ -22,16 +22,21 @@ def distinct_baskets(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     return visits.groupBy("products").agg(F.count(F.lit(1)).alias("baskets"))
 
 
-def product_affinity(purchases: DataFrame, menu: DataFrame) -> DataFrame:
-    """Pairs of products found in one basket, with both confidences and the lift.
+def pair_counts(kinds: DataFrame) -> DataFrame:
+    """Baskets that hold both ``product_a`` and ``product_b``, where a is not after b.
 
     Products count on their own as pairs with themselves, so one aggregation gives the counts of pairs and products.
     """
-    kinds = distinct_baskets(purchases, menu)
     pairs = F.flatten(F.transform("products", lambda a, i: F.transform(
         F.slice("products", i + 1, F.size("products")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
-    counts = kinds.select(F.explode(pairs).alias("p"), "baskets") \
+    return kinds.select(F.explode(pairs).alias("p"), "baskets") \
         .groupBy(F.col("p.a").alias("product_a"), F.col("p.b").alias("product_b")).agg(F.sum("baskets").alias("baskets"))
+
+
+def product_affinity(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Pairs of products found in one basket, with both confidences and the lift."""
+    kinds = distinct_baskets(purchases, menu)
+    counts = pair_counts(kinds)
     single = counts.filter(F.col("product_a") == F.col("product_b"))
     with_a = single.select("product_a", F.col("baskets").alias("n_a"))
     with_b = single.select("product_b", F.col("baskets").alias("n_b"))
@@ -42,6 +47,42 @@ def product_affinity(purchases: DataFrame, menu: DataFrame) -> DataFrame:
                        (F.col("baskets") / F.col("n_b")).alias("b_to_a"), lift.alias("lift"))
 
 
+def product_closeness(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """For each product, the products it shares baskets with (``because_of``), numbered by ``place`` from the closest on.
+
+    ``score`` is the share of baskets with either product that hold both. Place 0 is the product itself.
+    """
+    counts = pair_counts(distinct_baskets(purchases, menu))
+    single = counts.filter(F.col("product_a") == F.col("product_b"))
+    both = counts.join(single.select("product_a", F.col("baskets").alias("n_a")), "product_a") \
+        .join(single.select("product_b", F.col("baskets").alias("n_b")), "product_b") \
+        .withColumn("score", F.col("baskets") / (F.col("n_a") + F.col("n_b") - F.col("baskets")))
+    ways = F.array_distinct(F.array(*[F.struct(F.col(x).alias("product_name"), F.col(y).alias("because_of"))
+                                      for x, y in (("product_a", "product_b"), ("product_b", "product_a"))]))
+    itself = F.col("product_name") == F.col("because_of")
+    closest = Window.partitionBy("product_name").orderBy(itself.desc(), F.desc("score"), "because_of")
+    return both.select(F.explode(ways).alias("w"), "score").select("w.*", "score") \
+        .withColumn("place", F.row_number().over(closest) - 1)
+
+
+def product_recommendations(purchases: DataFrame, menu: DataFrame, closeness: DataFrame, k: int = 3) -> DataFrame:
+    """Up to ``k`` products per customer that they never bought, closest first to something they did buy.
+
+    ``closeness`` comes from ``product_closeness``. Purchases meet by customer once; all later steps keep that partitioning.
+    """
+    names = checked_broadcast(menu.select("product_id", "product_name"))
+    near = checked_broadcast(closeness)
+    bought = purchases.join(names, "product_id").groupBy("customer_id").agg(F.collect_set("product_name").alias("products")) \
+        .select("customer_id", F.explode("products").alias("because_of"))
+    # The smallest place is the closest product bought; place 0 means that the customer has the product already.
+    candidates = bought.join(near.select("because_of", "product_name", "place"), "because_of") \
+        .groupBy("customer_id", "product_name").agg(F.min("place").alias("place")).filter("place > 0") \
+        .join(near, ["product_name", "place"])
+    rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_name"))
+    return candidates.withColumn("rank_no", rank).filter(F.col("rank_no") <= k) \
+        .select("customer_id", "rank_no", "product_name", "score", "because_of")
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 PRODUCT_AFFINITY_SQL = """
@@ -57,3 +98,19 @@ SELECT product_a, product_b, baskets, baskets / x.n AS a_to_b, baskets / y.n AS
        baskets::DOUBLE * every.n / (x.n::DOUBLE * y.n) AS lift
 FROM pairs JOIN single x ON product_a = x.product_name JOIN single y ON product_b = y.product_name, every
 """
+
+PRODUCT_RECOMMENDATIONS_SQL = """
+WITH items AS (SELECT DISTINCT customer_id, order_date, product_name AS p FROM purchases JOIN menu USING (product_id)),
+single AS (SELECT p, count(*) AS n FROM items GROUP BY 1),
+pairs AS (
+  SELECT a.p AS a, b.p AS b, count(*) AS n FROM items a JOIN items b USING (customer_id, order_date) WHERE a.p <> b.p GROUP BY 1, 2),
+near AS (SELECT a, b, pairs.n / (x.n + y.n - pairs.n) AS score FROM pairs JOIN single x ON a = x.p JOIN single y ON b = y.p),
+bought AS (SELECT DISTINCT customer_id, p FROM items),
+best AS (
+  SELECT customer_id, b AS product_name, score, a AS because_of FROM bought JOIN near ON p = a
+  WHERE (customer_id, b) NOT IN (SELECT (customer_id, p) FROM bought)
+  QUALIFY row_number() OVER (PARTITION BY customer_id, b ORDER BY score DESC, a) = 1)
+SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY score DESC, product_name)::INTEGER AS rank_no,
+       product_name, score, because_of
+FROM best QUALIFY rank_no <= 3
+"""

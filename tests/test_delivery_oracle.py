@@ -8,6 +8,7 @@ from shopfloor.jobs import delivery as jobs
 from shopfloor.plans import audit as A
 from shopfloor.plans import delivery as D
 from shopfloor.plans import recipes as R
+from shopfloor.plans import workload
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
 
 CASES = [
@@ -38,6 +39,7 @@ CASES = [
     (jobs.daily_delivery_kpis, D.DAILY_DELIVERY_KPIS_SQL),
     (jobs.courier_utilisation, D.COURIER_UTILISATION_SQL),
     (jobs.courier_hourly_load, D.COURIER_HOURLY_LOAD_SQL),
+    (jobs.peak_workload, workload.PEAK_WORKLOAD_SQL),
     (jobs.revenue, D.REVENUE_SQL),
     (jobs.revenue_with_extras, D.REVENUE_WITH_EXTRAS_SQL),
     (jobs.delivery_profit, D.DELIVERY_PROFIT_SQL),

@@ -25,6 +25,7 @@ CASES = [
     (jobs.member_purchase_rank, L.MEMBER_PURCHASE_RANK_SQL),
     (jobs.customer_loyalty_profile, L.CUSTOMER_LOYALTY_PROFILE_SQL),
     (jobs.product_affinity, baskets.PRODUCT_AFFINITY_SQL),
+    (jobs.product_recommendations, baskets.PRODUCT_RECOMMENDATIONS_SQL),
     (jobs.customer_segments, segments.CUSTOMER_SEGMENTS_SQL),
 ]
 

@@ -7,6 +7,7 @@ import pytest
 from shopfloor.jobs import subscriptions as jobs
 from shopfloor.plans import billing as B
 from shopfloor.plans import journeys
+from shopfloor.plans import retention
 from shopfloor.plans import subscriptions as S
 from tests.compare import diff, rows_of_duckdb, rows_of_spark
 
@@ -33,6 +34,7 @@ CASES = [
     (jobs.recurring_revenue_bridge, B.RECURRING_REVENUE_BRIDGE_SQL),
     (jobs.journey_tree, journeys.JOURNEY_TREE_SQL),
     (jobs.trial_cohort_outcomes, journeys.TRIAL_COHORT_OUTCOMES_SQL),
+    (jobs.plan_survival, retention.PLAN_SURVIVAL_SQL),
 ]
 
 
