@@ -50,7 +50,8 @@ def product_affinity(purchases: DataFrame, menu: DataFrame) -> DataFrame:
 def product_closeness(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """For each product, the products it shares baskets with (``because_of``), numbered by ``place`` from the closest on.
 
-    ``score`` is the share of baskets with either product that hold both. Place 0 is the product itself.
+    ``score`` is the share of baskets with either product that hold both. Place 0 is the product itself. ``turn`` numbers the
+    same pairs the other way round: 1 is the product closest to ``because_of``.
     """
     counts = pair_counts(distinct_baskets(purchases, menu))
     single = counts.filter(F.col("product_a") == F.col("product_b"))
@@ -61,8 +62,9 @@ def product_closeness(purchases: DataFrame, menu: DataFrame) -> DataFrame:
                                       for x, y in (("product_a", "product_b"), ("product_b", "product_a"))]))
     itself = F.col("product_name") == F.col("because_of")
     closest = Window.partitionBy("product_name").orderBy(itself.desc(), F.desc("score"), "because_of")
+    reaches = Window.partitionBy("because_of").orderBy(itself.desc(), F.desc("score"), "product_name")
     return both.select(F.explode(ways).alias("w"), "score").select("w.*", "score") \
-        .withColumn("place", F.row_number().over(closest) - 1)
+        .withColumn("place", F.row_number().over(closest) - 1).withColumn("turn", F.row_number().over(reaches) - 1)
 
 
 def product_recommendations(purchases: DataFrame, menu: DataFrame, closeness: DataFrame, k: int = 3) -> DataFrame:
@@ -73,11 +75,12 @@ def product_recommendations(purchases: DataFrame, menu: DataFrame, closeness: Da
     names = checked_broadcast(menu.select("product_id", "product_name"))
     near = checked_broadcast(closeness)
     bought = purchases.join(names, "product_id").groupBy("customer_id").agg(F.collect_set("product_name").alias("products")) \
-        .select("customer_id", F.explode("products").alias("because_of"))
+        .select("customer_id", F.size("products").alias("owned"), F.explode("products").alias("because_of"))
     # The smallest place is the closest product bought; place 0 means that the customer has the product already.
-    candidates = bought.join(near.select("because_of", "product_name", "place"), "because_of") \
-        .groupBy("customer_id", "product_name").agg(F.min("place").alias("place")).filter("place > 0") \
-        .join(near, ["product_name", "place"])
+    # Of what is closest to a product, at most the other products bought are passed over, so later turns can't win.
+    candidates = bought.join(near.select("because_of", "product_name", "place", "turn"), "because_of") \
+        .filter(F.col("turn") < F.col("owned") + k).groupBy("customer_id", "product_name").agg(F.min("place").alias("place")).filter("place > 0") \
+        .join(near.drop("turn"), ["product_name", "place"])
     rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_name"))
     return candidates.withColumn("rank_no", rank).filter(F.col("rank_no") <= k) \
         .select("customer_id", "rank_no", "product_name", "score", "because_of")
