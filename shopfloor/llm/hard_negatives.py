@@ -70,7 +70,7 @@ def best_of_tile(scores: np.ndarray, allowed: np.ndarray, ids: np.ndarray, k: in
 def merged(lists: list[tuple[np.ndarray, np.ndarray]], k: int) -> tuple[np.ndarray, np.ndarray]:
     """The first ``k`` of several short lists of (scores, ids) per row, highest scores and then lowest ids first."""
     scores, ids = (np.concatenate(side, axis=1) for side in zip(*lists))
-    order = np.lexsort((ids, -scores), axis=1)[:, :k]
+    order = np.lexsort((ids, ~scores), axis=1)[:, :k]  # unlike -scores, ~scores also puts NOTHING, the lowest integer, last
     return np.take_along_axis(scores, order, 1), np.take_along_axis(ids, order, 1)
 
 

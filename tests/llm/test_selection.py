@@ -116,6 +116,14 @@ def test_ties_in_a_tile_go_to_the_first():
     assert {(s, i) for s, i in zip(scores[0], ids[0])} == {(5, 1), (5, 3)}
 
 
+def test_negatives_are_found_in_any_tile(spark, monkeypatch):
+    monkeypatch.setattr("shopfloor.llm.hard_negatives.CANDIDATE_TILE", 8)  # most tiles hold no row of a rare label
+    rng = np.random.default_rng(5)
+    rows = [(i, int(i % 20 == 0), [float(x) for x in rng.normal(size=6)]) for i in range(120)]
+    frame = spark.createDataFrame(rows, "vec_id long, label int, embedding array<float>").coalesce(1)
+    assert {tuple(r) for r in mine_hard_negatives(frame, F.col("vec_id") % 3 == 0).collect()} == expected_negatives(rows)
+
+
 def expected_negatives(rows):
     whole = [(i, label, [int(np.floor(256 * float(x))) for x in v]) for i, label, v in rows
              if i is not None and label is not None and v is not None and all(x is not None and np.isfinite(x) for x in v)]
