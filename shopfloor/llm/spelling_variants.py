@@ -51,7 +51,8 @@ def near_words(words: DataFrame) -> DataFrame:
     right = _signatures(words, F.array(length, length - 1)).select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
     # Of two equally long words each is on the left once, of others only the shorter one.
     once = (F.char_length("word") < F.char_length("other")) | (F.col("word") < F.col("other"))
-    pairs = left.join(right, (left["key"] == right["key"]) & once & (F.levenshtein("word", "other", 1) == 1)) \
+    # Every word has dozens of signatures. Spark sees only the small table of words and would send all of them to every task.
+    pairs = left.join(right.hint("merge"), (left["key"] == right["key"]) & once & (F.levenshtein("word", "other", 1) == 1)) \
         .select("word", "n", "other", "other_n").distinct()
     turned = F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"), F.col("word").alias("other"), F.col("n").alias("other_n"))
     return pairs.select(F.explode(F.array(F.struct(*pairs.columns), turned)).alias("p")).select("p.*")
@@ -65,7 +66,7 @@ def _roots(forms: DataFrame) -> DataFrame:
     links = stored(forms.select("word", F.col("form").alias("root")), "forms")
     while True:
         further = links.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        ahead = stored(links.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "forms")
+        ahead = stored(links.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "forms")
         links = ahead.select("word", "root")
         if not ahead.where("moved").head(1):
             return links
@@ -89,4 +90,4 @@ def spelling_variants(words: DataFrame, word: str = "word", min_length: int = MI
         "word", "n", F.coalesce("n_near", F.lit(0)).alias("n_near"), F.when(usual, F.col("best.other")).alias("form"),
         F.when(usual, -F.col("best.minus_n")).alias("form_n")), "near-words")
     roots = _roots(formed.where("form is not null"))
-    return formed.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return formed.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

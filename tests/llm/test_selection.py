@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.llm.hard_negatives import best_of_tile, mine_hard_negatives, strassen
 from shopfloor.llm.mixing import mix_sources
-from shopfloor.llm.spelling_variants import spelling_variants
+from shopfloor.llm.spelling_variants import near_words, spelling_variants
 
 DOCS = "doc_id long, text string, source string, size string, place long, taken long"
 
@@ -102,6 +102,13 @@ def test_variants_equal_brute_force(spark):
     assert spelling_variants(spark.createDataFrame([], "word string")).collect() == []
 
 
+def test_signatures_are_not_sent_to_every_task(spark, tmp_path):
+    spark.createDataFrame([("letters", 2), ("lettters", 3)], "word string, n long").write.parquet(f"{tmp_path}/words")
+    near = near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert {tuple(r) for r in near.collect()} == {("letters", 2, "lettters", 3), ("lettters", 3, "letters", 2)}
+
+
 @pytest.mark.parametrize("shape", [(1, 1, 1), (33, 65, 70), (130, 67, 35), (64, 128, 256)])
 def test_strassen_is_exact(shape):
     rng = np.random.default_rng(3)
