@@ -1,10 +1,9 @@
 """Product recipes and per-line modifiers: decoding id lists into components.
 
 Recipes and modifiers are comma-separated component ids. They are parsed once
-into ``array<int>`` and handled with array functions; where names are needed the
-ids are exploded next to their position, joined to the broadcast component
-lookup and regrouped on the same ``order_id`` partitioning, so no step needs a
-second shuffle of the order lines.
+into ``array<int>`` and handled with array functions. Names of a line's components are
+looked up in one small map, so lines are shuffled once, to number them, and never
+multiplied by their components.
 """
 
 from __future__ import annotations
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions.cleaning import id_list
 from shopfloor.operators.lookup import checked_broadcast
+from shopfloor.operators.partitions import partitions_for
 from shopfloor.plans.delivery import clean_order_lines, delivered_lines
 
 
@@ -68,32 +68,35 @@ def numbered_lines(customer_orders: DataFrame, pizza_names: DataFrame) -> DataFr
     element by element), which gives identical lines consecutive numbers.
     """
     names = checked_broadcast(pizza_names.select("pizza_id", "pizza_name"))
-    lines = clean_order_lines(customer_orders).join(names, "pizza_id")
+    lines = clean_order_lines(customer_orders.repartition(partitions_for(customer_orders), "order_id")).join(names, "pizza_id")
     w = Window.partitionBy("order_id").orderBy("pizza_id", "exclusions", "extras")
     return lines.withColumn("line_no", F.row_number().over(w).cast("int"))
 
 
+def known_components(pizza_toppings: DataFrame) -> F.Column:
+    """All components as one map from id to names, each with its alphabetical key ``k``."""
+    named = pizza_toppings.filter(F.col("topping_id").isNotNull() & F.col("topping_name").isNotNull()).groupBy("topping_id") \
+        .agg(F.collect_list(F.struct(name_sort_key("topping_name").alias("k"), F.col("topping_name").alias("name"))).alias("names"))
+    return named.agg(F.map_from_entries(F.collect_list(F.struct("topping_id", "names")))).scalar()
+
+
+def components_of(ids, known: str) -> F.Column:
+    """The components with these ids in the same order, unknown ones left out; ``known`` comes from ``known_components``."""
+    return F.flatten(F.array_compact(F.transform(ids, lambda i: F.try_element_at(known, i))))
+
+
 def line_descriptions(customer_orders: DataFrame, pizza_names: DataFrame,
                       pizza_toppings: DataFrame) -> DataFrame:
     """'Name - Exclude a, b - Extra c' for every ordered line; unknown ids omitted."""
-    lines = numbered_lines(customer_orders, pizza_names)
-    tagged = F.concat(
-        F.transform("exclusions", lambda x, i: F.struct(F.lit(0).alias("kind"), i.alias("pos"), x.alias("id"))),
-        F.transform("extras", lambda x, i: F.struct(F.lit(1).alias("kind"), i.alias("pos"), x.alias("id"))))
-    mods = lines.select("order_id", "line_no", "pizza_name", F.explode_outer(tagged).alias("m")) \
-        .select("order_id", "line_no", "pizza_name", "m.kind", "m.pos", F.col("m.id").alias("topping_id"))
-    named = mods.join(checked_broadcast(pizza_toppings), "topping_id", "left")
-    grouped = named.groupBy("order_id", "line_no", "pizza_name").agg(
-        F.array_sort(F.collect_list(F.when(F.col("topping_name").isNotNull(),
-                                           F.struct("kind", "pos", "topping_name")))).alias("_m"))
-
-    def part(kind: int, label: str):
-        picked = F.transform(F.filter("_m", lambda x: x["kind"] == kind), lambda x: x["topping_name"])
-        return F.when(F.size(picked) > 0, F.concat(F.lit(label), F.array_join(picked, ", "))).otherwise(F.lit(""))
-
-    return grouped.select("order_id", "line_no",
-                          F.concat(F.col("pizza_name"), part(0, " - Exclude "), part(1, " - Extra "))
-                          .alias("description"))
+    lines = numbered_lines(customer_orders, pizza_names).withColumn("_known", known_components(pizza_toppings)) \
+        .withColumns({column: components_of(column, "_known")["name"] for column in ("exclusions", "extras")})
+
+    def part(column: str, label: str):
+        return F.when(F.size(column) > 0, F.concat(F.lit(label), F.array_join(column, ", "))).otherwise(F.lit(""))
+
+    return lines.select("order_id", "line_no",
+                        F.concat(F.col("pizza_name"), part("exclusions", " - Exclude "), part("extras", " - Extra "))
+                        .alias("description"))
 
 
 def name_sort_key(col) -> F.Column:
@@ -107,18 +110,16 @@ def line_ingredients(customer_orders: DataFrame, pizza_names: DataFrame, pizza_r
     lines = numbered_lines(customer_orders, pizza_names) \
         .join(checked_broadcast(parsed_recipes(pizza_recipes)), "pizza_id", "left")
     recipe = F.coalesce("recipe", F.array().cast("array<int>"))
-    components = F.concat(F.filter(recipe, lambda x: ~F.array_contains("exclusions", x)), F.col("extras"))
-    ids = lines.select("order_id", "line_no", "pizza_name", F.explode_outer(components).alias("topping_id"))
-    keyed = pizza_toppings.withColumn("k", name_sort_key("topping_name"))     # sort key once per component
-    named = ids.join(checked_broadcast(keyed), "topping_id", "left")
-    counted = named.groupBy("order_id", "line_no", "pizza_name", "topping_name", "k").agg(
-        F.count("topping_id").alias("n"))
-    grouped = counted.groupBy("order_id", "line_no", "pizza_name").agg(
-        F.array_sort(F.collect_list(F.when(F.col("topping_name").isNotNull(), F.struct(
-            F.col("k"), F.col("topping_name").alias("name"), F.col("n").alias("n"))))).alias("_c"))
-    rendered = F.transform("_c", lambda x: F.when(x["n"] >= 2, F.concat(x["n"].cast("string"), F.lit("x"), x["name"]))
-                           .otherwise(x["name"]))
-    return grouped.select("order_id", "line_no", "pizza_name", F.array_join(rendered, ", ").alias("ingredients"))
+    ids = F.concat(F.filter(recipe, lambda x: ~F.array_contains("exclusions", x)), F.col("extras"))
+    listed = lines.withColumn("_known", known_components(pizza_toppings)) \
+        .withColumn("_all", F.array_sort(components_of(ids, "_known")))
+
+    def rendered(component: F.Column) -> F.Column:
+        n = F.size("_all") - F.size(F.array_remove("_all", component))
+        return F.when(n >= 2, F.concat(n.cast("string"), F.lit("x"), component["name"])).otherwise(component["name"])
+
+    return listed.select("order_id", "line_no", "pizza_name",
+                         F.array_join(F.transform(F.array_distinct("_all"), rendered), ", ").alias("ingredients"))
 
 
 def ingredient_usage(customer_orders: DataFrame, runner_orders: DataFrame, pizza_recipes: DataFrame,

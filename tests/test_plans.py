@@ -9,6 +9,7 @@ import re
 import pytest
 
 from shopfloor.jobs import delivery, loyalty, subscriptions
+from shopfloor.operators.partitions import partitions_for
 
 BATCH = [getattr(m, n) for m, names in [
     (loyalty, ["customer_spend", "visit_days", "first_basket", "top_products", "favourite_products",
@@ -43,6 +44,15 @@ def test_no_cartesian_or_row_python(spark, data_root, job):
     assert not [op for op in FORBIDDEN if op in plan]
 
 
+@pytest.mark.parametrize("job", [delivery.line_ingredients, delivery.line_descriptions])
+def test_lines_are_not_multiplied_by_their_components(spark, data_root, job):
+    assert "Generate" not in plan_of(job(spark, f"{data_root}/sf0.001"))
+
+
+def test_partitions_follow_the_rows(spark):
+    assert [partitions_for(spark.range(n), spark.range(5), rows=10) for n in (0, 10, 11, 95)] == [1, 1, 2, 10]
+
+
 def formatted(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
