@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfloor.operators.lookup import checked_broadcast
+from shopfloor.operators.partitions import partitions_for
 
 
 def distinct_baskets(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Different baskets as sorted arrays of names (``products``) and how often each was bought (``baskets``)."""
     names = checked_broadcast(menu.select("product_id", "product_name"))
-    visits = purchases.join(names, "product_id").groupBy("customer_id", "order_date") \
+    spread = purchases.repartition(partitions_for(purchases), "customer_id", "order_date")
+    visits = spread.join(names, "product_id").groupBy("customer_id", "order_date") \
         .agg(F.array_sort(F.collect_set("product_name")).alias("products"))
     return visits.groupBy("products").agg(F.count(F.lit(1)).alias("baskets"))
 
@@ -74,7 +76,9 @@ def product_recommendations(purchases: DataFrame, menu: DataFrame, closeness: Da
     """
     names = checked_broadcast(menu.select("product_id", "product_name"))
     near = checked_broadcast(closeness)
-    bought = purchases.join(names, "product_id").groupBy("customer_id").agg(F.collect_set("product_name").alias("products")) \
+    # Every product bought brings dozens of candidates, so the size of a task follows from the number of purchases.
+    spread = purchases.repartition(partitions_for(purchases), "customer_id")
+    bought = spread.join(names, "product_id").groupBy("customer_id").agg(F.collect_set("product_name").alias("products")) \
         .select("customer_id", F.size("products").alias("owned"), F.explode("products").alias("because_of"))
     # The smallest place is the closest product bought; place 0 means that the customer has the product already.
     # Of what is closest to a product, at most the other products bought are passed over, so later turns can't win.

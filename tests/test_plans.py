@@ -10,6 +10,8 @@ import pytest
 
 from shopfloor.jobs import delivery, loyalty, subscriptions
 from shopfloor.operators.partitions import partitions_for
+from shopfloor.plans import baskets
+from shopfloor.sources import read_table
 
 BATCH = [getattr(m, n) for m, names in [
     (loyalty, ["customer_spend", "visit_days", "first_basket", "top_products", "favourite_products",
@@ -53,6 +55,14 @@ def test_partitions_follow_the_rows(spark):
     assert [partitions_for(spark.range(n), spark.range(5), rows=10) for n in (0, 10, 11, 95)] == [1, 1, 2, 10]
 
 
+def test_purchases_are_spread_by_their_number(spark, data_root, monkeypatch):
+    monkeypatch.setattr("shopfloor.plans.baskets.partitions_for", lambda *tables: 37)
+    purchases, menu = (read_table(spark, f"{data_root}/sf0.001", name) for name in ("purchases", "menu"))
+    near = baskets.product_closeness(purchases, menu)
+    for plan in plan_of(near), plan_of(baskets.product_recommendations(purchases, menu, near.limit(1))):
+        assert ", 37), REPARTITION_BY_NUM" in plan
+
+
 def formatted(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
