@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopfloor.operators.lookup import checked_broadcast
+from shopfloor.operators.partitions import partitions_for
 from shopfloor.plans.subscriptions import CHURN
 
 FEATURES = ["tenure_days", "days_on_plan", "changes", "past_churns"]
@@ -27,27 +28,24 @@ OLDER_WEIGHT = 1e-6
 def churn_snapshots(subscriptions: DataFrame, horizon_days: int, back: list[int], churn: int = CHURN) -> DataFrame:
     """Customers active at each snapshot, with history features and whether they churn within the horizon after it.
 
-    Snapshot ``i`` of ``back`` lies ``i`` horizons before the last date of the log. One aggregation serves all of them.
+    Snapshot ``i`` of ``back`` lies ``i`` horizons before the last date of the log. Each customer's history is gathered once
+    and serves all of them.
     """
     last = subscriptions.agg(F.max("start_date")).scalar()
-    rows = subscriptions.select("customer_id", "plan_id", "start_date").distinct() \
-        .withColumn("snapshot", F.explode(F.array(*map(F.lit, back)))) \
-        .withColumn("as_of", F.date_sub(last, F.col("snapshot") * horizon_days))
-    seen, churned = F.col("start_date") <= F.col("as_of"), F.col("plan_id") == churn
-    soon = ~seen & (F.col("start_date") <= F.date_add("as_of", horizon_days))
-    per_customer = rows.groupBy("customer_id", "snapshot", "as_of").agg(
-        F.min(F.when(seen, F.col("start_date"))).alias("first"),
-        F.max(F.when(seen, F.struct("start_date", "plan_id"))).alias("_cur"),
-        F.count_if(seen).alias("changes"),
-        F.count_if(seen & churned).alias("past_churns"),
-        F.count_if(soon & churned).alias("next_churns"))
+    histories = subscriptions.repartition(partitions_for(subscriptions), "customer_id") \
+        .groupBy("customer_id").agg(F.collect_set(F.struct("start_date", "plan_id")).alias("history"))
+    rows = histories.withColumn("snapshot", F.explode(F.array(*map(F.lit, back)))) \
+        .withColumn("as_of", F.date_sub(last, F.col("snapshot") * horizon_days)).withColumn("until", F.date_add("as_of", horizon_days))
+    seen = F.filter("history", lambda e: e["start_date"] <= F.col("as_of"))
+    soon = F.exists("history", lambda e: (e["start_date"] > F.col("as_of")) & (e["start_date"] <= F.col("until")) & (e["plan_id"] == churn))
+    per_customer = rows.withColumn("seen", seen).withColumn("_cur", F.array_max("seen"))
     return per_customer.filter(F.col("_cur.plan_id") != churn).select(
         "customer_id", "snapshot", F.col("_cur.plan_id").alias("plan_id"),
-        F.datediff("as_of", "first").cast("double").alias("tenure_days"),
+        F.datediff("as_of", F.array_min("seen")["start_date"]).cast("double").alias("tenure_days"),
         F.datediff("as_of", "_cur.start_date").cast("double").alias("days_on_plan"),
-        F.col("changes").cast("double").alias("changes"),
-        F.col("past_churns").cast("double").alias("past_churns"),
-        (F.col("next_churns") > 0).cast("double").alias("label"))
+        F.size("seen").cast("double").alias("changes"),
+        F.size(F.filter("seen", lambda e: e["plan_id"] == churn)).cast("double").alias("past_churns"),
+        F.coalesce(soon, F.lit(False)).cast("double").alias("label"))
 
 
 def training_set(subscriptions: DataFrame, horizon_days: int = 90, snapshots: int = 3,
@@ -77,7 +75,9 @@ def churn_model(reg_param: float = 0.01) -> Pipeline:
 def churn_propensity(subscriptions: DataFrame, plans: DataFrame, horizon_days: int = 90,
                      snapshots: int = 3, churn: int = CHURN) -> DataFrame:
     """Every customer active at the end of the log with their churn probability over the horizon."""
-    model = churn_model().fit(training_set(subscriptions, horizon_days, snapshots, churn))
+    examples = training_set(subscriptions, horizon_days, snapshots, churn).persist()  # every stage of the model reads them
+    model = churn_model().fit(examples)
+    examples.unpersist()
     scored = model.transform(churn_snapshots(subscriptions, horizon_days, [0], churn))
     names = checked_broadcast(plans.select("plan_id", "plan_name"))
     return scored.join(names, "plan_id", "left").select(

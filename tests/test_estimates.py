@@ -153,3 +153,17 @@ def test_churn_model_beats_chance_on_held_out_customers(spark, data_dir):
     scores = subscription_jobs.churn_propensity(spark, data_dir).collect()
     assert scores and all(0.0 <= r.churn_probability <= 1.0 for r in scores)
     assert all(r.plan_id != 4 for r in scores)
+
+
+def test_churn_examples_are_gathered_once(spark, data_root, monkeypatch):
+    class Stop(Exception):
+        pass
+
+    class Model:
+        def fit(self, examples):
+            assert examples.is_cached
+            raise Stop
+
+    monkeypatch.setattr("shopfloor.plans.propensity.churn_model", Model)
+    with pytest.raises(Stop):
+        subscription_jobs.churn_propensity(spark, f"{data_root}/sf0.001")
