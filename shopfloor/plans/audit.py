@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopfloor.functions import cleaning as C
 from shopfloor.operators.lookup import checked_broadcast
+from shopfloor.operators.partitions import partitions_for
 
 CHECKS = {
     "customer_orders": ("unknown product", "unreadable modifier", "unknown component", "no dispatch"),
@@ -24,8 +25,11 @@ CHECKS = {
 
 def _with_known(feed: DataFrame, key: str, known: DataFrame, flag: str, small: bool = False) -> DataFrame:
     """``feed`` with ``flag`` true where ``key`` is in ``known`` and NULL elsewhere."""
-    keys = known.select(key).distinct().withColumn(flag, F.lit(True))
-    return feed.join(checked_broadcast(keys) if small else keys, key, "left")
+    if small:
+        return feed.join(checked_broadcast(known.select(key).distinct().withColumn(flag, F.lit(True))), key, "left")
+    parts = partitions_for(feed, known)
+    keys = known.select(key).repartition(parts, key).distinct().withColumn(flag, F.lit(True))
+    return feed.repartition(parts, key).join(keys, key, "left")
 
 
 def _failing(feed: DataFrame, checks: dict[str, Column], columns: list[str]) -> DataFrame:
@@ -41,8 +45,8 @@ def faulty_order_lines(customer_orders: DataFrame, runner_orders: DataFrame, piz
         return F.coalesce(F.transform(texts, lambda piece: F.trim(piece).try_cast("int")), F.array().cast("array<int>"))
 
     known = pizza_toppings.agg(F.collect_set("topping_id")).scalar()
-    feed = _with_known(customer_orders, "pizza_id", pizza_names, "_product", small=True)
-    feed = _with_known(feed, "order_id", runner_orders, "_dispatch") \
+    feed = _with_known(customer_orders, "order_id", runner_orders, "_dispatch")
+    feed = _with_known(feed, "pizza_id", pizza_names, "_product", small=True) \
         .withColumn("_ids", F.concat(pieces("exclusions"), pieces("extras"))).withColumn("_known", known)
     return _failing(feed, {
         "unknown product": F.col("_product").isNull(),
@@ -62,9 +66,10 @@ def faulty_dispatches(runner_orders: DataFrame, customer_orders: DataFrame, runn
 
 def faulty_ratings(runner_ratings: DataFrame, runner_orders: DataFrame) -> DataFrame:
     """Ratings with an impossible value, for an order that wasn't delivered or that another courier took."""
-    dispatches = runner_orders.groupBy("order_id").agg(
+    parts = partitions_for(runner_ratings, runner_orders)
+    dispatches = runner_orders.repartition(parts, "order_id").groupBy("order_id").agg(
         F.max(C.is_delivered("cancellation")).alias("_delivered"), F.max("runner_id").alias("_runner"))
-    feed = runner_ratings.join(dispatches, "order_id", "left")
+    feed = runner_ratings.repartition(parts, "order_id").join(dispatches, "order_id", "left")
     return _failing(feed, {
         "invalid rating": ~F.coalesce(F.col("rating").between(1, 5), F.lit(False)),
         "not delivered": ~F.coalesce("_delivered", F.lit(False)),

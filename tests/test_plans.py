@@ -10,7 +10,7 @@ import pytest
 
 from shopfloor.jobs import delivery, loyalty, subscriptions
 from shopfloor.operators.partitions import partitions_for
-from shopfloor.plans import baskets
+from shopfloor.plans import audit, baskets
 from shopfloor.sources import read_table
 
 BATCH = [getattr(m, n) for m, names in [
@@ -63,6 +63,14 @@ def test_purchases_are_spread_by_their_number(spark, data_root, monkeypatch):
         assert ", 37), REPARTITION_BY_NUM" in plan
 
 
+def test_feeds_are_spread_by_their_number(spark, data_root, monkeypatch):
+    monkeypatch.setattr("shopfloor.plans.audit.partitions_for", lambda *tables: 37)
+    feeds = [read_table(spark, f"{data_root}/sf0.001", name) for name in
+             ("customer_orders", "runner_orders", "runner_ratings", "runners", "pizza_names", "pizza_toppings")]
+    plan = plan_of(audit.failed_rows(*feeds))
+    assert set(re.findall(r"hashpartitioning\(order_id#\w+, (\d+)\)", plan)) == {"37"}
+
+
 def formatted(df) -> str:
     out = io.StringIO()
     with contextlib.redirect_stdout(out):
