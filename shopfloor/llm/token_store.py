@@ -26,6 +26,8 @@ END_ID = 1
 # Token ids in one shard at most, unless one document alone has more.
 SHARD_TOKENS = 1 << 22
 BLOCK_BITS = 512
+# Positions reordered in one step: whole bytes of bits, and few enough ids to stay in a core's cache.
+STEP = 1 << 16
 
 STORE_SCHEMA = ("first_doc long, part int, n_docs long, n_tokens long, n_bits int, doc_ids binary, doc_nulls binary, "
                 "ends binary, planes array<binary>, ranks array<binary>, zeros array<long>")
@@ -43,16 +45,21 @@ class WaveletMatrix:
     def build(cls, ids: np.ndarray, n_bits: int) -> WaveletMatrix:
         planes, ranks, zeros = [], [], []
         for level in range(n_bits - 1, -1, -1):
-            ones = (ids & ids.dtype.type(1 << level)) != 0
-            packed = np.packbits(ones, bitorder="little")
+            bits, low, high = [], [], []
+            for start in range(0, max(1, len(ids)), STEP):
+                part = ids[start:start + STEP]
+                ones = (part & ids.dtype.type(1 << level)) != 0
+                bits.append(np.packbits(ones, bitorder="little"))
+                low.append(part.compress(~ones))
+                high.append(part.compress(ones))
+            packed = np.concatenate(bits)
             full = np.zeros(-(-len(packed) // (BLOCK_BITS // 8)) * (BLOCK_BITS // 8), np.uint8)
             full[:len(packed)] = packed
             sums = np.bitwise_count(full.view(np.uint64)).reshape(-1, BLOCK_BITS // 64).sum(1, dtype=np.uint32)
             planes.append(packed.tobytes())
             ranks.append(np.r_[np.uint32(0), np.cumsum(sums, dtype=np.uint32)].tobytes())
-            low = ids.compress(~ones)
-            zeros.append(len(low))
-            ids = np.concatenate([low, ids.compress(ones)])
+            zeros.append(sum(map(len, low)))
+            ids = np.concatenate(low + high)
         return cls(len(ids), planes, ranks, zeros)
 
     def _ones_before(self, level: int, i: int) -> int:
@@ -108,11 +115,16 @@ class WaveletMatrix:
         kind = np.uint16 if len(self.zeros) <= 16 else np.uint32
         ids = np.zeros(self.length, kind)
         for digit, level in enumerate(range(len(self.zeros) - 1, -1, -1)):
-            ones = np.unpackbits(self.planes[level], count=self.length, bitorder="little").view(bool)
-            before = ones.astype(kind)
-            before <<= digit
-            before[ones] |= ids[self.zeros[level]:]
-            before[~ones] = ids[:self.zeros[level]]
+            low, high = 0, self.zeros[level]
+            ids[high:] |= kind(1 << digit)
+            before = np.empty(self.length, kind)
+            for start in range(0, self.length, STEP):
+                part = before[start:start + STEP]
+                ones = np.unpackbits(self.planes[level][start // 8:], count=len(part), bitorder="little").view(bool)
+                to_low, to_high = np.flatnonzero(~ones), np.flatnonzero(ones)
+                part[to_low] = ids[low:low + len(to_low)]
+                part[to_high] = ids[high:high + len(to_high)]
+                low, high = low + len(to_low), high + len(to_high)
             ids = before
         return ids
 

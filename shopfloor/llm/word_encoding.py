@@ -3,7 +3,8 @@
 Encoding spends most of its time on merging, yet texts repeat their words and many words merge
 into one token. The vocabulary strings that the tokenizer itself encodes as a
 single token are found once, ahead of a job (``single_token_words``). A word among them gets its id
-directly, and each other distinct word is merged once and remembered.
+directly, and each other distinct word is merged once and remembered. Words and ids are held as Arrow
+columns, so looking up the words of many texts and putting their ids in place takes a few calls.
 """
 
 from __future__ import annotations
@@ -19,22 +20,22 @@ from tokenizers import Tokenizer
 
 from shopfloor.llm.common import kept_in_process
 
-# Words, and bytes of words, whose ids a task remembers.
-REMEMBERED_WORDS = 300_000
-REMEMBERED_BYTES = 1 << 24
+# Bytes of words and ids that a process remembers.
+REMEMBERED_BYTES = 1 << 25
+# Letters that normalising only lower-cases.
+LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
+PLAIN = f"^{LETTERS}+$"
 # Punctuation after a letter is a token sequence of its own; set apart, a word is the same word wherever it stands.
-MARKS = r"([a-z])([.,;:!?]+\s)"
-# Words whose ids are put in place in one step; bounds the memory that a very long text takes.
-WORDS_AT_ONCE = 1 << 18
-# Letters that normalising only lower-cases, perhaps before punctuation, which forms a token sequence of its own.
-PLAIN = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
+MARKS = rf"({LETTERS})([!-/:-@\[-`{{-~]+(?:\s|$))"
+# A capital with a combining mark: some make one character only as small letters, so the case at composing matters.
+COMPOSED = r"[A-Z]\p{M}"
 
 
 def single_token_words(tokenizer_json: bytes) -> dict[str, int]:
     """Lower-case words that encode as one token, with its id, proved by encoding every candidate."""
     tokenizer = Tokenizer.from_str(tokenizer_json.decode())
     pieces = (p.removesuffix("</w>") for p in tokenizer.get_vocab() if p.endswith("</w>"))
-    candidates = sorted(p for p in pieces if PLAIN.fullmatch(p) and p.isalpha() and p == p.lower())
+    candidates = sorted(p for p in pieces if re.match(PLAIN, p) and p == p.lower())
     encoded = tokenizer.encode_batch_fast(candidates, add_special_tokens=False)
     return {word: e.ids[0] for word, e in zip(candidates, encoded) if len(e.ids) == 1}
 
@@ -43,8 +44,8 @@ class WordEncoder:
     """Encodes texts as the tokenizer does, without special tokens added.
 
     The tokenizer must lower-case, drop white space, keep letters and punctuation apart and mark
-    the last token of each word with ``</w>``. Words with anything but plain letters and
-    punctuation go through the whole tokenizer.
+    the last token of each word with ``</w>``. Words with anything but plain letters
+    go through the whole tokenizer.
     """
 
     def __init__(self, tokenizer_json: bytes, single: dict[str, int]):
@@ -62,75 +63,64 @@ class WordEncoder:
             self.is_end[i] = piece.endswith("</w>")
         self.n_bits = (len(self.is_end) - 1).bit_length()
         self.kind = np.dtype(np.uint16 if self.n_bits <= 16 else np.uint32)
-        self.single = {word.encode(): self._pack([i]) for word, i in single.items()}
-        self.special = [str(t).lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.words: dict[bytes, bytes] = dict(self.single)
-        self.last: list[bytes] = []
-        self.held = 0
-
-    def _pack(self, ids: list[int]) -> bytes:
-        return np.array(ids, self.kind).tobytes()
-
-    def _merge(self, words: list[bytes]) -> None:
-        """Ids of lower-case words and punctuation, in one call; every word ends with a marked token."""
-        encoded = self.merger.encode_batch_fast([b" ".join(words).decode()], add_special_tokens=False)[0]
-        ids = np.array(encoded.ids)
-        ends = ((np.flatnonzero(self.is_end[ids]) + 1) * self.kind.itemsize).tolist()
-        whole = ids.astype(self.kind).tobytes()
-        self.words.update((w, whole[a:b]) for w, a, b in zip(words, [0, *ends], ends, strict=False))
-
-    def _learn(self, words: list[bytes]) -> None:
-        """Remember the ids of new words."""
-        alone, split, other = [], [], []
-        for word in words:
-            if word.isalpha() and word.islower():
-                alone.append(word)
-            elif match := PLAIN.fullmatch(text := word.decode()):
-                split.append((word, match[1].lower().encode(), match[2].encode()))
-            else:
-                other.append(text)
-        parts = {part for _, letters, marks in split for part in (letters, marks)}.difference(self.words, alone, [b""])
-        if alone or parts:
-            self._merge([*alone, *parts])
-        known = self.words
-        known.update([(word, known[letters] + known[marks] if marks else known[letters]) for word, letters, marks in split])
-        encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
-        known.update((text.encode(), self._pack(e.ids)) for text, e in zip(other, encoded))
-        self.held += sum(map(len, words))
+        special = "|".join(re.escape(str(t)) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.fixed_case = f"(?i:{special})|{COMPOSED}" if special else COMPOSED
+        self.single = pa.array(list(single), pa.string()), self._packed(list(single.values()), np.arange(1, len(single) + 1))
+        self.words, self.ids = self.single
+
+    def _packed(self, ids: list[int], ends: np.ndarray) -> pa.Array:
+        """The ids of each word as one binary value."""
+        offsets = np.r_[0, ends].astype(np.int64) * self.kind.itemsize
+        return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.array(ids, self.kind))])
+
+    def _merge(self, words: pa.Array) -> pa.Array:
+        """Ids of words of plain letters, in one call; every word ends with a marked token."""
+        text = " ".join(pc.utf8_lower(words).to_pylist())
+        ids = self.merger.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self._packed(ids, np.flatnonzero(self.is_end[ids]) + 1 if ids else np.array([], int))
+
+    def _learn(self, words: pa.Array) -> pa.Array:
+        """Ids of new words."""
+        plain = pc.match_substring_regex(words, PLAIN)
+        other = pc.invert(plain)
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(words.filter(other).to_pylist(), add_special_tokens=False)]
+        found = pa.concat_arrays([
+            self._merge(words.filter(plain)),
+            self._packed([i for ids in encoded for i in ids], np.cumsum([len(ids) for ids in encoded], dtype=np.int64))])
+        order = np.r_[pc.indices_nonzero(plain), pc.indices_nonzero(other)]
+        return found.take(pa.array(np.argsort(order)))
 
     def _split(self, texts: pa.Array) -> pa.Array:
-        """Words of each text, lower-cased as far as ASCII goes unless that could turn up a special token."""
-        low = pc.ascii_lower(texts)
-        for token in self.special:
-            low = pc.if_else(pc.match_substring(low, token), texts, low)
-        return pc.ascii_split_whitespace(pc.replace_substring_regex(low, MARKS, r"\1 \2"))
-
-    def _known(self, words: list[bytes]) -> list[bytes]:
-        """The packed ids of distinct words. When memory is full, those of the last call stay, as they hold the common words."""
-        if len(self.words) > len(self.single) + REMEMBERED_WORDS or self.held > REMEMBERED_BYTES:
-            self.words = self.single | {word: self.words[word] for word in self.last}
-            self.held = sum(map(len, self.last))
-        found = list(map(self.words.get, words))
-        new = [i for i, ids in enumerate(found) if ids is None]
-        if new:
-            self._learn([words[i] for i in new])
-            for i in new:
-                found[i] = self.words[words[i]]
-        self.last = words
-        return found
+        """Words of each text, lower-cased as far as ASCII goes; texts whose ids that could change are only split."""
+        plain = pc.replace_substring_regex(pc.ascii_lower(texts), MARKS, r"\1 \2")
+        return pc.ascii_split_whitespace(pc.if_else(pc.match_substring_regex(texts, self.fixed_case), texts, plain))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where those of each text end."""
         split = self._split(texts)
-        words = split.flatten().dictionary_encode()
-        distinct = pa.ListArray.from_arrays([0, len(words.dictionary)], words.dictionary.cast(pa.binary()))
-        packed = self._known(pc.binary_join(distinct, b" ")[0].as_py().split(b" ")) if len(words) else []
-        which = words.indices.to_numpy()
-        sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // self.kind.itemsize
-        ends = np.r_[0, np.cumsum(sizes[which])][split.offsets.to_numpy()[1:]]
-        parts = (which[i:i + WORDS_AT_ONCE].tolist() for i in range(0, len(which), WORDS_AT_ONCE))
-        ids = b"".join([b"".join(map(packed.__getitem__, part)) for part in parts])
-        return np.frombuffer(ids, self.kind), ends
+        if not len(split.flatten()):
+            return np.array([], self.kind), np.zeros(len(texts), np.int64)
+        # Encoded behind the remembered words, a word that is among them gets its place there, and new words follow.
+        words = pa.chunked_array([self.words, split.flatten()]).dictionary_encode().chunk(1)
+        if len(words.dictionary) > len(self.words):
+            self.ids = pa.concat_arrays([self.ids, self._learn(words.dictionary[len(self.words):])])
+            self.words = words.dictionary
+        found = self.ids.take(words.indices)
+        ends = np.frombuffer(found.buffers()[1], np.int64)[split.offsets.to_numpy()[1:]] // self.kind.itemsize
+        if self._held() > REMEMBERED_BYTES:
+            self._forget(words.indices.to_numpy())
+        return np.frombuffer(found.buffers()[2], self.kind), ends
+
+    def _held(self) -> int:
+        return self.words.nbytes + self.ids.nbytes
+
+    def _forget(self, used: np.ndarray) -> None:
+        """Keep the words just used, as they hold the common ones, and those known from the start; only the latter if that is too much."""
+        kept = np.zeros(len(self.words), bool)
+        kept[:len(self.single[0])] = kept[used] = True
+        self.words, self.ids = self.words.filter(pa.array(kept)), self.ids.filter(pa.array(kept))
+        if self._held() > REMEMBERED_BYTES // 2:
+            self.words, self.ids = self.single
 
 
 def kept_encoder(tokenizer_json: bytes, single: dict[str, int]) -> WordEncoder:

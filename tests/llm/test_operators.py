@@ -6,13 +6,14 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopfloor.llm import embedding_dedup
+from shopfloor.llm import embedding_dedup, word_encoding
 from shopfloor.llm.common import tokenizer_file
 from shopfloor.llm.components import connected_components
 from shopfloor.llm.decontamination import decontaminate, mark_contamination
@@ -25,10 +26,11 @@ from shopfloor.llm.simhash import fingerprint_links, one_per_group, simhash_grou
 from shopfloor.llm.token_counts import count_tokens
 from shopfloor.llm.token_store import WaveletMatrix, read_documents, with_shard_start, write_token_store
 from shopfloor.llm.toxicity import THRESHOLD, fit_toxicity, score_toxicity
+from shopfloor.llm.word_encoding import WordEncoder, single_token_words
 
 SCHEMA = "doc_id long, text string, source string, hits string, _text string, fp long"
 # Words, punctuation and characters made up to reach the unusual branches of the tokenizers.
-PIECES = ["the", "The", "cat", "sat.", "over", "don't", "  ", "\n", "é", "é", "12a", "日本", "🙂", "<|endoftext|>", "İ", "x" * 70]
+PIECES = ["the", "The", "cat", "sat.", "over", "don't", "  ", "\n", "é", "é", "12a", "日本", "🙂", "<|endoftext|>", "İ", "T\u0308", "x" * 70]
 
 
 def made_up_texts(n: int = 60) -> list[str | None]:
@@ -104,13 +106,29 @@ def test_token_counts_and_store_match_the_tokenizer(spark, word_tokenizer):
         start += row.n_tokens
 
 
-@pytest.mark.parametrize("length", [0, 1, 511, 3000])
+def test_encoder_remembers_words_without_their_punctuation(word_tokenizer, monkeypatch):
+    encoder, tokenizer = WordEncoder(word_tokenizer, single_token_words(word_tokenizer)), Tokenizer.from_str(word_tokenizer.decode())
+
+    def check(text):
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+    check("Qwertzu élanvital zxcvbnm")
+    known = len(encoder.words)
+    check("qwertzu*** élanvital*** zxcvbnm***")
+    assert len(encoder.words) == known + 1  # only the stars are new
+    monkeypatch.setattr(word_encoding, "REMEMBERED_BYTES", 1 << 21)
+    check(" ".join(f"{n:x}" for n in range(200_000)))
+    assert encoder.words.nbytes + encoder.ids.nbytes <= 1 << 21
+    check("qwertzu zxcvbnm, ff ff")
+
+
+@pytest.mark.parametrize("length", [0, 1, 511, 3000, 200_001])
 def test_wavelet_matrix_answers(length):
     ids = np.random.default_rng(length).integers(0, 50, length).astype(np.uint16)
     matrix = WaveletMatrix.build(ids, 6)
     matrix = WaveletMatrix(length, [p.tobytes() for p in matrix.planes], [r.tobytes() for r in matrix.ranks], matrix.zeros)
     assert (matrix.decode() == ids).all()
-    for i in range(0, length, 97):
+    for i in range(0, length, max(97, length // 30)):
         value = int(ids[i])
         assert matrix.access(i) == value
         assert matrix.rank(value, i) == (ids[:i] == value).sum()
