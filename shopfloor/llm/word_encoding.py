@@ -9,7 +9,6 @@ columns, so looking up the words of many texts and putting their ids in place ta
 
 from __future__ import annotations
 
-import json
 import os
 import re
 
@@ -17,11 +16,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from shopfloor.llm.common import kept_in_process
 
 # Bytes of words and ids that a process remembers.
 REMEMBERED_BYTES = 1 << 25
+# Words merged in one call; few enough for the tokenizer to reuse its memory instead of asking the system for more.
+MERGED_AT_ONCE = 300
 # Letters that normalising only lower-cases.
 LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]"
 PLAIN = f"^{LETTERS}+$"
@@ -50,14 +52,11 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: bytes, single: dict[str, int]):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
-        config = json.loads(tokenizer_json)
-        if config["model"].get("end_of_word_suffix") != "</w>":
-            raise ValueError("the tokenizer does not mark word ends")
         self.tokenizer = Tokenizer.from_str(tokenizer_json.decode())
-        byte_level = config["pre_tokenizer"]["pretokenizers"][-1]
-        config |= {"normalizer": None, "pre_tokenizer": {
-            "type": "Sequence", "pretokenizers": [{"type": "WhitespaceSplit"}, byte_level]}}
-        self.merger = Tokenizer.from_str(json.dumps(config))
+        if self.tokenizer.model.end_of_word_suffix != "</w>":
+            raise ValueError("the tokenizer does not mark word ends")
+        self.merger = Tokenizer(self.tokenizer.model)  # shares the model, which takes long to load
+        self.merger.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         self.is_end = np.zeros(self.tokenizer.get_vocab_size(), bool)
         for piece, i in self.tokenizer.get_vocab().items():
             self.is_end[i] = piece.endswith("</w>")
@@ -74,10 +73,12 @@ class WordEncoder:
         return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.array(ids, self.kind))])
 
     def _merge(self, words: pa.Array) -> pa.Array:
-        """Ids of words of plain letters, in one call; every word ends with a marked token."""
-        text = " ".join(pc.utf8_lower(words).to_pylist())
-        ids = self.merger.encode_batch_fast([text], add_special_tokens=False)[0].ids
-        return self._packed(ids, np.flatnonzero(self.is_end[ids]) + 1 if ids else np.array([], int))
+        """Ids of words of plain letters, many in one call; every word ends with a marked token."""
+        low, ids = pc.utf8_lower(words).to_pylist(), []
+        for start in range(0, len(low), MERGED_AT_ONCE):
+            text = " ".join(low[start:start + MERGED_AT_ONCE])
+            ids += self.merger.encode_batch_fast([text], add_special_tokens=False)[0].ids
+        return self._packed(ids, np.flatnonzero(self.is_end[np.array(ids, int)]) + 1)
 
     def _learn(self, words: pa.Array) -> pa.Array:
         """Ids of new words."""
